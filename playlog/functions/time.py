@@ -205,3 +205,18 @@ def month_period_columns(as_of, offset: int, tz: Column) -> tuple[Column, Column
         local_midnight_column(start_day, tz),
         local_midnight_column(end_day, tz),
     )
+
+
+def month_period_bounds_range(as_of, offset: int) -> tuple[_dt.datetime, _dt.datetime]:
+    """A UTC range holding a month period and its baseline in every zone.
+
+    Zone offsets lie within a day of UTC, so one day of margin on each side lets a
+    literal filter (pushed to the scan) precede the exact per-zone bounds.
+    """
+    today = _as_date(as_of)
+    start_day = _add_months(today.replace(day=1), -offset)
+    end_day = _add_months(start_day, 1)
+    base_day = _add_months(start_day, -BASELINE_PERIODS)
+    lo = _dt.datetime(base_day.year, base_day.month, base_day.day) - _dt.timedelta(days=1)
+    hi = _dt.datetime(end_day.year, end_day.month, end_day.day) + _dt.timedelta(days=1)
+    return lo, hi

@@ -39,7 +39,7 @@ from playlog.sources.store import (
     write_dimension,
 )
 
-SUMMARY_DDL = "listener string, added bigint, rejected bigint, max_uts bigint"
+SUMMARY_COLUMNS = ["listener", "added", "rejected", "max_uts"]
 
 
 @dataclass
@@ -157,13 +157,15 @@ STAGED_PARTS = ["records", "files", "marks", "rows", "new", "new_artist", "new_a
 
 
 def load_summary(pages: DataFrame, batch: StagedBatch, added: DataFrame) -> DataFrame:
-    """Per listener of the input files: added, rejected and max_uts."""
+    """Per listener of the input files: added, rejected, and the highest and lowest uts added."""
     listeners = pages.select("listener").distinct()
     rej = (feed.rejected_records(distinct_file_records(batch))
            .groupBy("listener").agg(F.count(F.lit(1)).alias("rejected")))
-    add = added.groupBy("listener").agg(F.count(F.lit(1)).alias("added"), F.max("uts").alias("max_uts"))
+    add = added.groupBy("listener").agg(F.count(F.lit(1)).alias("added"), F.max("uts").alias("max_uts"),
+                                        F.min("uts").alias("min_uts"))
     return (listeners.join(add, "listener", "left").join(rej, "listener", "left")
             .select("listener",
                     F.coalesce("added", F.lit(0)).cast("long").alias("added"),
                     F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-                    F.col("max_uts").cast("long").alias("max_uts")))
+                    F.col("max_uts").cast("long").alias("max_uts"),
+                    F.col("min_uts").cast("long").alias("min_uts")))

@@ -55,7 +55,7 @@ def _uts_value(t: Column) -> Column:
     return F.when(uts_text.rlike(UTS_PATTERN), uts_text.try_cast("bigint"))
 
 
-def _kind(t: Column) -> Column:
+def record_kind(t: Column) -> Column:
     return (
         F.when(t["_nowplaying"].eqNullSafe(F.lit("true")), F.lit(KIND_NOW_PLAYING))
         .when(t["date"].isNull() | _uts_value(t).isNull(), F.lit(KIND_REJECTED))
@@ -73,7 +73,7 @@ def _reject_reason(t: Column) -> Column:
 
 def _record(t: Column, i: Column) -> Column:
     uts_text = t["date"]["_uts"]
-    kind = _kind(t)
+    kind = record_kind(t)
     uts = F.when(kind == KIND_GOOD, _uts_value(t))
     return F.struct(
         (i + 1).cast("int").alias("position"),
