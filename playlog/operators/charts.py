@@ -21,24 +21,15 @@ from playlog.operators.plays import distinct_plays
 from playlog.operators.ranking import null_safe_join, number_rows, top_n
 
 
-def _covers(per_image: DataFrame, image: DataFrame, chosen: DataFrame, keys: Sequence[str],
-            small: bool) -> DataFrame:
-    """Ascending distinct cover URLs per chosen group (groups with none are absent)."""
-    groups = chosen.select(*keys)
-    if small:
-        groups = F.broadcast(groups)
-    ids = null_safe_join(per_image.select(*keys, "image_id"), groups, keys, "left_semi")
-    img = image.select(F.col("id").alias("image_id"), "url")
-    return (
-        ids.where(F.col("image_id").isNotNull()).distinct()
-        .join(img, "image_id")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("url")).alias("urls"))
-    )
-
-
 def _ranked_with_covers(plays: DataFrame, image: DataFrame, keys: Sequence[str], n: int,
                         by: Sequence[str], with_art_only: bool = False) -> DataFrame:
+    """Rank groups by plays and attach ascending distinct cover URLs of the kept groups.
+
+    The ranked groups (at most ``n`` per ``by`` group) are joined back to the
+    per-image counts, so the image lookup and ``collect_set`` see only the kept
+    groups' image ids. Without ``by`` the kept side holds at most ``n`` rows and is
+    broadcast; per group its size grows with the groups, so the planner decides.
+    """
     group = [*by, *keys]
     per_image = plays.groupBy(*group, "image_id").agg(F.count(F.lit(1)).alias("n"))
     if with_art_only:
@@ -47,9 +38,12 @@ def _ranked_with_covers(plays: DataFrame, image: DataFrame, keys: Sequence[str],
     counted = per_image.groupBy(*group).agg(F.sum("n").cast("long").alias("plays"))
     order = [F.col("plays").desc(), *[F.col(k).asc_nulls_first() for k in keys]]
     top = top_n(counted, order, n, by)
-    covers = _covers(per_image, image, top, group, small=not by)
-    out = null_safe_join(top, covers, group, "left")
-    return out.withColumn("urls", F.coalesce("urls", F.array().cast("array<string>")))
+    kept = F.broadcast(top) if not by else top
+    ids = null_safe_join(per_image.select(*group, "image_id"), kept, group, "inner")
+    img = image.select(F.col("id").alias("image_id"), "url")
+    return (ids.join(img, "image_id", "left")
+            .groupBy(*group, "rank", "plays")
+            .agg(F.sort_array(F.collect_set("url")).alias("urls")))
 
 
 def top_tracks(plays: DataFrame, image: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:

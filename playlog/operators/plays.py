@@ -16,8 +16,16 @@ from playlog.functions.time import Period, as_utc, ts_literal, yyyymm
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per play id: stored copies of a row (same id) count once."""
-    return plays.dropDuplicates(["id"])
+    """One row per play id: stored copies of a row (same id) count once.
+
+    Rows sharing an id are whole copies, so a plain ``distinct`` over the projected
+    columns (which include ``id``) keeps exactly one per id. It plans as a hash
+    aggregate with a map-side partial step, unlike ``dropDuplicates(["id"])``,
+    whose ``first()`` over strings falls back to a sort-based aggregate.
+    """
+    if "id" not in plays.columns:
+        raise ValueError("distinct_plays needs the id column")
+    return plays.distinct()
 
 
 def not_flagged(plays: DataFrame) -> DataFrame:
