@@ -10,7 +10,7 @@ Steps of one load (``load_pages``):
 3. Shape the good records into distinct plays (``build_activity_rows``) and keep
    those the store lacks: an anti-join on the play identity, limited to the
    months the batch touches. With ``only_newer`` plays at or below the
-   listener's high-water mark are skipped, as the original fetcher did.
+   listener's high-water mark are skipped, like a fetcher that asks only for newer plays.
 4. Append unseen artist, album and image rows, then the new plays partitioned by
    month. Every step is repeatable, so a failed run can simply be run again.
 5. Report per listener: plays added, records rejected (identical files counted

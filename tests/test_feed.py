@@ -2,63 +2,16 @@
 
 import datetime
 import os
-import re
-import xml.etree.ElementTree as ET
 
 import pytest
 from pyspark.sql import functions as F
 
+from brute import brute_records
 from conftest import data_dir, rows_of
 from playlog.operators import dimensions as dims
 from playlog.plans import feed as feed_jobs
 from playlog.sources import feed
 
-WEIGHTS = {"small": 1, "medium": 2, "large": 3, "extralarge": 4}
-UTS = re.compile(r"[+-]?[0-9]+")
-
-
-def brute_records(page_id, listener, xml):
-    """(well_formed, [record dicts]) for one file, by the documented rules."""
-    try:
-        root = ET.fromstring(xml)
-    except ET.ParseError:
-        return False, []
-    out = []
-    seen = {}
-    for pos, t in enumerate(root.findall("track"), start=1):
-        def text(tag):
-            e = t.find(tag)
-            return "" if e is None or e.text is None else e.text
-
-        def attr(tag, name):
-            e = t.find(tag)
-            return "" if e is None else e.get(name, "")
-
-        date = t.find("date")
-        uts_text = None if date is None else date.get("uts")
-        if t.get("nowplaying") == "true":
-            kind = "now_playing"
-        elif uts_text is None or not UTS.fullmatch(uts_text):
-            kind = "rejected"
-        else:
-            kind = "good"
-        best_w, best = 0, ""
-        for img in t.findall("image"):
-            w = WEIGHTS.get(img.get("size"), 0)
-            if w > best_w:
-                best_w, best = w, img.text or ""
-        rec = dict(page_id=page_id, position=pos, listener=listener, kind=kind, uts_text=uts_text,
-                   title=text("name"), mbid=text("mbid"), url=text("url"), artist=text("artist"),
-                   artist_mbid=attr("artist", "mbid") or None, album=text("album"),
-                   album_mbid=attr("album", "mbid") or None, image_url=best)
-        if kind == "good":
-            rec["uts"] = int(uts_text)
-            key = (rec["uts"], rec["artist"], rec["title"], rec["album"])
-            seen[key] = seen.get(key, 0) + 1
-            rec["occurrence"] = seen[key]
-        out.append(rec)
-    return True, out
-
 
 def folders():
     base = os.environ["TEST_DATA_DIR"]
@@ -149,9 +102,9 @@ def test_dimension_pairs_null_mbid_equals_null(spark):
 
 
 def test_build_rows_earliest_file_wins(spark):
-    first = EDGE_PAGE.replace("https", "https")
     later = EDGE_PAGE.replace('<mbid></mbid>', '<mbid>tr-9</mbid>')
-    rows = dims.build_activity_rows(feed.good_records(feed.page_records(feed.parse_pages(_pages(spark, first, later)))))
+    rows = dims.build_activity_rows(feed.good_records(feed.page_records(feed.parse_pages(_pages(spark, EDGE_PAGE,
+                                                                                                 later)))))
     got = {(r.title, r.occurrence): r.mbid for r in rows.collect()}
     assert got[(" One ", 1)] == ""
     assert rows.where(F.col("duplicate")).count() == 0
