@@ -41,9 +41,10 @@ def _ranked_with_covers(plays: DataFrame, image: DataFrame, keys: Sequence[str],
     kept = F.broadcast(top) if not by else top
     ids = null_safe_join(per_image.select(*group, "image_id"), kept, group, "inner")
     img = image.select(F.col("id").alias("image_id"), "url")
-    return (ids.join(img, "image_id", "left")
-            .groupBy(*group, "rank", "plays")
-            .agg(F.sort_array(F.collect_set("url")).alias("urls")))
+    out = (ids.join(img, "image_id", "left")
+           .groupBy(*group, "rank", "plays")
+           .agg(F.sort_array(F.collect_set("url")).alias("urls")))
+    return out if by else out.orderBy("rank")
 
 
 def top_tracks(plays: DataFrame, image: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:
