@@ -17,11 +17,12 @@ from playlog.operators.plays import distinct_plays, in_range, not_flagged
 from playlog.plans.common import AS_OF, JUNE_2019, MAY_2019, table
 
 
-def _period_plays(spark, tables, start, end, *, exclude_flagged=False) -> DataFrame:
+def _period_plays(spark, tables, start, end, *, exclude_flagged=False, per_listener=False) -> DataFrame:
     plays = table(spark, tables, "activity")
     if exclude_flagged:
         plays = not_flagged(plays)
-    return distinct_plays(in_range(plays, start, end).select("id", "listener", "artist", "title", "image_id"))
+    cols = ["id", "listener", "artist", "title", "image_id"] if per_listener else ["id", "artist", "title", "image_id"]
+    return distinct_plays(in_range(plays, start, end).select(*cols))
 
 
 def run_top_tracks(spark: SparkSession, tables: str, start=MAY_2019[0], end=MAY_2019[1], n: int = 20) -> DataFrame:
@@ -45,7 +46,7 @@ def run_top_tracks_week(spark: SparkSession, tables: str, as_of=_dt.date(2019, 5
 def run_top_tracks_per_listener(spark: SparkSession, tables: str, start=MAY_2019[0], end=MAY_2019[1],
                                 n: int = 20) -> DataFrame:
     """Every listener's own top tracks of the period, all listeners in one run."""
-    plays = _period_plays(spark, tables, start, end)
+    plays = _period_plays(spark, tables, start, end, per_listener=True)
     return charts.top_tracks(plays, table(spark, tables, "image"), n, by=["listener"])
 
 
@@ -56,7 +57,7 @@ def run_top_artists(spark: SparkSession, tables: str, start=MAY_2019[0], end=MAY
 
 def run_top_artists_per_listener(spark: SparkSession, tables: str, start=MAY_2019[0], end=MAY_2019[1],
                                  n: int = 20) -> DataFrame:
-    plays = _period_plays(spark, tables, start, end)
+    plays = _period_plays(spark, tables, start, end, per_listener=True)
     return charts.top_artists(plays, table(spark, tables, "image"), n, by=["listener"])
 
 

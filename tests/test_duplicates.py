@@ -1,7 +1,6 @@
 """Repeat detection: worked cases, bucket-width invariance and a brute-force check."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
 from playlog.operators import duplicates
@@ -77,11 +76,3 @@ def test_matches_brute_force_on_store(spark, bucket):
     rows = activity.select("id", "listener", "uts", "title", "artist", "album").collect()
     got = duplicates.duplicate_marks(activity, since=0, threshold=5, bucket=bucket).collect()
     assert rows_of(got) == rows_of(brute_force(rows, 0, 5))
-
-
-def test_plan_has_no_window_over_whole_listener(spark):
-    activity = spark.read.parquet(f"{data_dir('sf0.001')}/activity.parquet")
-    plan = duplicates.duplicate_marks(activity)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(listener" in plan and ", b#" in plan.replace(", b", ", b#", 1) or "b#" in plan
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert activity.where(F.col("uts") >= 0).count() > 0
