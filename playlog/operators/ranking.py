@@ -46,3 +46,24 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
     return out.drop(*[prefix + k for k in keys])
+
+
+def global_row_number(df: DataFrame, order: Sequence[str], col: str = "seq") -> DataFrame:
+    """Number all rows from 1 in ``order`` (ascending, a unique key) without a single-task window.
+
+    Rows are range-partitioned and sorted on ``order``; inside a partition the
+    position comes from ``monotonically_increasing_id`` (partition index in the
+    upper bits, row index in the lower 33), and each partition's offset is the
+    number of rows in the partitions before it, a table of one row per partition.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    local = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
+    local = local.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(col, (F.col("_off") + F.col("_pos") + 1).cast("long"))
+            .drop("_part", "_mid", "_pos", "_off"))

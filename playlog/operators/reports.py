@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.time import as_utc, ts_literal, week_label
-from playlog.operators.ranking import null_safe_join, number_rows, top_n
+from playlog.operators.ranking import global_row_number, null_safe_join, top_n
 
 
 def _count() -> F.Column:
@@ -62,9 +62,13 @@ def daily_artist_timeline(plays: DataFrame) -> DataFrame:
 
 
 def day_play_log(plays: DataFrame) -> DataFrame:
-    """Every play in time order with its UTC hour 'HH'; ``seq`` numbers them from 1."""
+    """Every play in time order with its UTC hour 'HH'; ``seq`` numbers them from 1 by (dt, id).
+
+    The numbering is distributed (range partitions plus per-partition offsets), so
+    a busy day is never gathered into one task.
+    """
     out = plays.select("id", F.date_format("dt", "HH").alias("hour"), "artist", "dt")
-    out = number_rows(out, [F.col("dt").asc(), F.col("id").asc()], col="seq")
+    out = global_row_number(out, ["dt", "id"], col="seq")
     return out.select("seq", "id", "hour", "artist", "dt")
 
 

@@ -119,3 +119,17 @@ def test_export_documents(spark):
     art = json.loads(next(r.document for r in docs if r.kind == "artists"))
     assert [a["rank"] for a in art["artists"]] == list(range(1, len(art["artists"]) + 1))
     assert rows_of([]) == []
+
+
+def test_global_row_number_over_many_partitions(spark):
+    import random
+
+    from playlog.operators.ranking import global_row_number
+
+    rng = random.Random(7)
+    keys = [(rng.randrange(50), i) for i in range(2000)]
+    rng.shuffle(keys)
+    df = spark.createDataFrame(keys, "a long, b long").repartition(13)
+    got = {(r.a, r.b): r.seq for r in global_row_number(df, ["a", "b"]).collect()}
+    expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
+    assert got == expected
