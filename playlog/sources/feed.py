@@ -1,10 +1,10 @@
 """Landed feed pages: reading, validating and flattening the XML records.
 
 A landed file is one ``<page>`` holding ``<track>`` records. The whole file is
-parsed with Spark's XML expression (``from_xml``) into a nested row, so one
-file's records stay in one task: numbering identical records within a file
-(``occurrence``) needs no shuffle. Text is kept exactly as decoded; a missing
-element or attribute reads as ''.
+parsed with Spark's XML expression (``from_xml``) into a nested row and its
+records are exploded; files are partitioned by ``page_id`` first, so numbering
+identical records within a file (``occurrence``) needs no further shuffle. Text
+is kept exactly as decoded; a missing element or attribute reads as ''.
 
 A record is
 * *now playing* when its ``nowplaying`` attribute is exactly "true" (dropped),
@@ -15,7 +15,7 @@ A record is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.images import best_image_url
@@ -35,10 +35,12 @@ REJECT_BAD_UTS = "uts not an integer"
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each landed file; adds ``page`` (nested) and ``well_formed``.
 
-    ``pages`` needs at least ``xml``. A file is well formed when the XML parser
-    reads it as one document without error.
+    ``pages`` needs at least ``page_id`` and ``xml``. A file is well formed when
+    the XML parser reads it as one document without error. Files are spread over
+    tasks by ``page_id`` first: parsing is the costly step, and the partitioning
+    lets ``page_records`` number a file's records without another shuffle.
     """
-    parsed = pages.withColumn("page", F.from_xml(F.col("xml"), PAGE_DDL, XML_OPTIONS))
+    parsed = pages.repartition("page_id").withColumn("page", F.from_xml(F.col("xml"), PAGE_DDL, XML_OPTIONS))
     return parsed.withColumn(
         "well_formed",
         F.col("xml").isNotNull() & F.col(f"page.{CORRUPT_COLUMN}").isNull(),
@@ -71,16 +73,16 @@ def _reject_reason(t: Column) -> Column:
     )
 
 
-def _record(t: Column, i: Column) -> Column:
+def _record_columns(t: Column, pos: Column) -> list[Column]:
+    """Columns of one exploded record, in document order position ``pos`` (0-based)."""
     uts_text = t["date"]["_uts"]
     kind = record_kind(t)
-    uts = F.when(kind == KIND_GOOD, _uts_value(t))
-    return F.struct(
-        (i + 1).cast("int").alias("position"),
+    return [
+        (pos + 1).cast("int").alias("position"),
         kind.alias("kind"),
         F.when(kind == KIND_REJECTED, _reject_reason(t)).alias("reason"),
         uts_text.alias("uts_text"),
-        uts.alias("uts"),
+        F.when(kind == KIND_GOOD, _uts_value(t)).alias("uts"),
         _text(t["name"]).alias("title"),
         _text(t["mbid"]).alias("mbid"),
         _text(t["url"]).alias("url"),
@@ -89,49 +91,28 @@ def _record(t: Column, i: Column) -> Column:
         _text(t["album"]["_VALUE"]).alias("album"),
         F.nullif(_text(t["album"]["_mbid"]), F.lit("")).alias("album_mbid"),
         best_image_url(t["image"]).alias("image_url"),
-    )
+    ]
 
 
-def _with_occurrence(records: Column) -> Column:
-    """Number identical good records (same uts, artist, title, album) of one file from 1.
+def page_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per record of every well-formed file, with the file's ``keep`` columns.
 
-    Done inside the file's array, so no shuffle is needed; pages are bounded by
-    the feed's page size.
+    ``parse_pages`` hash-partitions files by ``page_id``, so a file's records stay
+    in one task and numbering identical good records (same uts, artist, title,
+    album) within a file is a window that needs no further shuffle.
+    Record fields are plain column expressions, compiled by whole-stage codegen.
     """
-
-    def same(a: Column, b: Column) -> Column:
-        return (
-            (a["kind"] == F.lit(KIND_GOOD)) & (a["uts"] == b["uts"]) & (a["artist"] == b["artist"])
-            & (a["title"] == b["title"]) & (a["album"] == b["album"])
-        )
-
-    return F.transform(
-        records,
-        lambda r, i: r.withField(
-            "occurrence",
-            F.when(
-                r["kind"] == F.lit(KIND_GOOD),
-                (F.size(F.filter(F.slice(records, 1, i), lambda e: same(e, r))) + 1).cast("int"),
-            ),
-        ),
-    )
-
-
-def records_column(page: Column) -> Column:
-    """The file's records as an array of flat structs, in document order."""
-    tracks = F.coalesce(page["track"], F.array())
-    recs = F.transform(tracks, lambda t, i: _record(t, i))
-    return _with_occurrence(recs)
-
-
-def page_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per record of every well-formed file, with the file's ``keep`` columns."""
     keep = keep or ["page_id", "listener", "landed_at"]
-    return (
+    if "page_id" not in keep:
+        raise ValueError("page_records needs page_id among the kept columns")
+    exploded = (
         parsed.where("well_formed")
-        .select(*keep, F.explode(records_column(F.col("page"))).alias("r"))
-        .select(*keep, "r.*")
+        .select(*keep, F.posexplode(F.coalesce(F.col("page.track"), F.array())).alias("pos", "t"))
     )
+    records = exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos")))
+    same_record = Window.partitionBy("page_id", "kind", "uts", "artist", "title", "album").orderBy("position")
+    return records.withColumn(
+        "occurrence", F.when(F.col("kind") == KIND_GOOD, F.row_number().over(same_record)).cast("int"))
 
 
 def good_records(records: DataFrame) -> DataFrame:
