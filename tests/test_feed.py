@@ -109,3 +109,49 @@ def test_build_rows_earliest_file_wins(spark):
     assert got[(" One ", 1)] == ""
     assert rows.where(F.col("duplicate")).count() == 0
     assert {r.ym for r in rows.collect()} == {201905}
+
+
+@pytest.mark.parametrize("folder", folders()[1:], ids=lambda p: os.path.basename(p))
+def test_store_comparisons_match_brute_force(spark, folder):
+    from brute import good_plays
+
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet").collect()
+    activity = spark.read.parquet(f"{folder}/activity.parquet").collect()
+    stored = {(r.listener, r.uts, r.artist, r.title, r.album, r.occurrence) for r in activity}
+    marks = {}
+    for r in activity:
+        marks[r.listener] = max(marks.get(r.listener, 0), r.uts)
+    plays = good_plays(pages)
+    late = {i for i, _ in plays if i[1] <= marks.get(i[0], 0) and i not in stored}
+    assert rows_of(feed_jobs.run_late_feed_rows(spark, folder).collect()) == rows_of(late)
+
+    records = []
+    for p in pages:
+        ok, recs = brute_records(p.page_id, p.listener, p.xml)
+        records += [r for r in recs if r["kind"] == "good"]
+    artists = {(r.name, r.mbid) for r in spark.read.parquet(f"{folder}/artist.parquet").collect()}
+    albums = {(r.name, r.mbid) for r in spark.read.parquet(f"{folder}/album.parquet").collect()}
+    images = {r.url for r in spark.read.parquet(f"{folder}/image.parquet").collect()}
+    want_artists = {(r["artist"], r["artist_mbid"]) for r in records} - artists
+    want_albums = {(r["album"], r["album_mbid"]) for r in records} - albums
+    want_images = {(r["image_url"],) for r in records if r["image_url"] not in images}
+    assert rows_of(feed_jobs.run_new_artist_rows(spark, folder).collect()) == rows_of(want_artists)
+    assert rows_of(feed_jobs.run_new_album_rows(spark, folder).collect()) == rows_of(want_albums)
+    assert rows_of(feed_jobs.run_new_image_rows(spark, folder).collect()) == rows_of(want_images)
+
+    first = {}
+    landed = {p.page_id: p.landed_at for p in pages}
+    for r in records:
+        ident = (r["listener"], r["uts"], r["artist"], r["title"], r["album"], r["occurrence"])
+        rank = (landed[r["page_id"]], r["page_id"], r["position"])
+        if ident not in first or rank < first[ident][0]:
+            first[ident] = (rank, r)
+    built = feed_jobs.run_build_activity_rows(spark, folder).select(
+        "listener", "uts", "artist", "title", "album", "occurrence", "mbid", "url", "artist_mbid", "album_mbid",
+        "image_url", "ym", "duplicate").collect()
+    expected = []
+    for ident, (_, r) in first.items():
+        t = datetime.datetime.fromtimestamp(r["uts"], datetime.timezone.utc)
+        expected.append((*ident, r["mbid"], r["url"], r["artist_mbid"], r["album_mbid"], r["image_url"],
+                         t.year * 100 + t.month, False))
+    assert rows_of(built) == rows_of(expected)
