@@ -2,9 +2,9 @@
 
 A landed file is one ``<page>`` holding ``<track>`` records. The whole file is
 parsed with Spark's XML expression (``from_xml``) into a nested row and its
-records are exploded; files are partitioned by ``page_id`` first, so numbering
-identical records within a file (``occurrence``) needs no further shuffle. Text
-is kept exactly as decoded; a missing element or attribute reads as ''.
+records are exploded. A file's records stay in one task, so numbering identical
+records within a file (``occurrence``) needs no shuffle beyond spreading the files
+over tasks. Text is kept exactly as decoded; a missing element or attribute reads as ''.
 
 A record is
 * *now playing* when its ``nowplaying`` attribute is exactly "true" (dropped),
@@ -36,11 +36,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each landed file; adds ``page`` (nested) and ``well_formed``.
 
     ``pages`` needs at least ``page_id`` and ``xml``. A file is well formed when
-    the XML parser reads it as one document without error. Files are spread over
-    tasks by ``page_id`` first: parsing is the costly step, and the partitioning
-    lets ``page_records`` number a file's records without another shuffle.
+    the XML parser reads it as one document without error. Batch input is spread
+    over tasks by ``page_id`` first, since parsing is the costly step and a few
+    large files can sit in one input split; a stream's micro-batch is parsed as read.
     """
-    parsed = pages.repartition("page_id").withColumn("page", F.from_xml(F.col("xml"), PAGE_DDL, XML_OPTIONS))
+    if not pages.isStreaming:
+        pages = pages.repartition("page_id")
+    parsed = pages.withColumn("page", F.from_xml(F.col("xml"), PAGE_DDL, XML_OPTIONS))
     return parsed.withColumn(
         "well_formed",
         F.col("xml").isNotNull() & F.col(f"page.{CORRUPT_COLUMN}").isNull(),
@@ -94,21 +96,48 @@ def _record_columns(t: Column, pos: Column) -> list[Column]:
     ]
 
 
+def _occurrences(tracks: Column) -> Column:
+    """Per track of a file: its number among identical good records (same uts, artist, title, album).
+
+    Only a small key per track is built inside the array, and each key is compared
+    with the keys before it; pages are bounded by the feed's page size. Used on
+    streams, where a window over the file is not available.
+    """
+    keys = F.transform(tracks, lambda t: F.named_struct(
+        F.lit("g"), record_kind(t) == F.lit(KIND_GOOD), F.lit("u"), _uts_value(t),
+        F.lit("a"), _text(t["artist"]["_VALUE"]), F.lit("n"), _text(t["name"]),
+        F.lit("b"), _text(t["album"]["_VALUE"])))
+
+    def same(e: Column, k: Column) -> Column:
+        return e["g"] & (e["u"] == k["u"]) & (e["a"] == k["a"]) & (e["n"] == k["n"]) & (e["b"] == k["b"])
+
+    return F.transform(keys, lambda k, i: F.when(
+        k["g"], F.size(F.filter(F.slice(keys, 1, i), lambda e: same(e, k))) + 1))
+
+
 def page_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record of every well-formed file, with the file's ``keep`` columns.
 
-    ``parse_pages`` hash-partitions files by ``page_id``, so a file's records stay
-    in one task and numbering identical good records (same uts, artist, title,
-    album) within a file is a window that needs no further shuffle.
-    Record fields are plain column expressions, compiled by whole-stage codegen.
+    Record fields are plain column expressions after the explode, compiled by
+    whole-stage codegen. Identical good records of a file are numbered with a
+    window over (page_id, record key); ``parse_pages`` has hash-partitioned the
+    files by ``page_id``, so that window needs no further shuffle. A streaming
+    DataFrame cannot take such a window, so there the numbers are worked out per
+    file before the explode.
     """
     keep = keep or ["page_id", "listener", "landed_at"]
     if "page_id" not in keep:
         raise ValueError("page_records needs page_id among the kept columns")
-    exploded = (
-        parsed.where("well_formed")
-        .select(*keep, F.posexplode(F.coalesce(F.col("page.track"), F.array())).alias("pos", "t"))
-    )
+    tracks = F.coalesce(F.col("page.track"), F.array())
+    files = parsed.where("well_formed")
+    if parsed.isStreaming:
+        # numbered once per file, below the explode (beside a generator it would run once per record)
+        per_file = files.select(*keep, tracks.alias("_tracks"), _occurrences(tracks).alias("_occ"))
+        exploded = per_file.select(*keep, "_occ", F.posexplode("_tracks").alias("pos", "t"))
+        return exploded.select(
+            *keep, *_record_columns(F.col("t"), F.col("pos")),
+            F.element_at(F.col("_occ"), F.col("pos") + 1).cast("int").alias("occurrence"))
+    exploded = files.select(*keep, F.posexplode(tracks).alias("pos", "t"))
     records = exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos")))
     same_record = Window.partitionBy("page_id", "kind", "uts", "artist", "title", "album").orderBy("position")
     return records.withColumn(

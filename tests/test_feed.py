@@ -155,3 +155,18 @@ def test_store_comparisons_match_brute_force(spark, folder):
         expected.append((*ident, r["mbid"], r["url"], r["artist_mbid"], r["album_mbid"], r["image_url"],
                          t.year * 100 + t.month, False))
     assert rows_of(built) == rows_of(expected)
+
+
+@pytest.mark.parametrize("folder", folders(), ids=lambda p: os.path.basename(p))
+def test_page_audit_matches_brute_force(spark, folder):
+    pages = spark.read.parquet(f"{folder}/feed_pages.parquet").collect()
+    expected = []
+    for p in pages:
+        ok, recs = brute_records(p.page_id, p.listener, p.xml)
+        kinds = [r["kind"] for r in recs]
+        counts = (len(kinds), kinds.count("now_playing"), kinds.count("rejected"), kinds.count("good")) if ok \
+            else (None, None, None, None)
+        repeat = any(q.listener == p.listener and q.xml == p.xml and (q.landed_at, q.page_id) < (p.landed_at, p.page_id)
+                     for q in pages)
+        expected.append((p.page_id, p.listener, ok, *counts, repeat))
+    assert rows_of(feed_jobs.run_feed_page_audit(spark, folder).collect()) == rows_of(expected)
