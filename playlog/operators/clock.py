@@ -93,23 +93,39 @@ def listening_clock(plays: DataFrame, p: Period, by: Sequence[str] = (),
                          F.floor(F.col("base") / BASELINE_PERIODS).cast("long").alias("avg_plays"))
 
 
+QUARTER_HOUR = 900
+
+
 def listening_clock_by_zone(plays: DataFrame, zones: DataFrame, as_of, offset: int = 1,
                             groups: DataFrame | None = None) -> DataFrame:
     """The monthly clock per listener, each in the listener's own zone.
 
     ``zones`` has one row per listener with a valid ``zone``; listeners without a
-    row use UTC. Bounds are local midnights per zone, so they are columns here.
-    ``plays`` should already be cut to a range covering every zone's baseline.
+    row use UTC. ``plays`` should already be cut to a range covering every zone's
+    baseline (see ``functions.time.month_period_bounds_range``).
+
+    Plays are first counted per (listener, UTC quarter hour), a partial aggregate
+    that spreads a heavy listener over many keys, and only those counts meet the
+    zones. Period bounds are local midnights, which fall on quarter hours in UTC for
+    every zone offset in use, so classifying whole quarter hours is exact; a bound
+    off a quarter hour stops the job with an error instead of miscounting.
     """
     from playlog.functions.time import month_period_columns
 
+    quarter = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("dt")) / QUARTER_HOUR) * QUARTER_HOUR)
+    counts = plays.groupBy("listener", quarter.alias("q")).agg(F.count(F.lit(1)).alias("n"))
     z = zones.select("listener", "zone")
-    joined = plays.join(z, "listener", "left").withColumn("zone", F.coalesce("zone", F.lit("UTC")))
+    joined = counts.join(z, "listener", "left").withColumn("zone", F.coalesce("zone", F.lit("UTC")))
     base_start, start, end = month_period_columns(as_of, offset, F.col("zone"))
-    scoped = joined.where((F.col("dt") >= base_start) & (F.col("dt") < end))
-    buckets = scoped.groupBy("listener", "zone", F.date_trunc("hour", "dt").alias("bucket")).agg(
-        F.count_if(F.col("dt") >= start).alias("cur"),
-        F.count_if(F.col("dt") < start).alias("base"))
+    off_quarter = F.lit(False)
+    for bound in (base_start, start, end):
+        off_quarter = off_quarter | (F.unix_seconds(bound) % QUARTER_HOUR != 0)
+    aligned = F.when(off_quarter, F.raise_error(F.concat(
+        F.lit("period bound off a quarter hour in zone "), F.col("zone")))).otherwise(F.lit(True))
+    scoped = joined.where(aligned & (F.col("q") >= base_start) & (F.col("q") < end))
+    buckets = scoped.groupBy("listener", "zone", F.date_trunc("hour", "q").alias("bucket")).agg(
+        F.sum(F.when(F.col("q") >= start, F.col("n")).otherwise(0)).alias("cur"),
+        F.sum(F.when(F.col("q") < start, F.col("n")).otherwise(0)).alias("base"))
     local = buckets.groupBy("listener", local_hour_of_utc_hour(F.col("bucket"), F.col("zone")).alias("hour")).agg(
         F.sum("cur").cast("long").alias("plays"), F.sum("base").cast("long").alias("base"))
     filled = _fill_groups(local, ["listener"], ["plays", "base"], groups)

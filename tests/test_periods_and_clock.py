@@ -78,3 +78,38 @@ def test_relative_age_labels(spark):
         "local", F.lit("2019-05-02 10:45:00").cast("timestamp"))
     got = [r.x for r in df.select(relative_age(F.col("age"), F.col("local")).alias("x")).collect()]
     assert got == ["just now", "1 minute ago", "2 minutes ago", "1 hour ago", "2 hours ago", "10:45AM", "10:45AM"]
+
+
+def test_clock_per_listener_matches_brute_force(spark):
+    import os
+    from zoneinfo import ZoneInfo
+
+    from conftest import data_dir
+    from playlog.operators.zones import latest_listener_zone
+    from playlog.plans import clock as clock_jobs
+
+    for folder in (data_dir("sf0.01"), os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        zones = {r.listener: r.zone for r in latest_listener_zone(
+            spark.read.parquet(f"{folder}/listener_zone.parquet")).collect()}
+        plays = {r.id: r for r in spark.read.parquet(f"{folder}/activity.parquet").select(
+            "id", "listener", "dt").collect()}
+        expected = {}
+        listeners = {r.listener for r in plays.values()}
+        for listener in listeners:
+            for h in range(24):
+                expected[(listener, h)] = [0, 0]
+        for r in plays.values():
+            tz = ZoneInfo(zones.get(r.listener, "UTC"))
+
+            def midnight(y, m):
+                return dt.datetime(y, m, 1, tzinfo=tz).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+            base, start, end = midnight(2018, 11), midnight(2019, 5), midnight(2019, 6)
+            if not base <= r.dt < end:
+                continue
+            bucket = r.dt.replace(minute=0, second=0, microsecond=0).replace(tzinfo=dt.timezone.utc)
+            hour = bucket.astimezone(tz).hour
+            expected[(r.listener, hour)][0 if r.dt >= start else 1] += 1
+        got = {(r.listener, r.hour): [r.plays, r.avg_plays]
+               for r in clock_jobs.run_listening_clock_per_listener(spark, folder).collect()}
+        assert got == {k: [v[0], v[1] // 6] for k, v in expected.items()}
