@@ -92,3 +92,22 @@ def artist_weekly_sparklines(plays: DataFrame, n: int = 10) -> DataFrame:
     totals = weekly.groupBy("artist").agg(F.sum("plays").alias("total"))
     top = top_n(totals, [F.col("total").desc(), F.col("artist").asc_nulls_first()], n).select("artist")
     return null_safe_join(weekly, F.broadcast(top), ["artist"], "left_semi").select("artist", "week", "plays")
+
+
+def listening_streaks(plays: DataFrame) -> DataFrame:
+    """Each listener's longest run of consecutive UTC days with at least one play.
+
+    Days are reduced to distinct (listener, day) pairs first, so the window runs over
+    at most one row per calendar day per listener however many plays a day holds.
+    Consecutive days share ``day - row_number``; ties go to the earliest run.
+    """
+    from pyspark.sql import Window
+
+    days = plays.select("listener", F.to_date("dt").alias("day")).distinct()
+    w = Window.partitionBy("listener").orderBy("day")
+    runs = (days.withColumn("run", F.date_sub(F.col("day"), F.row_number().over(w)))
+            .groupBy("listener", "run")
+            .agg(F.count(F.lit(1)).cast("long").alias("days"), F.min("day").alias("first_day"),
+                 F.max("day").alias("last_day")))
+    best = top_n(runs, [F.col("days").desc(), F.col("first_day").asc()], 1, by=["listener"])
+    return best.select("listener", "days", "first_day", "last_day")

@@ -233,3 +233,19 @@ SELECT DISTINCT id, listener, dt, TIMESTAMP '2019-03-01 05:00:00' AS period_star
 FROM activity
 WHERE dt >= TIMESTAMPTZ '2019-03-01 05:00:00+00' AND dt < TIMESTAMPTZ '2019-04-01 04:00:00+00'
 """
+
+
+def run_listening_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listener's longest run of consecutive days with plays, over all history."""
+    return reports.listening_streaks(table(spark, tables, "activity").select("listener", "dt"))
+
+
+# Each listener's longest run of consecutive UTC days with plays (earliest run on ties).
+LISTENING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT listener, CAST(timezone('UTC', dt) AS DATE) AS day FROM activity),
+r AS (SELECT listener, day, day - CAST(row_number() OVER (PARTITION BY listener ORDER BY day) AS INTEGER) AS run
+      FROM d),
+g AS (SELECT listener, run, count(*) AS days, min(day) AS first_day, max(day) AS last_day FROM r GROUP BY 1, 2)
+SELECT listener, days, first_day, last_day FROM (
+  SELECT *, row_number() OVER (PARTITION BY listener ORDER BY days DESC, first_day) AS rk FROM g) WHERE rk = 1
+"""
