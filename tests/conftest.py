@@ -1,19 +1,11 @@
-import datetime
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 os.environ.setdefault("TZ", "UTC")
 
-TABLES = ["activity", "artist", "album", "image", "listener_zone", "feed_pages"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,29 +22,3 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
-    return con
-
-
-def normalise(value):
-    if isinstance(value, datetime.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, list):
-        return tuple(normalise(v) for v in value)
-    if isinstance(value, float):
-        return round(value, 6)
-    return value
-
-
-def rows_of(records) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)

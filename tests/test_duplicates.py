@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, rows_of
+from support import data_dir, rows_of
 from playlog.operators import duplicates
 
 PLAY_DDL = "id long, listener string, uts long, title string, artist string, album string"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import brute_records
-from conftest import data_dir, rows_of
+from support import data_dir, rows_of
 from playlog.operators import dimensions as dims
 from playlog.plans import feed as feed_jobs
 from playlog.sources import feed

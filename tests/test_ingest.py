@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import good_plays, rejects_once_per_text
-from conftest import data_dir, rows_of
+from support import data_dir, rows_of
 from playlog.operators.integrity import check_integrity
 from playlog.plans.ingest import load_pages
 from playlog.schema import PLAY_IDENTITY

@@ -84,7 +84,7 @@ def test_clock_per_listener_matches_brute_force(spark):
     import os
     from zoneinfo import ZoneInfo
 
-    from conftest import data_dir
+    from support import data_dir
     from playlog.operators.zones import latest_listener_zone
     from playlog.plans import clock as clock_jobs
 

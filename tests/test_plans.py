@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from playlog.plans import charts, clock, duplicates, recent, reports, store
 
 

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, duck, rows_of
+from support import data_dir, duck, rows_of
 from playlog.plans import charts, clock, duplicates, recent, reports, store
 
 MODULES = [charts, clock, duplicates, recent, reports, store]

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck, rows_of
+from support import data_dir, duck, rows_of
 from playlog.operators import integrity, recent, sketches
 from playlog.operators.zones import latest_listener_zone
 from playlog.plans import dashboard, export, recent as recent_jobs

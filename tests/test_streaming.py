@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from support import rows_of
 from playlog.plans.ingest import load_pages
 from playlog.schema import PLAY_IDENTITY
 from playlog.session import scratch_path
