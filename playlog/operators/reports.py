@@ -77,12 +77,6 @@ def weekly_series(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return plays.groupBy(*by, week_label(F.col("dt")).alias("week")).agg(_count())
 
 
-def top_artist_names(plays: DataFrame, n: int) -> DataFrame:
-    """The ``n`` most played artist names (ties by name), one column ``artist``."""
-    totals = plays.groupBy("artist").agg(_count())
-    return top_n(totals, [F.col("plays").desc(), F.col("artist").asc_nulls_first()], n).select("artist")
-
-
 def artist_weekly_sparklines(plays: DataFrame, n: int = 10) -> DataFrame:
     """Weekly series for each of the ``n`` most played artist names.
 

@@ -133,3 +133,13 @@ def test_global_row_number_over_many_partitions(spark):
     got = {(r.a, r.b): r.seq for r in global_row_number(df, ["a", "b"]).collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
     assert got == expected
+
+
+def test_image_join_left_keeps_plays_inner_drops_them(spark):
+    from playlog.operators.plays import with_image_urls
+
+    plays = spark.createDataFrame([(1, 7), (2, None), (3, 99)], "id long, image_id long")
+    image = spark.createDataFrame([(7, "a.png")], "id long, url string")
+    left = {r.id: r.image_url for r in with_image_urls(plays, image).collect()}
+    assert left == {1: "a.png", 2: None, 3: None}
+    assert [r.id for r in with_image_urls(plays, image, how="inner").collect()] == [1]
