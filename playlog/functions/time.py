@@ -66,8 +66,12 @@ def period(mode: str = "month", offset: int = 0, tz: str = "UTC", *, as_of) -> P
       the baseline is the six months before it.
     * year: the calendar year of ``as_of`` minus ``offset``; six years of baseline.
 
-    Negative offsets look forward. ``as_of`` is a date seen in ``tz``.
+    Negative offsets look forward. ``as_of`` is a date seen in ``tz``; an unknown
+    zone name falls back to UTC with a warning.
     """
+    from playlog.functions.zones import checked_zone
+
+    tz = checked_zone(tz)
     today = _as_date(as_of)
     if mode == "week":
         end_day = today - _dt.timedelta(days=7 * offset)

@@ -57,8 +57,10 @@ def hour_of_day(plays: DataFrame, tz="UTC", by: Sequence[str] = (),
     ``tz`` is one zone name for all rows. ``groups`` lists the
     groups that must appear even without plays; without ``by`` there is one group.
     """
+    from playlog.functions.zones import checked_zone
+
     buckets = hourly_plays(plays, by)
-    local = buckets.groupBy(*by, local_hour_of_utc_hour(F.col("hour"), tz).alias("hour")).agg(
+    local = buckets.groupBy(*by, local_hour_of_utc_hour(F.col("hour"), checked_zone(tz)).alias("hour")).agg(
         F.sum("plays").cast("long").alias("plays"))
     return _fill_groups(local, by, ["plays"], groups)
 

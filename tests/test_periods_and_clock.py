@@ -113,3 +113,12 @@ def test_clock_per_listener_matches_brute_force(spark):
         got = {(r.listener, r.hour): [r.plays, r.avg_plays]
                for r in clock_jobs.run_listening_clock_per_listener(spark, folder).collect()}
         assert got == {k: [v[0], v[1] // 6] for k, v in expected.items()}
+
+
+def test_unknown_zone_falls_back_to_utc(spark):
+    with pytest.warns(UserWarning):
+        p = period("month", 0, "Europe/Atlantis", as_of=AS_OF)
+    assert (p.tz, p.start) == ("UTC", dt.datetime(2019, 5, 1))
+    with pytest.warns(UserWarning):
+        out = clock.hour_of_day(_plays(spark, ["2019-05-02 10:45:00"]), "utc").collect()
+    assert [r.hour for r in out if r.plays] == [10]
