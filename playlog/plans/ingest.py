@@ -46,22 +46,20 @@ SUMMARY_COLUMNS = ["listener", "added", "rejected", "max_uts"]
 class StagedBatch:
     """The parsed form of one batch of landed files, written once."""
 
-    files: DataFrame      # page_id, listener, path, landed_at, digest, well_formed, first_copy
+    files: DataFrame      # page_id, listener, path, landed_at, digest, well_formed
     records: DataFrame    # one row per record of the well-formed files
 
 
 def stage_pages(spark: SparkSession, pages: DataFrame, staging: str) -> StagedBatch:
-    """Parse the batch's files and write files and records below ``staging``."""
+    """Parse the batch's files once and write file markers and records below ``staging``."""
     parsed = feed.parse_pages(pages.withColumn("digest", F.sha2(F.col("xml"), 256)))
-    # the first landing of each distinct text counts once for rejects
-    files = parsed.select("page_id", "listener", "path", "landed_at", "digest", "well_formed", "page")
-    records = feed.page_records(files, keep=["page_id", "listener", "path", "landed_at", "digest"])
-    records.write.mode("overwrite").parquet(f"{staging}/records")
-    (files.drop("page").write.mode("overwrite").parquet(f"{staging}/files"))
-    staged_files = spark.read.parquet(f"{staging}/files")
+    keep = ["page_id", "listener", "path", "landed_at", "digest", "well_formed"]
+    feed.file_and_record_rows(parsed, keep).write.mode("overwrite").parquet(f"{staging}/records")
+    rows = spark.read.parquet(f"{staging}/records")
+    kind = F.col("kind")
     return StagedBatch(
-        files=staged_files,
-        records=spark.read.parquet(f"{staging}/records"),
+        files=rows.where(kind == feed.KIND_FILE).select(*keep),
+        records=rows.where(kind != feed.KIND_FILE).drop("well_formed"),
     )
 
 
@@ -153,7 +151,7 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
 
 
 # staged intermediates of one load, removed once the summary is written
-STAGED_PARTS = ["records", "files", "marks", "rows", "new", "new_artist", "new_album", "new_image", "plays"]
+STAGED_PARTS = ["records", "marks", "rows", "new", "new_artist", "new_album", "new_image", "plays"]
 
 
 def load_summary(pages: DataFrame, batch: StagedBatch, added: DataFrame) -> DataFrame:

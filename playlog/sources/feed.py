@@ -26,6 +26,7 @@ UTS_PATTERN = r"^[+-]?[0-9]+$"
 KIND_NOW_PLAYING = "now_playing"
 KIND_REJECTED = "rejected"
 KIND_GOOD = "good"
+KIND_FILE = "file"
 
 REJECT_NO_DATE = "missing date"
 REJECT_NO_UTS = "missing uts"
@@ -75,12 +76,12 @@ def _reject_reason(t: Column) -> Column:
     )
 
 
-def _record_columns(t: Column, pos: Column) -> list[Column]:
-    """Columns of one exploded record, in document order position ``pos`` (0-based)."""
+def _record_columns(t: Column, position: Column, kind: Column | None = None) -> list[Column]:
+    """Columns of one exploded record at 1-based document ``position``."""
     uts_text = t["date"]["_uts"]
-    kind = record_kind(t)
+    kind = record_kind(t) if kind is None else kind
     return [
-        (pos + 1).cast("int").alias("position"),
+        position.cast("int").alias("position"),
         kind.alias("kind"),
         F.when(kind == KIND_REJECTED, _reject_reason(t)).alias("reason"),
         uts_text.alias("uts_text"),
@@ -135,15 +136,36 @@ def page_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
         per_file = files.select(*keep, tracks.alias("_tracks"), _occurrences(tracks).alias("_occ"))
         exploded = per_file.select(*keep, "_occ", F.posexplode("_tracks").alias("pos", "t"))
         return exploded.select(
-            *keep, *_record_columns(F.col("t"), F.col("pos")),
+            *keep, *_record_columns(F.col("t"), F.col("pos") + 1),
             F.element_at(F.col("_occ"), F.col("pos") + 1).cast("int").alias("occurrence"))
     exploded = files.select(*keep, F.posexplode(tracks).alias("pos", "t"))
-    records = exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos")))
+    return _numbered(exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos") + 1)))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
     same_record = Window.partitionBy("page_id", "kind", "uts", "artist", "title", "album").orderBy("position")
     return records.withColumn(
         "occurrence", F.when(F.col("kind") == KIND_GOOD, F.row_number().over(same_record)).cast("int"))
 
 
+def file_and_record_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """One marker row per landed file (kind 'file', position 0) plus one row per record.
+
+    Lets a load keep both the file list (with ``well_formed`` among ``keep``) and the
+    records from a single parse: the marker is a NULL element put in front of the
+    file's tracks, so one explode yields both and positions of records start at 1.
+    Malformed files give only their marker.
+    """
+    if parsed.isStreaming:
+        raise ValueError("file_and_record_rows works on batches")
+    track_type = parsed.schema["page"].dataType["track"].dataType.elementType
+    tracks = F.when(F.col("well_formed"), F.coalesce(F.col("page.track"), F.array())).otherwise(F.array())
+    elements = F.concat(F.array(F.lit(None).cast(track_type)), tracks)
+    exploded = parsed.select(*keep, F.posexplode(elements).alias("pos", "t"))
+    kind = F.when(F.col("pos") == 0, F.lit(KIND_FILE)).otherwise(record_kind(F.col("t")))
+    return _numbered(exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos"), kind)))
+
+
 def good_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("kind") == KIND_GOOD).withColumn("dt", F.timestamp_seconds("uts"))
 
