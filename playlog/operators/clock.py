@@ -125,11 +125,10 @@ def listening_clock_by_zone(plays: DataFrame, zones: DataFrame, as_of, offset: i
     aligned = F.when(off_quarter, F.raise_error(F.concat(
         F.lit("period bound off a quarter hour in zone "), F.col("zone")))).otherwise(F.lit(True))
     scoped = joined.where(aligned & (F.col("q") >= base_start) & (F.col("q") < end))
-    buckets = scoped.groupBy("listener", "zone", F.date_trunc("hour", "q").alias("bucket")).agg(
-        F.sum(F.when(F.col("q") >= start, F.col("n")).otherwise(0)).alias("cur"),
-        F.sum(F.when(F.col("q") < start, F.col("n")).otherwise(0)).alias("base"))
-    local = buckets.groupBy("listener", local_hour_of_utc_hour(F.col("bucket"), F.col("zone")).alias("hour")).agg(
-        F.sum("cur").cast("long").alias("plays"), F.sum("base").cast("long").alias("base"))
+    # quarter-hour counts are few, so each is converted to its local hour directly
+    local = scoped.groupBy("listener", local_hour_of_utc_hour(F.col("q"), F.col("zone")).alias("hour")).agg(
+        F.sum(F.when(F.col("q") >= start, F.col("n")).otherwise(0)).cast("long").alias("plays"),
+        F.sum(F.when(F.col("q") < start, F.col("n")).otherwise(0)).cast("long").alias("base"))
     filled = _fill_groups(local, ["listener"], ["plays", "base"], groups)
     return filled.select("listener", "hour", "plays",
                          F.floor(F.col("base") / BASELINE_PERIODS).cast("long").alias("avg_plays"))

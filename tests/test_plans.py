@@ -45,3 +45,21 @@ def test_repeat_window_is_bucketed(spark):
     plan = optimized(duplicates.run_find_duplicates(spark, data_dir("sf0.001")))
     line = next(ln for ln in plan.splitlines() if "hashpartitioning(listener#" in ln)
     assert ", b#" in line
+
+
+def all_report_jobs():
+    from playlog.plans import dashboard
+
+    jobs = []
+    for module in (charts, clock, duplicates, recent, reports, store, dashboard):
+        jobs += [getattr(module, n) for n in dir(module) if n.startswith("run_")]
+    return jobs
+
+
+@pytest.mark.parametrize("job", all_report_jobs(), ids=lambda j: f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}")
+def test_no_cross_or_nested_loop_joins(spark, job):
+    if job.__name__ == "run_flag_duplicates_store":
+        pytest.skip("writes a store before it returns")
+    plan = optimized(job(spark, data_dir("sf0.001")))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan
