@@ -28,7 +28,11 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()
 
 def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
                 col: str = "rank") -> DataFrame:
-    """Number every row from 1 in ``order`` (per group); no limit."""
+    """Number every row from 1 in ``order`` (per group); no limit.
+
+    Without ``by`` all rows meet in one task, so use it only on small results (such
+    as one period's new artists); ``global_row_number`` numbers large inputs.
+    """
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     return df.withColumn(col, F.row_number().over(w).cast("long"))
 
