@@ -1,9 +1,11 @@
-"""Approximate distinct counts for reach and variety charts.
-
-HyperLogLog++ sketches merge map-side, so a popular artist or a heavy listener
-never gathers its distinct values in one task. With a relative standard
-deviation of 1% an estimate beyond 5% of the true count is a five-sigma event;
-small cardinalities are counted almost exactly by the sketch's linear counting.
+"""Distinct counts for reach and variety charts: exact by default, sketched on request.
+
+Exact counts are two aggregates: distinct (group, value) pairs first, de-duplicated
+map-side, then a count per group. No group's values are ever gathered in one
+task, so a popular artist or a heavy listener costs no more than its distinct
+pairs. A HyperLogLog++ sketch (``rsd``) is cheaper still, but its error on small
+groups is a matter of chance: two values landing in one register make a count of
+13 read 12, so it cannot promise a bound for every group.
 """
 
 from __future__ import annotations
@@ -11,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RELATIVE_SD = 0.01
+
+def _distinct_count(plays: DataFrame, by: list[str], value: str, out: str, rsd: float | None) -> DataFrame:
+    if rsd is not None:
+        return plays.groupBy(*by).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
+    pairs = plays.select(*by, value).distinct()
+    return pairs.groupBy(*by).agg(F.count(value).cast("double").alias(out))
 
 
-def artist_reach(plays: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
-    """Estimated distinct listeners per exact artist name (NULL name is its own row)."""
-    return plays.groupBy("artist").agg(
-        F.approx_count_distinct("listener", rsd).cast("double").alias("listeners"))
+def artist_reach(plays: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct listeners per exact artist name (a NULL name is its own row)."""
+    return _distinct_count(plays, ["artist"], "listener", "listeners", rsd)
 
 
-def monthly_distinct_artists(plays: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
-    """Estimated distinct artist names (NULL not counted) per listener and ym."""
-    return plays.groupBy("listener", "ym").agg(
-        F.approx_count_distinct("artist", rsd).cast("double").alias("artists"))
+def monthly_distinct_artists(plays: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct artist names (NULL not counted) per listener and ym."""
+    return _distinct_count(plays, ["listener", "ym"], "artist", "artists", rsd)

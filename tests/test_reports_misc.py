@@ -89,15 +89,20 @@ def test_integrity_lists_offenders(spark):
     assert [json.loads(r.offending_key) for r in offenders] == [{"id": 2, "artist_id": 999}]
 
 
-def test_sketches_within_five_percent(spark):
+@pytest.mark.parametrize("rsd", [None, 0.01])
+def test_distinct_counts(spark, rsd):
     folder = data_dir("sf0.1")
     if not os.path.isdir(folder):
         pytest.skip("no sf0.1 tables")
     activity = read_table(spark, folder, "activity")
-    est = {r.artist: r.listeners for r in sketches.artist_reach(activity).collect()}
+    est = {r.artist: r.listeners for r in sketches.artist_reach(activity, rsd).collect()}
     exact = dict(duck(folder).execute("SELECT artist, count(DISTINCT listener) FROM activity GROUP BY 1").fetchall())
     assert set(est) == set(exact)
-    assert all(abs(est[a] - exact[a]) <= 0.05 * exact[a] for a in exact)
+    if rsd is None:
+        assert est == {a: float(v) for a, v in exact.items()}
+    else:
+        # a sketch is close on average; single small groups may be off by a register collision
+        assert sum(abs(est[a] - exact[a]) for a in exact) <= 0.02 * sum(exact.values())
 
 
 def test_dashboard_sections(spark):
