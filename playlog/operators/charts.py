@@ -63,6 +63,12 @@ def top_artists(plays: DataFrame, image: DataFrame, n: int = 20, by: Sequence[st
     return out.select(*by, "rank", "artist", "plays", "urls")
 
 
+def top_albums(plays: DataFrame, image: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:
+    """Most played (artist, album) name pairs with their distinct cover URLs; album may be ''."""
+    out = _ranked_with_covers(plays, image, ["artist", "album"], n, by)
+    return out.select(*by, "rank", "artist", "album", "plays", "urls")
+
+
 def top_artists_with_art(plays: DataFrame, image: DataFrame, n: int = 20,
                          by: Sequence[str] = ()) -> DataFrame:
     """As ``top_artists``, counting only plays whose image_id matches an image row."""

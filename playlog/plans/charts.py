@@ -61,6 +61,13 @@ def run_top_artists_per_listener(spark: SparkSession, tables: str, start=MAY_201
     return charts.top_artists(plays, table(spark, tables, "image"), n, by=["listener"])
 
 
+def run_top_albums(spark: SparkSession, tables: str, start=MAY_2019[0], end=MAY_2019[1], n: int = 20) -> DataFrame:
+    """The period's most played albums (artist and album name) with their cover URLs."""
+    plays = table(spark, tables, "activity")
+    plays = distinct_plays(in_range(plays, start, end).select("id", "artist", "album", "image_id"))
+    return charts.top_albums(plays, table(spark, tables, "image"), n)
+
+
 def run_top_artists_year(spark: SparkSession, tables: str, as_of=AS_OF, tz: str = "Asia/Kolkata",
                          n: int = 20) -> DataFrame:
     """Top artists of the previous calendar year as seen in ``tz``."""
@@ -156,6 +163,8 @@ TOP_TRACKS_WITHOUT_DUPLICATES_SQL = _ranked_covers_sql(
 TOP_TRACKS_WEEK_SQL = _ranked_covers_sql(["artist", "title"], _range("2019-05-08 00:00:00", "2019-05-15 00:00:00"), 20)
 # Every listener's top 20 tracks of May 2019.
 TOP_TRACKS_PER_LISTENER_SQL = _ranked_covers_sql(["artist", "title"], MAY, 20, by="listener")
+# Top 20 (artist, album) pairs of May 2019 with their distinct cover URLs.
+TOP_ALBUMS_SQL = _ranked_covers_sql(["artist", "album"], MAY, 20)
 # Top 20 artist names of May 2019.
 TOP_ARTISTS_SQL = _ranked_covers_sql(["artist"], MAY, 20)
 # Every listener's top 20 artist names of May 2019.
