@@ -143,7 +143,7 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
     staged_plays = spark.read.parquet(f"{staging}/plays")
     write_activity(staged_plays, root)
 
-    summary = load_summary(pages, batch, staged_plays)
+    summary = load_summary(batch, staged_plays)
     summary.write.mode("overwrite").parquet(f"{staging}/summary")
     for part in STAGED_PARTS:
         remove_path(spark, f"{staging}/{part}")
@@ -154,9 +154,14 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
 STAGED_PARTS = ["records", "marks", "rows", "new", "new_artist", "new_album", "new_image", "plays"]
 
 
-def load_summary(pages: DataFrame, batch: StagedBatch, added: DataFrame) -> DataFrame:
-    """Per listener of the input files: added, rejected, and the highest and lowest uts added."""
-    listeners = pages.select("listener").distinct()
+def load_summary(batch: StagedBatch, added: DataFrame) -> DataFrame:
+    """Per listener with at least one good or rejected record: added, rejected, highest and lowest uts added.
+
+    Now-playing records count nowhere and malformed files add nothing, so a listener
+    whose files hold neither good nor rejected records gets no row.
+    """
+    kinds = F.col("kind").isin(feed.KIND_GOOD, feed.KIND_REJECTED)
+    listeners = batch.records.where(kinds).select("listener").distinct()
     rej = (feed.rejected_records(distinct_file_records(batch))
            .groupBy("listener").agg(F.count(F.lit(1)).alias("rejected")))
     add = added.groupBy("listener").agg(F.count(F.lit(1)).alias("added"), F.max("uts").alias("max_uts"),

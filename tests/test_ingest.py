@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from brute import good_plays, rejects_once_per_text
+from brute import brute_records, good_plays, rejects_once_per_text
 from support import data_dir, rows_of
 from playlog.operators.integrity import check_integrity
 from playlog.plans.ingest import load_pages
@@ -22,8 +22,13 @@ def expected_summary(pages, stored_ids, marks, only_newer):
         if ident not in stored_ids:
             plays[ident] = True
     rejected = rejects_once_per_text(pages)
+    listeners = set()
+    for p in pages:
+        ok, recs = brute_records(p.page_id, p.listener, p.xml)
+        if any(r["kind"] in ("good", "rejected") for r in recs):
+            listeners.add(p.listener)
     out = []
-    for listener in {p.listener for p in pages}:
+    for listener in listeners:
         mine = [i for i in plays if i[0] == listener]
         out.append((listener, len(mine), rejected.get(listener, 0), max((i[1] for i in mine), default=None)))
     return out
