@@ -19,3 +19,30 @@ def latest_listener_zone(listener_zone: DataFrame) -> DataFrame:
     latest = listener_zone.groupBy("listener").agg(
         F.max_by(F.col("tz"), F.struct(F.col("set_at"), F.col("tz").isNotNull(), F.col("tz"))).alias("tz"))
     return latest.select("listener", "tz", zone_or_default(F.col("tz"), spark).alias("zone"))
+
+
+FAR_PAST = "0001-01-01 00:00:00"
+
+
+def zone_intervals(listener_zone: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Half-open validity ranges [valid_from, valid_to) of each listener's zone choices.
+
+    Rows repeated whole count once; choices sharing a ``set_at`` resolve to the
+    greatest non-NULL tz; an invalid or missing tz means UTC. Before a listener's
+    first choice, and for ``listeners`` without any, the zone is UTC. The window
+    runs over login rows only, a table that grows with logins, not with plays.
+    """
+    from pyspark.sql import Window
+
+    spark = listener_zone.sparkSession
+    per_instant = listener_zone.groupBy("listener", "set_at").agg(
+        F.max_by(F.col("tz"), F.struct(F.col("tz").isNotNull(), F.col("tz"))).alias("tz"))
+    w = Window.partitionBy("listener").orderBy("set_at")
+    chosen = per_instant.select(
+        "listener", zone_or_default(F.col("tz"), spark).alias("zone"),
+        F.col("set_at").alias("valid_from"), F.lead("set_at").over(w).alias("valid_to"))
+    firsts = per_instant.groupBy("listener").agg(F.min("set_at").alias("valid_to"))
+    before = (listeners.select("listener").distinct().join(firsts, "listener", "left")
+              .select("listener", F.lit("UTC").alias("zone"),
+                      F.lit(FAR_PAST).cast("timestamp").alias("valid_from"), "valid_to"))
+    return chosen.unionByName(before)

@@ -58,6 +58,18 @@ def run_listening_clock_per_listener(spark: SparkSession, tables: str, as_of=AS_
     return clock.listening_clock_by_zone(plays, zones, as_of, offset, groups=listeners)
 
 
+def run_listening_clock_zone_at_play(spark: SparkSession, tables: str, start=MAY_2019[0],
+                                     end=MAY_2019[1]) -> DataFrame:
+    """Each listener's hour-of-day plays over a range, each play in the zone chosen at its time."""
+    from playlog.operators.zones import zone_intervals
+
+    activity = table(spark, tables, "activity")
+    listeners = activity.select("listener").distinct()
+    intervals = zone_intervals(table(spark, tables, "listener_zone"), listeners)
+    plays = distinct_plays(in_range(activity, start, end).select("id", "listener", "dt"))
+    return clock.hour_of_day_by_zone_history(plays, intervals, groups=listeners)
+
+
 def _clock_sql(cur_start: str, end: str, base_start: str, tz: str) -> str:
     hour = f"hour(timezone('{tz}', date_trunc('hour', dt)))" if tz != "UTC" else "hour(timezone('UTC', dt))"
     return f"""
@@ -105,3 +117,19 @@ LISTENING_CLOCK_SQL = _clock_sql("2019-05-01 04:00:00+00", "2019-06-01 04:00:00+
 # 8-14 May 2019 beside the six weeks before, in UTC.
 LISTENING_CLOCK_WEEK_SQL = _clock_sql("2019-05-08 00:00:00+00", "2019-05-15 00:00:00+00",
                                       "2019-03-27 00:00:00+00", "UTC")
+
+# May 2019 plays per listener and local hour, each play in the zone chosen at or before it (UTC before any).
+LISTENING_CLOCK_ZONE_AT_PLAY_SQL = """
+WITH z0 AS (SELECT DISTINCT * FROM listener_zone),
+z1 AS (SELECT listener, set_at, max(tz) AS tz FROM z0 GROUP BY listener, set_at),
+z AS (SELECT listener, set_at,
+             CASE WHEN tz IN (SELECT name FROM pg_timezone_names()) THEN tz ELSE 'UTC' END AS zone FROM z1),
+p AS (SELECT DISTINCT id, listener, dt FROM activity
+      WHERE dt >= TIMESTAMPTZ '2019-05-01 00:00:00+00' AND dt < TIMESTAMPTZ '2019-06-01 00:00:00+00'),
+j AS (SELECT p.listener, p.dt, coalesce(z.zone, 'UTC') AS zone
+      FROM p ASOF LEFT JOIN z ON p.listener = z.listener AND p.dt >= z.set_at),
+h AS (SELECT listener, hour(timezone(zone, date_trunc('hour', dt))) AS hour, count(*) AS plays FROM j GROUP BY 1, 2),
+l AS (SELECT DISTINCT listener FROM activity)
+SELECT l.listener, r.range AS hour, coalesce(h.plays, 0) AS plays
+FROM l CROSS JOIN range(24) r LEFT JOIN h ON h.listener = l.listener AND h.hour = r.range
+"""
