@@ -122,3 +122,14 @@ def test_unknown_zone_falls_back_to_utc(spark):
     with pytest.warns(UserWarning):
         out = clock.hour_of_day(_plays(spark, ["2019-05-02 10:45:00"]), "utc").collect()
     assert [r.hour for r in out if r.plays] == [10]
+
+
+def test_filter_plays_by_year_range_and_artist(spark):
+    from playlog.operators.plays import filter_plays
+
+    df = _plays(spark, ["2018-12-31 23:59:59", "2019-01-01 00:00:00", "2019-07-01 00:00:00"]).withColumn(
+        "artist", F.when(F.col("id") == 2, F.lit("B")).otherwise(F.lit("A")))
+    assert sorted(r.id for r in filter_plays(df, year=2019).collect()) == [1, 2]
+    assert [r.id for r in filter_plays(df, year=2019, artist="A").collect()] == [1]
+    assert [r.id for r in filter_plays(df, start=dt.datetime(2019, 1, 1), end="2019-07-01").collect()] == [1]
+    assert sorted(r.id for r in filter_plays(df, start=dt.date(2019, 1, 1)).collect()) == [1, 2]
