@@ -118,10 +118,7 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
         good = (good.join(marks, "listener", "left")
                 .where(F.col("uts") > F.coalesce(F.col("mark"), F.lit(0))).drop("mark"))
     rows = dims.build_activity_rows(good)
-    rows.write.mode("overwrite").parquet(f"{staging}/rows")
-    rows = spark.read.parquet(f"{staging}/rows")
-
-    months = _months(rows)
+    months = _months(good.select((F.year("dt") * 100 + F.month("dt")).alias("ym")))
     stored = store.activity.where(F.col("ym").isin(months)) if months else store.activity.limit(0)
     stored = stored.join(rows.select("listener").distinct(), "listener", "left_semi")
     new = null_safe_join(rows, stored.select(*PLAY_IDENTITY, "ym"), [*PLAY_IDENTITY, "ym"], "left_anti")
@@ -133,7 +130,7 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
                               ("album", dims.new_album_rows, dims.ALBUM_SEED_TAG),
                               ("image", dims.new_image_rows, dims.IMAGE_SEED_TAG)):
         current = load_store(spark, root)
-        missing = dims.with_new_ids(finder(rows, getattr(current, name)), tag)
+        missing = dims.with_new_ids(finder(good, getattr(current, name)), tag)
         missing.write.mode("overwrite").parquet(f"{staging}/new_{name}")
         write_dimension(spark.read.parquet(f"{staging}/new_{name}"), root, name)
 
@@ -151,7 +148,7 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
 
 
 # staged intermediates of one load, removed once the summary is written
-STAGED_PARTS = ["records", "marks", "rows", "new", "new_artist", "new_album", "new_image", "plays"]
+STAGED_PARTS = ["records", "marks", "new", "new_artist", "new_album", "new_image", "plays"]
 
 
 def load_summary(batch: StagedBatch, added: DataFrame) -> DataFrame:
