@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.schema import PLAY_IDENTITY
-from playlog.session import prepare
+from playlog.session import prepare, scratch_path
 from playlog.sources import feed
+from playlog.sources.store import remove_path
 
 
 def landed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,11 +63,13 @@ def ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        summary = load_pages(session, batch, root)
-        if threshold is not None:
-            first = summary.agg(F.min("min_uts")).first()[0]
-            if first is not None:
-                flag_duplicates(session, root, since=int(first) - int(threshold), threshold=int(threshold))
+        staging = scratch_path(session, f"stream-batch-{batch_id}")
+        summary = load_pages(session, batch, root, staging=staging)
+        first = summary.agg(F.min("min_uts")).first()[0]
+        # the batch's staging folder was made by this call; nothing in it outlives the batch
+        remove_path(session, staging)
+        if threshold is not None and first is not None:
+            flag_duplicates(session, root, since=int(first) - int(threshold), threshold=int(threshold))
 
     return _start(pages.writeStream.foreachBatch(load_batch), checkpoint, every)
 
