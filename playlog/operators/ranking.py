@@ -59,10 +59,18 @@ def global_row_number(df: DataFrame, order: Sequence[str], col: str = "seq") ->
     position comes from ``monotonically_increasing_id`` (partition index in the
     upper bits, row index in the lower 33), and each partition's offset is the
     number of rows in the partitions before it, a table of one row per partition.
+    The numbered partitions are checkpointed (written once, reliably) so that the
+    counts and the rows cannot come from two differently sampled range exchanges.
     """
+    from playlog.session import checkpoint_dir
+
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     local = ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid"))
     local = local.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
+    # counts and rows must see the same partitions: a second range exchange could sample other
+    # bounds, so the numbered partitions are written once to the shared checkpoint folder
+    checkpoint_dir(df.sparkSession)
+    local = local.checkpoint(eager=True)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -148,3 +148,16 @@ def test_image_join_left_keeps_plays_inner_drops_them(spark):
     left = {r.id: r.image_url for r in with_image_urls(plays, image).collect()}
     assert left == {1: "a.png", 2: None, 3: None}
     assert [r.id for r in with_image_urls(plays, image, how="inner").collect()] == [1]
+
+
+def test_global_row_number_with_sampled_range_bounds(spark):
+    from pyspark.sql import Window
+
+    from playlog.operators.ranking import global_row_number
+
+    # enough rows that range bounds come from a sample, not from every row
+    df = spark.range(120000).select(((F.col("id") * 7919) % 120011).alias("a"), F.col("id").alias("b"))
+    out = global_row_number(df.repartition(24), ["a", "b"])
+    check = out.select((F.col("seq") == F.row_number().over(Window.orderBy("a", "b"))).alias("ok"))
+    assert check.where(~F.col("ok")).count() == 0
+    assert out.count() == 120000
