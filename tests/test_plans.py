@@ -63,3 +63,16 @@ def test_no_cross_or_nested_loop_joins(spark, job):
     plan = optimized(job(spark, data_dir("sf0.001")))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan
+
+
+PERIOD_JOBS = [charts.run_top_artists, charts.run_top_tracks_per_listener, charts.run_top_artists_year,
+               clock.run_hourly_plays, clock.run_listening_clock, clock.run_listening_clock_per_listener,
+               clock.run_listening_clock_zone_at_play, reports.run_artists_report, reports.run_tracks_report,
+               reports.run_period_plays]
+
+
+@pytest.mark.parametrize("job", PERIOD_JOBS, ids=lambda j: j.__name__)
+def test_period_jobs_prune_months_at_the_scan(spark, job):
+    plan = optimized(job(spark, data_dir("sf0.001")))
+    scans = [ln for ln in plan.splitlines() if ln.startswith("PushedFilters:") and "ym" in ln]
+    assert scans and all("GreaterThanOrEqual(ym," in ln and "LessThanOrEqual(ym," in ln for ln in scans)
