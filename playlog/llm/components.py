@@ -50,3 +50,14 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
     roots = edges.select(F.col("v").alias("id")).distinct().withColumn("component_id", F.col("id"))
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(roots)
+
+
+def smallest_members(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``component_id``, the smallest ``first`` of all classes reachable over ``links``.
+
+    ``classes`` has ``node`` and ``first``; ``links`` joins nodes. Classes without links stand alone.
+    """
+    grouped = components(links).withColumnRenamed("component_id", "root")
+    rooted = classes.select("node", "first").join(grouped, F.col("node") == F.col("id"), "left").select(
+        "node", "first", F.coalesce("root", "node").alias("root"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("node", "component_id")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.components import components, local_labels
+from playlog.llm.components import components, local_labels, smallest_members
 from playlog.llm.tables import split_groups, stage, whole_groups
 from playlog.llm.words import find_words, hash_words, mix, run_hashes
 
@@ -158,8 +158,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     content = ["n_shingles", "set_a", "set_b"]
     full = sketches.where("n_shingles > 0")
     classes = stage(full.groupBy(*content).agg(
-        F.min("doc_id").alias("first_doc"), F.min(F.struct("doc_id", "version")).alias("sample"), F.min("signature").alias("signature"),
-    ).withColumn("node", F.monotonically_increasing_id()), "classes")
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "version"))).alias("known"),
+        F.min("version").alias("version"), F.min("signature").alias("signature"),
+    ).withColumn("sample", F.coalesce("known", F.struct(F.lit(None).cast("long").alias("doc_id"), "version"))).drop("known", "version").withColumn("node", F.monotonically_increasing_id()), "classes")
 
     filed = split_groups(classes.select("signature", "node").mapInArrow(_file_chunks, "key long, node long"), "key", "node", BLOCK)
     near = (filed.join(classes.select("node", "signature"), "node").repartition("key", "lo", "hi")
@@ -171,12 +172,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     one_each = texts.where("text is not null").join(units, (texts.doc_id.eqNullSafe(units.doc_id)) & (texts.version == units.version))
     confirmed = (one_each.select("group", "lo", "hi", "node", "text").repartition("group", "lo", "hi")
                  .sortWithinPartitions("group", "lo", "hi").mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-    grouped = components(confirmed)
-
-    rooted = classes.select(*content, "first_doc", "node").join(grouped, F.col("node") == F.col("id"), "left").withColumn(
-        "root", F.coalesce("component_id", "node"))
-    names = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    named = rooted.drop("component_id").join(names, "root").select(*content, "component_id")
+    named = classes.select(*content, "node").join(
+        smallest_members(classes.select("node", F.col("sample.doc_id").alias("first")), confirmed), "node").drop("node")
     out = sketches.join(named, content, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select("doc_id", "version", "n_shingles", component.alias("component_id"),
