@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.components import components, local_labels, smallest_members
 from playlog.llm.tables import split_groups, stage, whole_groups
-from playlog.llm.words import find_words, hash_words, mix, run_hashes
+from playlog.llm.words import find_words, hash_words, mix, run_hashes, text_slices
 
 CHUNKS, CHUNK = 10, 4
 VALUES = CHUNKS * CHUNK
@@ -47,7 +47,7 @@ def _sketch(size: int):
     factors = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), size)
             signatures = [(s[:, None] * factors if len(s) < 4096 else None) for s in sets]
             lowest = [(x.min(axis=0) if x is not None else np.array([(s * f).min() for f in factors])) if len(s) else None

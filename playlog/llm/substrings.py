@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.tables import stage, whole_groups
-from playlog.llm.words import find_words, hash_words, mix, run_hashes, within
+from playlog.llm.words import find_words, hash_words, mix, run_hashes, text_slices, within
 
 SEED_WORDS = 8
 LONGEST = 256
@@ -43,7 +43,7 @@ def _stretches(width: int):
     seed = min(SEED_WORDS, width)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words = find_words(batch.column("text"))
             if len(words.start) < width:
                 continue
@@ -157,7 +157,7 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
 
 def _cut(width: int, names: list[str]):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             words = find_words(batch.column("text"))
             texts, counts, removed, digests = [], [], [], []
             for d, (text, spans) in enumerate(zip(batch.column("text"), batch.column("_spans"))):

@@ -6,6 +6,7 @@ bytes inside a longer character, so words of bytes are words of text.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -49,6 +50,17 @@ def find_words(column: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, whatever the length of the texts."""
+    for batch in batches:
+        offsets = text_bytes(batch.column(column))[1]
+        lo = 0
+        while lo < batch.num_rows:
+            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+            yield batch.slice(lo, hi - lo)
+            lo = hi
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
     x = x ^ (x >> np.uint64(30))
