@@ -163,7 +163,7 @@ def decode_ids(encoded: DataFrame, model: str, column: str = "decoded") -> DataF
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids.values.to_numpy().tolist()) for ids in batch.column("ids")]
+            texts = [None if not ids.is_valid else pieces.decode(ids.values.to_numpy().tolist()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, column])
 
     return rows.mapInArrow(decode, schema)
