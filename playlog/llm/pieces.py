@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
@@ -23,6 +24,8 @@ from playlog.llm.words import text_bytes, text_slices
 MARK = "▁"
 REMEMBERED = 1_000_000
 VARIANTS = 2
+SHORT = 100
+CLOSED = 1 << 30
 
 
 @cache
@@ -42,12 +45,32 @@ class Pieces:
         self.texts = [model.id_to_piece(i) for i in range(size)]
         self.ids = {t: i for i, t in enumerate(self.texts) if not special[i]}
         self.score = {t: model.get_score(i) for t, i in self.ids.items()}
+        places = {score: i for i, score in enumerate(sorted(set(self.score.values()), reverse=True))}
+        self.rank = {text: places[score] for text, score in self.score.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.value = {i: b for b, i in enumerate(self.bytes)}
         self.spelt = [bytes([self.value[i]]) if i in self.value else t.replace(MARK, " ").encode() for i, t in enumerate(self.texts)]
 
     def merge(self, text: str, skip: Callable[[int, int], bool] | None = None) -> list[str]:
         """The pieces of one word. ``skip`` may turn a merge down, given where its halves begin."""
+        return self._merge_short(text, skip) if len(text) <= SHORT else self._merge_long(text, skip)
+
+    def _merge_short(self, text: str, skip: Callable[[int, int], bool] | None) -> list[str]:
+        """The agenda is a plain list of the merges open at each place, which is quickest for a few characters."""
+        rank, parts, at = self.rank.get, list(text), list(range(len(text)))
+        agenda = [CLOSED if (r := rank(a + b, CLOSED)) < CLOSED and skip and skip(i, i + 1) else r
+                  for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        while agenda and (best := min(agenda)) < CLOSED:
+            i = agenda.index(best)
+            parts[i] += parts.pop(i + 1)
+            del at[i + 1], agenda[i]
+            for j in (i - 1, i):
+                if 0 <= j < len(agenda):
+                    r = rank(parts[j] + parts[j + 1], CLOSED)
+                    agenda[j] = CLOSED if r < CLOSED and skip and skip(at[j], at[j + 1]) else r
+        return parts
+
+    def _merge_long(self, text: str, skip: Callable[[int, int], bool] | None) -> list[str]:
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int, str]] = []
@@ -102,19 +125,18 @@ class DropoutEncoder:
         self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
     def _word(self, word: str, variant: int) -> bytes:
-        key = zlib.crc32(f"{self.seed} {variant} {word}".encode())
+        key, limit = zlib.crc32(f"{self.seed} {variant} {word}".encode()), self.limit
 
         def skip(a: int, b: int) -> bool:
-            x = (key ^ (a * 0x9E3779B1 + b * 0x85EBCA77)) & 0xFFFFFFFF
-            x = ((x ^ x >> 16) * 0x7FEB352D) & 0xFFFFFFFF
-            return ((x ^ x >> 15) * 0x846CA68B) & 0xFFFFFFFF < self.limit
+            x = (key + a * 0x9E3779B1 + b * 0x85EBCA77) & 0xFFFFFFFF
+            return ((x ^ x >> 15) * 0x846CA68B) & 0xFFFFFFFF < limit
 
         # a mark that stands in the text itself is spelt in bytes, so that it is not read back as a space
         parts = (MARK + word.replace(MARK, "\0").replace(" ", MARK))
         found = self.pieces.encode_pieces(self.pieces.merge(parts, skip if self.limit else None))
         if MARK in word:
             found = [j for i in found for j in ([self.pieces.bytes[b] for b in MARK.encode()] if i == self.pieces.bytes[0] else [i])]
-        return np.array(found, "<u4").tobytes()
+        return array("I", found).tobytes()
 
     def encode(self, text: str, key: int) -> bytes:
         """Ids as 32-bit integers. ``key`` chooses among the segmentations of each word, place by place."""
