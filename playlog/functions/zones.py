@@ -3,8 +3,7 @@
 Spark throws on an unknown zone, so a name is checked before it is used: it must
 be a case-exact zone id of the IANA time zone database ('UTC' is valid, 'utc',
 'GMT+25' and 'America/New York' are not). The set of ids is read from the tz
-database installed with Python, and kept to ids the JVM also knows when it can
-be asked.
+database installed with Python, and kept to ids that Spark can convert with.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import functools
 import zoneinfo
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,21 +20,31 @@ DEFAULT_ZONE = "UTC"
 
 @functools.lru_cache(maxsize=1)
 def _python_zone_ids() -> frozenset[str]:
-    return frozenset(z for z in zoneinfo.available_timezones() if z != "localtime")
+    ids = frozenset(z for z in zoneinfo.available_timezones() if z != "localtime")
+    if not ids:
+        raise RuntimeError("no time zone database found; install tzdata")
+    return ids
 
 
 def zone_ids(spark: SparkSession | None = None) -> list[str]:
     """Sorted zone ids usable both as IANA names and by Spark's zone functions."""
     ids = set(_python_zone_ids())
     if spark is not None:
-        try:
-            jvm_ids = set(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
-            ids &= jvm_ids
-        except Exception:
-            pass
+        jvm = spark.sparkContext._jvm
+        known = set(jvm.java.time.ZoneId.getAvailableZoneIds())
+        ids = {z for z in ids if z in known or _spark_reads(jvm, z)}
     return sorted(ids)
 
 
+def _spark_reads(jvm, zone: str) -> bool:
+    """Whether Spark converts times with an id that Java does not list, such as EST."""
+    try:
+        jvm.org.apache.spark.sql.catalyst.util.DateTimeUtils.getZoneId(zone)
+    except PySparkException:
+        return False
+    return True
+
+
 def is_valid_zone(tz: Column, spark: SparkSession | None = None) -> Column:
     return tz.isNotNull() & tz.isin(zone_ids(spark))
 

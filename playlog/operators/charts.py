@@ -25,23 +25,19 @@ def _ranked_with_covers(plays: DataFrame, image: DataFrame, keys: Sequence[str],
                         by: Sequence[str], with_art_only: bool = False) -> DataFrame:
     """Rank groups by plays and attach ascending distinct cover URLs of the kept groups.
 
-    The ranked groups (at most ``n`` per ``by`` group) are joined back to the
-    per-image counts, so the image lookup and ``collect_set`` see only the kept
-    groups' image ids. Without ``by`` the kept side holds at most ``n`` rows and is
-    broadcast; per group its size grows with the groups, so the planner decides.
+    Each group's image ids travel with its count, so the plays are read and aggregated
+    once and only the kept groups look up their covers.
     """
     group = [*by, *keys]
     per_image = plays.groupBy(*group, "image_id").agg(F.count(F.lit(1)).alias("n"))
     if with_art_only:
         img_ids = image.select(F.col("id").alias("image_id"))
         per_image = per_image.join(img_ids, "image_id", "left_semi")
-    counted = per_image.groupBy(*group).agg(F.sum("n").cast("long").alias("plays"))
+    counted = per_image.groupBy(*group).agg(F.sum("n").cast("long").alias("plays"), F.collect_set("image_id").alias("images"))
     order = [F.col("plays").desc(), *[F.col(k).asc_nulls_first() for k in keys]]
-    top = top_n(counted, order, n, by)
-    kept = F.broadcast(top) if not by else top
-    ids = null_safe_join(per_image.select(*group, "image_id"), kept, group, "inner")
+    top = top_n(counted, order, n, by).withColumn("image_id", F.explode_outer("images"))
     img = image.select(F.col("id").alias("image_id"), "url")
-    out = (ids.join(img, "image_id", "left")
+    out = (top.join(img, "image_id", "left")
            .groupBy(*group, "rank", "plays")
            .agg(F.sort_array(F.collect_set("url")).alias("urls")))
     return out if by else out.orderBy("rank")
@@ -120,7 +116,7 @@ def new_among_top_artists(range_plays: DataFrame, all_activity: DataFrame, image
     the groups first played inside the range.
     """
     top = _ranked_with_covers(range_plays, image, ["artist", "artist_id"], n, (), with_art_only=True)
-    ids = F.broadcast(top.select("artist_id").where(F.col("artist_id").isNotNull()).distinct())
+    ids = top.select("artist_id").where(F.col("artist_id").isNotNull()).distinct()
     initial = (all_activity.select("artist_id", "dt").join(ids, "artist_id", "left_semi")
                .groupBy("artist_id").agg(F.min("dt").alias("initial")))
     return (
@@ -136,7 +132,7 @@ def top_artist_history(range_plays: DataFrame, all_activity: DataFrame, n: int =
     grouped = range_plays.groupBy(*keys).agg(F.count(F.lit(1)).alias("plays"))
     order = [F.col("plays").desc(), F.col("artist").asc_nulls_first(), F.col("artist_id").asc_nulls_first()]
     top = top_n(grouped, order, n)
-    ids = F.broadcast(top.select("artist_id").where(F.col("artist_id").isNotNull()).distinct())
+    ids = top.select("artist_id").where(F.col("artist_id").isNotNull()).distinct()
     history = distinct_plays(all_activity.select("id", "artist_id", "dt").join(ids, "artist_id", "left_semi"))
     return history.groupBy("artist_id").agg(
         F.min("dt").alias("first_dt"),
@@ -151,7 +147,7 @@ def top_artists_by_month(plays: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("plays"))
     totals = monthly.groupBy("artist").agg(F.sum("plays").alias("total"))
     top = top_n(totals, [F.col("total").desc(), F.col("artist").asc_nulls_first()], n)
-    chosen = F.broadcast(top.select("artist"))
+    chosen = top.select("artist")
     return null_safe_join(monthly, chosen, ["artist"], "left_semi").select("artist", "month", "plays")
 
 

@@ -33,7 +33,9 @@ def _null(df: DataFrame, tbl: str, rule: str, column: str, key: str) -> DataFram
 
 def _orphans(activity: DataFrame, dim: DataFrame, fk: str, rule: str) -> DataFrame:
     ids = dim.select(F.col("id").alias(fk)).distinct()
-    return (activity.where(F.col(fk).isNotNull()).join(ids, fk, "left_anti")
+    # popular keys are compared once, not once per play; only the few unmatched ones meet the plays
+    unmatched = activity.select(fk).where(F.col(fk).isNotNull()).distinct().join(ids, fk, "left_anti")
+    return (activity.join(unmatched, fk, "left_semi")
             .select(F.lit("activity").alias("tbl"), F.lit(rule).alias("rule"),
                     F.to_json(F.struct("id", fk)).alias("offending_key")))
 

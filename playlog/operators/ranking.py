@@ -28,13 +28,10 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str] = ()
 
 def number_rows(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (),
                 col: str = "rank") -> DataFrame:
-    """Number every row from 1 in ``order`` (per group); no limit.
-
-    Without ``by`` all rows meet in one task, so use it only on small results (such
-    as one period's new artists); ``global_row_number`` numbers large inputs.
-    """
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return df.withColumn(col, F.row_number().over(w).cast("long"))
+    """Number every row from 1 in ``order`` (per group); no limit. ``order`` tells all rows of a group apart."""
+    if not by:
+        return global_row_number(df, order, col)
+    return df.withColumn(col, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
@@ -52,8 +49,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[prefix + k for k in keys])
 
 
-def global_row_number(df: DataFrame, order: Sequence[str], col: str = "seq") -> DataFrame:
-    """Number all rows from 1 in ``order`` (ascending, a unique key) without a single-task window.
+def global_row_number(df: DataFrame, order: Sequence[Column | str], col: str = "seq") -> DataFrame:
+    """Number all rows from 1 in ``order`` (a unique key) without a single-task window.
 
     Rows are range-partitioned and sorted on ``order``; inside a partition the
     position comes from ``monotonically_increasing_id`` (partition index in the

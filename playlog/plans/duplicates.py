@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlog.operators import duplicates
 from playlog.plans.common import table
 from playlog.session import scratch_path
-from playlog.sources.store import import_store, load_store, remove_path, table_path
+from playlog.sources.store import initialise_store, load_store, remove_path, table_path, write_activity
 
 FLAG_SINCE = 1546300800  # 2019-01-01 00:00 UTC
 
@@ -27,7 +27,7 @@ def run_duplicate_rate_per_listener(spark: SparkSession, tables: str, since: int
 
 
 def flag_duplicates(spark: SparkSession, root: str, since: int, threshold: int = 5,
-                    bucket: int = duplicates.DEFAULT_BUCKET) -> int:
+                    bucket: int = duplicates.DEFAULT_BUCKET, base: str | None = None) -> int:
     """Persist repeat flags for plays since ``since`` in the store at ``root``.
 
     A play's new flag is its stored flag OR found; flags are never cleared and no
@@ -35,11 +35,17 @@ def flag_duplicates(spark: SparkSession, root: str, since: int, threshold: int =
     rewritten: their rows are staged below the checkpoint folder, then written
     back with dynamic partition overwrite, so a failure before the overwrite
     leaves the store untouched. Returns the number of plays since ``since``
-    (distinct ids) whose flag is now true.
+    (distinct ids) whose flag is now true. Months before ``since`` are not read. With ``base``, a store
+    that is only read, its plays count as context and ``root`` alone is flagged.
     """
-    store = load_store(spark, root)
-    activity = store.activity
-    found = duplicates.duplicate_marks(activity, since, threshold, bucket).select("id", F.lit(True).alias("found"))
+    month = F.date_format(F.timestamp_seconds(F.lit(since)), "yyyyMM").cast("int")
+
+    def current(folder: str) -> DataFrame:
+        return load_store(spark, folder).activity.where(F.col("ym") >= month)
+
+    activity = current(root)
+    context = activity if base is None else activity.unionByName(current(base))
+    found = duplicates.duplicate_marks(context, since, threshold, bucket).select("id", F.lit(True).alias("found"))
     staging = scratch_path(spark, "flags")
     found.write.mode("overwrite").parquet(f"{staging}/found")
     found = spark.read.parquet(f"{staging}/found")
@@ -58,7 +64,7 @@ def flag_duplicates(spark: SparkSession, root: str, since: int, threshold: int =
         (staged.repartitionByRange("ym", "uts").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("ym").parquet(table_path(root, "activity")))
-    after = load_store(spark, root).activity
+    after = current(root)
     flagged = (after.where((F.col("uts") >= F.lit(since)) & F.coalesce(F.col("duplicate"), F.lit(False)))
                .select("id").distinct().count())
     remove_path(spark, staging)
@@ -67,12 +73,15 @@ def flag_duplicates(spark: SparkSession, root: str, since: int, threshold: int =
 
 def run_flag_duplicates_store(spark: SparkSession, tables: str, since: int = FLAG_SINCE,
                               threshold: int = 5) -> DataFrame:
-    """Flag repeats in a snapshot of the store; one row per distinct id with its flag."""
+    """Flag repeats in the months since ``since``, written as a new store; one row per distinct id with its flag."""
     root = scratch_path(spark, "store")
-    import_store(spark, tables, root)
+    activity = table(spark, tables, "activity")
+    month = F.date_format(F.timestamp_seconds(F.lit(since)), "yyyyMM").cast("int")
+    initialise_store(spark, root)
+    write_activity(activity.where(F.col("ym") >= month), root)
     flag_duplicates(spark, root, since, threshold)
-    activity = load_store(spark, root).activity
-    return activity.select("id", F.coalesce("duplicate", F.lit(False)).alias("duplicate")).dropDuplicates(["id"])
+    both = load_store(spark, root).activity.unionByName(activity.where(F.col("ym") < month))
+    return both.select("id", F.coalesce("duplicate", F.lit(False)).alias("duplicate")).dropDuplicates(["id"])
 
 
 def _found_sql(since: int, threshold: int) -> str:

@@ -12,7 +12,6 @@ from playlog.plans.ingest import SUMMARY_COLUMNS, high_water_marks
 from playlog.schema import PLAY_IDENTITY
 from playlog.session import scratch_path
 from playlog.sources import feed
-from playlog.sources.store import import_store, initialise_store
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,11 +99,7 @@ def _load(spark: SparkSession, tables: str, *, existing: bool, only_newer: bool)
     from playlog.plans.ingest import load_pages
 
     root = scratch_path(spark, "store")
-    if existing:
-        import_store(spark, tables, root)
-    else:
-        initialise_store(spark, root)
-    summary = load_pages(spark, table(spark, tables, "feed_pages"), root, only_newer=only_newer)
+    summary = load_pages(spark, table(spark, tables, "feed_pages"), root, only_newer=only_newer, base=tables if existing else None)
     return summary.select(*SUMMARY_COLUMNS)
 
 
@@ -114,7 +109,7 @@ def run_load_history_initial(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_load_history_incremental(spark: SparkSession, tables: str) -> DataFrame:
-    """Load landed pages into a snapshot of the existing store, late plays included."""
+    """Load landed pages beside the existing store, late plays included."""
     return _load(spark, tables, existing=True, only_newer=False)
 
 

@@ -30,6 +30,7 @@ from playlog.schema import ACTIVITY_COLUMNS, PLAY_IDENTITY
 from playlog.session import prepare, scratch_path
 from playlog.sources import feed
 from playlog.sources.store import (
+    Store,
     initialise_store,
     load_store,
     path_exists,
@@ -88,17 +89,27 @@ def _months(df: DataFrame) -> list[int]:
     return sorted(r[0] for r in df.select("ym").distinct().collect() if r[0] is not None)
 
 
+def stored_rows(spark: SparkSession, root: str, base: str | None) -> Store:
+    """The store at ``root``, together with the one at ``base`` if given."""
+    own = load_store(spark, root)
+    if base is None:
+        return own
+    given = load_store(spark, base)
+    return Store(*(getattr(given, t).unionByName(getattr(own, t)) for t in ("activity", "artist", "album", "image")))
+
+
 def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: bool = False,
-               staging: str | None = None) -> DataFrame:
+               staging: str | None = None, base: str | None = None) -> DataFrame:
     """Load landed pages (feed_pages layout) into the store at ``root``; returns the summary.
 
-    The store is created when ``root`` holds none. Existing rows are never changed.
+    The store is created when ``root`` holds none. Existing rows are never changed. With ``base``, a
+    store that is only read, ``root`` gets just the rows that neither has.
     """
     prepare(spark)
     if not path_exists(spark, table_path(root, "activity")):
         initialise_store(spark, root)
     staging = staging or scratch_path(spark, "load")
-    store = load_store(spark, root)
+    store = stored_rows(spark, root, base)
     batch = stage_pages(spark, pages, staging)
 
     # quarantine and rejects: kept beside the store, once per file and record
@@ -120,7 +131,6 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
     rows = dims.build_activity_rows(good)
     months = _months(good.select((F.year("dt") * 100 + F.month("dt")).alias("ym")))
     stored = store.activity.where(F.col("ym").isin(months)) if months else store.activity.limit(0)
-    stored = stored.join(rows.select("listener").distinct(), "listener", "left_semi")
     new = null_safe_join(rows, stored.select(*PLAY_IDENTITY, "ym"), [*PLAY_IDENTITY, "ym"], "left_anti")
     new.write.mode("overwrite").parquet(f"{staging}/new")
     new = spark.read.parquet(f"{staging}/new")
@@ -129,12 +139,12 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
     for name, finder, tag in (("artist", dims.new_artist_rows, dims.ARTIST_SEED_TAG),
                               ("album", dims.new_album_rows, dims.ALBUM_SEED_TAG),
                               ("image", dims.new_image_rows, dims.IMAGE_SEED_TAG)):
-        current = load_store(spark, root)
+        current = stored_rows(spark, root, base)
         missing = dims.with_new_ids(finder(good, getattr(current, name)), tag)
         missing.write.mode("overwrite").parquet(f"{staging}/new_{name}")
         write_dimension(spark.read.parquet(f"{staging}/new_{name}"), root, name)
 
-    current = load_store(spark, root)
+    current = stored_rows(spark, root, base)
     keyed = dims.play_ids(dims.resolve_keys(new, current.artist, current.album, current.image))
     keyed.select(*ACTIVITY_COLUMNS).write.mode("overwrite").parquet(f"{staging}/plays")
     staged_plays = spark.read.parquet(f"{staging}/plays")
@@ -152,7 +162,7 @@ STAGED_PARTS = ["records", "marks", "new", "new_artist", "new_album", "new_image
 
 
 def load_summary(batch: StagedBatch, added: DataFrame) -> DataFrame:
-    """Per listener with at least one good or rejected record: added, rejected, highest and lowest uts added.
+    """Per listener with at least one good or rejected record: added, rejected, highest uts added, lowest uts landed.
 
     Now-playing records count nowhere and malformed files add nothing, so a listener
     whose files hold neither good nor rejected records gets no row.
@@ -161,9 +171,9 @@ def load_summary(batch: StagedBatch, added: DataFrame) -> DataFrame:
     listeners = batch.records.where(kinds).select("listener").distinct()
     rej = (feed.rejected_records(distinct_file_records(batch))
            .groupBy("listener").agg(F.count(F.lit(1)).alias("rejected")))
-    add = added.groupBy("listener").agg(F.count(F.lit(1)).alias("added"), F.max("uts").alias("max_uts"),
-                                        F.min("uts").alias("min_uts"))
-    return (listeners.join(add, "listener", "left").join(rej, "listener", "left")
+    add = added.groupBy("listener").agg(F.count(F.lit(1)).alias("added"), F.max("uts").alias("max_uts"))
+    first = feed.good_records(batch.records).groupBy("listener").agg(F.min("uts").alias("min_uts"))
+    return (listeners.join(add, "listener", "left").join(rej, "listener", "left").join(first, "listener", "left")
             .select("listener",
                     F.coalesce("added", F.lit(0)).cast("long").alias("added"),
                     F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),

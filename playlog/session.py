@@ -17,7 +17,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Fix the session zone to UTC and make sure adaptive execution is on."""
+    """Fix the session zone to UTC, turn adaptive execution on and cut ranked groups early.
+
+    By default Spark keeps each task's first rows of a group before the shuffle only for ranks up to
+    1,000; long lists and deep pages need it just as much.
+    """
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(2**31 - 1))
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     return spark

@@ -2,9 +2,7 @@
 
 A landed file is one ``<page>`` holding ``<track>`` records. The whole file is
 parsed with Spark's XML expression (``from_xml``) into a nested row and its
-records are exploded. A file's records stay in one task, so numbering identical
-records within a file (``occurrence``) needs no shuffle beyond spreading the files
-over tasks. Text is kept exactly as decoded; a missing element or attribute reads as ''.
+records are exploded. Text is kept exactly as decoded; a missing element or attribute reads as ''.
 
 A record is
 * *now playing* when its ``nowplaying`` attribute is exactly "true" (dropped),
@@ -21,7 +19,8 @@ from pyspark.sql import functions as F
 from playlog.functions.images import best_image_url
 from playlog.schema import CORRUPT_COLUMN, PAGE_DDL, XML_OPTIONS
 
-UTS_PATTERN = r"^[+-]?[0-9]+$"
+UTS_PATTERN = r"\A[+-]?[0-9]+\z"
+LATEST_UTS = 253402300799  # the end of the year 9999, the last instant Spark prints
 
 KIND_NOW_PLAYING = "now_playing"
 KIND_REJECTED = "rejected"
@@ -31,22 +30,29 @@ KIND_FILE = "file"
 REJECT_NO_DATE = "missing date"
 REJECT_NO_UTS = "missing uts"
 REJECT_BAD_UTS = "uts not an integer"
+REJECT_FAR_UTS = "uts out of range"
+
+# The parser drops text of white space alone where an element has attributes, so such text
+# (plain or as character references) is given a private-use character in front until it is parsed.
+BLANK_TEXT = r">((?:\s|&#(?:x[0-9A-Fa-f]+|[0-9]+);)+)</(artist|album|image)>"
+HELD = "\ue000"
+# One root element, followed by nothing but white space, comments and processing instructions.
+ROOT_END = r"(?s)(?:</page\s*>|\A\s*(?:<\?.*?\?>\s*)?<page\b[^<>]*/>)(?:\s|<!--.*?-->|<\?.*?\?>)*\z"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each landed file; adds ``page`` (nested) and ``well_formed``.
 
     ``pages`` needs at least ``page_id`` and ``xml``. A file is well formed when
-    the XML parser reads it as one document without error. Batch input is spread
-    over tasks by ``page_id`` first, since parsing is the costly step and a few
-    large files can sit in one input split; a stream's micro-batch is parsed as read.
+    the XML parser reads it without error and nothing follows its one root element.
+    Files are parsed where they are read: the text itself is never shuffled.
     """
-    if not pages.isStreaming:
-        pages = pages.repartition("page_id")
-    parsed = pages.withColumn("page", F.from_xml(F.col("xml"), PAGE_DDL, XML_OPTIONS))
+    held = F.regexp_replace("xml", BLANK_TEXT, f">{HELD}$1</$2>")
+    parsed = pages.withColumn("page", F.from_xml(held, PAGE_DDL, XML_OPTIONS))
     return parsed.withColumn(
         "well_formed",
-        F.col("xml").isNotNull() & F.col(f"page.{CORRUPT_COLUMN}").isNull(),
+        F.col("xml").isNotNull() & F.col("xml").rlike(ROOT_END) & (F.regexp_count("xml", F.lit(r"</page\s*>")) <= 1)
+        & F.col(f"page.{CORRUPT_COLUMN}").isNull(),
     )
 
 
@@ -54,10 +60,16 @@ def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def _element_text(c: Column) -> Column:
+    """Text of an element with attributes, white space alone included."""
+    return F.regexp_replace(_text(c), f"\\A{HELD}", "")
+
+
 def _uts_value(t: Column) -> Column:
-    """The uts as a number when it is an optionally signed decimal integer, else NULL."""
+    """The uts as a number when it is an optionally signed decimal integer within range, else NULL."""
     uts_text = t["date"]["_uts"]
-    return F.when(uts_text.rlike(UTS_PATTERN), uts_text.try_cast("bigint"))
+    value = uts_text.try_cast("bigint")
+    return F.when(uts_text.rlike(UTS_PATTERN) & value.between(-LATEST_UTS, LATEST_UTS), value)
 
 
 def record_kind(t: Column) -> Column:
@@ -72,6 +84,7 @@ def _reject_reason(t: Column) -> Column:
     return (
         F.when(t["date"].isNull(), F.lit(REJECT_NO_DATE))
         .when(t["date"]["_uts"].isNull(), F.lit(REJECT_NO_UTS))
+        .when(t["date"]["_uts"].rlike(UTS_PATTERN), F.lit(REJECT_FAR_UTS))
         .otherwise(F.lit(REJECT_BAD_UTS))
     )
 
@@ -89,9 +102,9 @@ def _record_columns(t: Column, position: Column, kind: Column | None = None) ->
         _text(t["name"]).alias("title"),
         _text(t["mbid"]).alias("mbid"),
         _text(t["url"]).alias("url"),
-        _text(t["artist"]["_VALUE"]).alias("artist"),
+        _element_text(t["artist"]["_VALUE"]).alias("artist"),
         F.nullif(_text(t["artist"]["_mbid"]), F.lit("")).alias("artist_mbid"),
-        _text(t["album"]["_VALUE"]).alias("album"),
+        _element_text(t["album"]["_VALUE"]).alias("album"),
         F.nullif(_text(t["album"]["_mbid"]), F.lit("")).alias("album_mbid"),
         best_image_url(t["image"]).alias("image_url"),
     ]
@@ -106,8 +119,8 @@ def _occurrences(tracks: Column) -> Column:
     """
     keys = F.transform(tracks, lambda t: F.named_struct(
         F.lit("g"), record_kind(t) == F.lit(KIND_GOOD), F.lit("u"), _uts_value(t),
-        F.lit("a"), _text(t["artist"]["_VALUE"]), F.lit("n"), _text(t["name"]),
-        F.lit("b"), _text(t["album"]["_VALUE"])))
+        F.lit("a"), _element_text(t["artist"]["_VALUE"]), F.lit("n"), _text(t["name"]),
+        F.lit("b"), _element_text(t["album"]["_VALUE"])))
 
     def same(e: Column, k: Column) -> Column:
         return e["g"] & (e["u"] == k["u"]) & (e["a"] == k["a"]) & (e["n"] == k["n"]) & (e["b"] == k["b"])
@@ -121,16 +134,16 @@ def page_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
     Record fields are plain column expressions after the explode, compiled by
     whole-stage codegen. Identical good records of a file are numbered with a
-    window over (page_id, record key); ``parse_pages`` has hash-partitioned the
-    files by ``page_id``, so that window needs no further shuffle. A streaming
+    window over (page_id, record key), which shuffles records, not files. A streaming
     DataFrame cannot take such a window, so there the numbers are worked out per
     file before the explode.
     """
     keep = keep or ["page_id", "listener", "landed_at"]
     if "page_id" not in keep:
         raise ValueError("page_records needs page_id among the kept columns")
-    tracks = F.coalesce(F.col("page.track"), F.array())
-    files = parsed.where("well_formed")
+    # a filter on well_formed would be pushed below the parsed column and parse every file again
+    tracks = F.when(F.col("well_formed"), F.coalesce(F.col("page.track"), F.array())).otherwise(F.array())
+    files = parsed
     if parsed.isStreaming:
         # numbered once per file, below the explode (beside a generator it would run once per record)
         per_file = files.select(*keep, tracks.alias("_tracks"), _occurrences(tracks).alias("_occ"))
@@ -194,7 +207,8 @@ def files_as_pages(raw: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     return raw.select(
         F.xxhash64(path).alias("page_id"),
-        F.regexp_extract(path, r"listener=([^/]+)", 1).alias("listener"),
+        # the path is percent-encoded, but for a plus sign, which stands for itself
+        F.try_url_decode(F.replace(F.regexp_extract(path, r"listener=([^/]+)", 1), F.lit("+"), F.lit("%2B"))).alias("listener"),
         path.alias("path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("xml"),

@@ -30,13 +30,14 @@ from playlog.sources import feed
 from playlog.sources.store import remove_path
 
 
-def landed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                       pattern: str = "*.xml") -> DataFrame:
     """Landed XML files as a stream in the feed_pages layout (page_id, listener, path, landed_at, xml)."""
     prepare(spark)
     reader = (spark.readStream.format("text")
               .option("wholetext", "true")
               .option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", "*.xml")
+              .option("pathGlobFilter", pattern)
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -50,7 +51,8 @@ def _start(writer, checkpoint: str, every: str | None):
 
 
 def ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, every: str | None = None,
-                  threshold: int | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  threshold: int | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml",
+                  base: str | None = None) -> StreamingQuery:
     """Load landed pages into the store at ``root`` as they arrive.
 
     ``every`` is a processing-time trigger such as "1 minute"; without it the query
@@ -59,23 +61,25 @@ def ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
     from playlog.plans.duplicates import flag_duplicates
     from playlog.plans.ingest import load_pages
 
-    pages = landed_page_stream(spark, landing, max_files_per_trigger)
+    pages = landed_page_stream(spark, landing, max_files_per_trigger, pattern)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         staging = scratch_path(session, f"stream-batch-{batch_id}")
-        summary = load_pages(session, batch, root, staging=staging)
+        summary = load_pages(session, batch, root, staging=staging, base=base)
+        # the earliest play the batch brings, stored already or not: a batch that runs again after
+        # a crash adds no plays but may still have flags to set
         first = summary.agg(F.min("min_uts")).first()[0]
         # the batch's staging folder was made by this call; nothing in it outlives the batch
         remove_path(session, staging)
         if threshold is not None and first is not None:
-            flag_duplicates(session, root, since=int(first) - int(threshold), threshold=int(threshold))
+            flag_duplicates(session, root, since=int(first) - int(threshold), threshold=int(threshold), base=base)
 
     return _start(pages.writeStream.foreachBatch(load_batch), checkpoint, every)
 
 
-def _good_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
-    pages = landed_page_stream(spark, landing, max_files_per_trigger)
+def _good_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None, pattern: str) -> DataFrame:
+    pages = landed_page_stream(spark, landing, max_files_per_trigger, pattern)
     records = feed.page_records(feed.parse_pages(pages), keep=["page_id", "listener"])
     return feed.good_records(records)
 
@@ -88,18 +92,18 @@ def _overwrite_to(path: str):
 
 
 def stream_high_water_marks(spark: SparkSession, landing: str, marks_path: str, checkpoint: str,
-                            every: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            every: str | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml") -> StreamingQuery:
     """Maintain per-listener max uts of landed good records in the table at ``marks_path``."""
-    good = _good_stream(spark, landing, max_files_per_trigger)
+    good = _good_stream(spark, landing, max_files_per_trigger, pattern)
     marks = good.groupBy("listener").agg(F.max("uts").alias("mark"))
     writer = marks.writeStream.outputMode("complete").foreachBatch(_overwrite_to(marks_path))
     return _start(writer, checkpoint, every)
 
 
 def stream_hourly_plays(spark: SparkSession, landing: str, counts_path: str, checkpoint: str,
-                        every: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        every: str | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml") -> StreamingQuery:
     """Maintain distinct plays per (listener, UTC hour) of landed good records at ``counts_path``."""
-    good = _good_stream(spark, landing, max_files_per_trigger)
+    good = _good_stream(spark, landing, max_files_per_trigger, pattern)
     plays = good.select(*PLAY_IDENTITY, F.date_trunc("hour", F.timestamp_seconds("uts")).alias("hour"))
     counts = (plays.dropDuplicates(PLAY_IDENTITY)
               .groupBy("listener", "hour").agg(F.count(F.lit(1)).cast("long").alias("plays")))
