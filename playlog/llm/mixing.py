@@ -54,6 +54,11 @@ def _finish(copy: Column | int) -> Column:
     return (F.col("_passed") + F.col("source_size") * copy) / F.nullif("target", F.lit(0.0))
 
 
+def _slot(finish: Column) -> Column:
+    """Slots of virtual time in order, evenly wide up to 2 and then by the logarithm: a small target spreads far."""
+    return F.when(finish < 2, F.floor(finish * SLICES)).otherwise(2 * SLICES + F.floor(F.log2(finish / 2) * SLICES))
+
+
 def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """``documents`` with how often and how much of each the mix takes.
 
@@ -86,7 +91,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, mo
 
     rounds = range(math.ceil(most))
     copies = (queued(slim.where("size > 0")).select("size", F.explode(F.array(*[_finish(k) for k in rounds])).alias("finish"))
-              .where("finish is not null").withColumn("slot", F.least(F.floor(F.col("finish") * SLICES), F.lit(2 * SLICES))))
+              .where("finish is not null").withColumn("slot", _slot(F.col("finish"))))
     slots = copies.groupBy("slot").agg(F.sum("size").alias("_words")).withColumn(
         "_earlier", F.coalesce(F.sum("_words").over(Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     budget = queues.select("_source", "target").distinct().agg(F.sum("target")).first()[0] or 0.0

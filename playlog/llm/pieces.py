@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playlog.llm.words import text_bytes, text_slices
 
 MARK = "▁"
-REMEMBERED = 1_000_000
+REMEMBERED = 1_200_000
 VARIANTS = 2
 SHORT = 100
 CLOSED = 1 << 30
@@ -117,6 +117,16 @@ def split_words(text: str) -> list[str]:
     return out + [" " * (spaces - 1)] if spaces else out
 
 
+@cache
+def load_dropout_encoder(model: str, dropout: float, seed: int) -> "DropoutEncoder":
+    return DropoutEncoder(load_pieces(model), dropout, seed)
+
+
+@cache
+def load_transducer(model: str) -> "CountingTransducer":
+    return CountingTransducer(load_pieces(model))
+
+
 class DropoutEncoder:
     """Encodes texts with some merges left out, chosen by a keyed hash."""
 
@@ -166,7 +176,7 @@ def encode_with_dropout(documents: DataFrame, model: str, dropout: float = 0.1,
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + ["ids array<int>"])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DropoutEncoder(load_pieces(model), dropout, seed)
+        encoder = load_dropout_encoder(model, dropout, seed)
         for batch in text_slices(batches, size=1 << 20):
             codes = [None if t is None else encoder.encode(t, zlib.crc32(t[:64].encode()) + len(t)) for t in batch.column("text").to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(c or b"") // 4 for c in codes])]).astype(np.int32)
@@ -204,6 +214,10 @@ class CountingTransducer:
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.begins = {p[:i] for p in pieces.ids for i in range(1, len(p))}
+        self.known: dict[str, int] = {}
+        self.reset()
+
+    def reset(self) -> None:
         self.states: dict[tuple, int] = {}
         self.content: list[tuple] = []
         self.moves: list[dict[str, tuple[int, int]]] = []
@@ -260,12 +274,13 @@ def count_pieces(documents: DataFrame, model: str) -> DataFrame:
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + ["n_bytes long", "n_tokens long"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, known = CountingTransducer(load_pieces(model)), {}
+        transducer = load_transducer(model)
+        known = transducer.known
         for batch in text_slices(batches):
             if len(known) > REMEMBERED:
-                known = {}
-            if len(transducer.content) > REMEMBERED // 4:
-                transducer = CountingTransducer(load_pieces(model))
+                known.clear()
+            if len(transducer.content) > REMEMBERED // 5:
+                transducer.reset()
             words = [split_words(t) if t else [] for t in batch.column("text").to_pylist()]
             for word in {w for ws in words for w in ws if w not in known}:
                 known[word] = transducer.count(MARK + word.replace(" ", MARK))
