@@ -117,7 +117,7 @@ def test_dashboard_sections(spark):
 def test_export_documents(spark):
     docs = export.run_export_period_reports(spark, data_dir("sf0.001")).collect()
     kinds = {r.kind for r in docs}
-    assert kinds == {"artists", "tracks", "clock", "activity"}
+    assert kinds == {"artists", "newArtists", "tracks", "clock", "activity"}
     clock_doc = json.loads(next(r.document for r in docs if r.kind == "clock"))
     assert clock_doc["mode"] == "month" and len(clock_doc["clock"]) == 24
     assert clock_doc["startDate"] == "2019-05-01T00:00:00Z"
