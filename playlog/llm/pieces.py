@@ -9,21 +9,23 @@ from __future__ import annotations
 
 import heapq
 import os
-import zlib
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.words import text_bytes, text_slices
+from playlog.llm.words import mix, text_bytes, text_slices
 
 MARK = "▁"
 REMEMBERED = 1_200_000
-VARIANTS = 2
+DRAWS = 32
+STEP = 0x9E3779B97F4A7C15
+NEW, MET, LONG = -1, -2, -3
 SHORT = 100
 CLOSED = 1 << 30
 
@@ -51,26 +53,25 @@ class Pieces:
         self.value = {i: b for b, i in enumerate(self.bytes)}
         self.spelt = [bytes([self.value[i]]) if i in self.value else t.replace(MARK, " ").encode() for i, t in enumerate(self.texts)]
 
-    def merge(self, text: str, skip: Callable[[int, int], bool] | None = None) -> list[str]:
-        """The pieces of one word. ``skip`` may turn a merge down, given where its halves begin."""
+    def merge(self, text: str, skip: Callable[[], bool] | None = None) -> list[str]:
+        """The pieces of one word. ``skip`` is asked once for each possible merge and may turn it down."""
         return self._merge_short(text, skip) if len(text) <= SHORT else self._merge_long(text, skip)
 
-    def _merge_short(self, text: str, skip: Callable[[int, int], bool] | None) -> list[str]:
+    def _merge_short(self, text: str, skip: Callable[[], bool] | None) -> list[str]:
         """The agenda is a plain list of the merges open at each place, which is quickest for a few characters."""
-        rank, parts, at = self.rank.get, list(text), list(range(len(text)))
-        agenda = [CLOSED if (r := rank(a + b, CLOSED)) < CLOSED and skip and skip(i, i + 1) else r
-                  for i, (a, b) in enumerate(zip(parts, parts[1:]))]
+        rank, parts = self.rank.get, list(text)
+        agenda = [CLOSED if (r := rank(a + b, CLOSED)) < CLOSED and skip and skip() else r for a, b in zip(parts, parts[1:])]
         while agenda and (best := min(agenda)) < CLOSED:
             i = agenda.index(best)
             parts[i] += parts.pop(i + 1)
-            del at[i + 1], agenda[i]
+            del agenda[i]
             for j in (i - 1, i):
                 if 0 <= j < len(agenda):
                     r = rank(parts[j] + parts[j + 1], CLOSED)
-                    agenda[j] = CLOSED if r < CLOSED and skip and skip(at[j], at[j + 1]) else r
+                    agenda[j] = CLOSED if r < CLOSED and skip and skip() else r
         return parts
 
-    def _merge_long(self, text: str, skip: Callable[[int, int], bool] | None) -> list[str]:
+    def _merge_long(self, text: str, skip: Callable[[], bool] | None) -> list[str]:
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         agenda: list[tuple[float, int, int, str]] = []
@@ -78,7 +79,7 @@ class Pieces:
         def offer(a: int, b: int) -> None:
             if a >= 0 and b < len(parts):
                 joined = parts[a] + parts[b]
-                if joined in self.score and not (skip and skip(a, b)):
+                if joined in self.score and not (skip and skip()):
                     heapq.heappush(agenda, (-self.score[joined], a, b, joined))
 
         for i in range(len(parts) - 1):
@@ -118,8 +119,8 @@ def split_words(text: str) -> list[str]:
 
 
 @cache
-def load_dropout_encoder(model: str, dropout: float, seed: int) -> "DropoutEncoder":
-    return DropoutEncoder(load_pieces(model), dropout, seed)
+def load_dropout_encoder(model: str, dropout: float) -> "DropoutEncoder":
+    return DropoutEncoder(load_pieces(model), dropout)
 
 
 @cache
@@ -128,63 +129,139 @@ def load_transducer(model: str) -> "CountingTransducer":
 
 
 class DropoutEncoder:
-    """Encodes texts with some merges left out, chosen by a keyed hash."""
+    """Encodes texts with some merges left out, drawn anew for every word of every text.
 
-    def __init__(self, pieces: Pieces, dropout: float, seed: int):
-        self.pieces, self.limit, self.seed = pieces, int(dropout * 2**32), seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+    The draws of a word are hashes of its text's key and its place, read in the order in which merging asks
+    for them. Ways to cut a word are remembered by the draws that led to them: a way is followed
+    by others, one for each later merge that may be left out. What is remembered never changes a result.
+    """
 
-    def _word(self, word: str, variant: int) -> bytes:
-        key, limit = zlib.crc32(f"{self.seed} {variant} {word}".encode()), self.limit
+    def __init__(self, pieces: Pieces, dropout: float):
+        self.pieces, self.limit = pieces, round(dropout * 2**16)
+        self.forget()
 
-        def skip(a: int, b: int) -> bool:
-            x = (key + a * 0x9E3779B1 + b * 0x85EBCA77) & 0xFFFFFFFF
-            return ((x ^ x >> 15) * 0x846CA68B) & 0xFFFFFFFF < limit
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.next: dict[int, int] = {}
+        self.codes: list[bytes] = []
+        self.asked = array("q")
+
+    def _draws(self, keys: np.ndarray, block: int) -> np.ndarray:
+        """Whether each of the ``DRAWS`` merges of a block is left out, a row for each key."""
+        steps = np.arange(block * DRAWS // 4 + 1, (block + 1) * DRAWS // 4 + 1, dtype=np.uint64) * np.uint64(STEP)
+        return mix(keys[:, None] + steps).view(np.uint16) < self.limit
+
+    def _cut(self, word: str, drawn: int, key: np.ndarray | None = None) -> tuple[bytes, int]:
+        """The ids of a word and how many draws it took: the bits of ``drawn``, then those of ``key`` or none."""
+        asked, more = 0, []
+
+        def skip() -> bool:
+            nonlocal asked
+            asked += 1
+            if asked <= DRAWS:
+                return drawn >> asked - 1 & 1 == 1
+            if key is None:
+                return False
+            if asked - DRAWS > len(more):
+                more.extend(self._draws(key, (asked - 1) // DRAWS)[0].tolist())
+            return more[asked - DRAWS - 1]
 
         # a mark that stands in the text itself is spelt in bytes, so that it is not read back as a space
-        parts = (MARK + word.replace(MARK, "\0").replace(" ", MARK))
+        parts = MARK + word.replace(MARK, "\0").replace(" ", MARK)
         found = self.pieces.encode_pieces(self.pieces.merge(parts, skip if self.limit else None))
         if MARK in word:
             found = [j for i in found for j in ([self.pieces.bytes[b] for b in MARK.encode()] if i == self.pieces.bytes[0] else [i])]
-        return array("I", found).tobytes()
-
-    def encode(self, text: str, key: int) -> bytes:
-        """Ids as 32-bit integers. ``key`` chooses among the segmentations of each word, place by place."""
-        if not text:
-            return b""
-        words, out = split_words(text), []
-        turn = ((key + np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) % np.uint64(VARIANTS)
-        for word, variant in zip(words, turn.tolist()):
-            known = self.known[variant]
-            code = known.get(word)
-            if code is None:
-                if len(known) > REMEMBERED // VARIANTS:
-                    known.clear()
-                code = known[word] = self._word(word, variant)
-            out.append(code)
-        return b"".join(out)
+        return array("I", found).tobytes(), asked
+
+    def _remember(self, word: str, drawn: int) -> int:
+        code, asked = self._cut(word, drawn)
+        self.codes.append(code)
+        self.asked.append(asked)
+        return len(self.codes) - 1
+
+    def encode(self, texts: list[str | None], keys: np.ndarray) -> list[bytes]:
+        """Ids of each text as 32-bit integers; equal texts with different ``keys`` are cut independently."""
+        if len(self.known) + len(self.codes) > REMEMBERED:
+            self.forget()
+        cut = [split_words(t) if t else [] for t in texts]
+        words, sizes = [w for ws in cut for w in ws], np.array([len(ws) for ws in cut], np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        place = np.arange(len(words)) - np.repeat(ends[:-1], sizes)
+        each = mix(np.repeat(keys, sizes) + mix(place.astype(np.uint64)))
+        drawn = np.packbits(self._draws(each, 0), axis=1, bitorder="little").view(np.uint32)[:, 0].astype(np.int64)
+
+        way = np.fromiter(map(self.known.get, words, repeat(NEW)), np.int64, len(words))
+        alone: dict[int, bytes] = {}
+        for i in np.flatnonzero(way < 0).tolist():
+            word = words[i]
+            found = self.known.get(word, NEW)
+            if found == MET:
+                found = self.known[word] = self._remember(word, 0)
+                if self.asked[found] > DRAWS // 2:
+                    found = self.known[word] = LONG
+            if found < 0:
+                # a word met for the first time may be the last of its kind, and a long one has too many ways
+                alone[i] = self._cut(word, int(drawn[i]), each[i:i + 1])[0]
+                if found == NEW:
+                    self.known[word] = MET if len(word) < DRAWS else LONG
+            way[i] = max(found, 0)
+
+        live = np.flatnonzero(drawn)
+        if alone:
+            live = live[~np.isin(live, np.fromiter(alone, np.int64))]
+        rest = drawn[live]
+        while len(live):
+            low = rest & -rest
+            # a draw counts only if merging, as it went up to there, asks for it
+            on = low < 1 << np.minimum(np.array(self.asked, np.int64)[way[live]], DRAWS)
+            live, rest, low = live[on], rest[on], low[on]
+            steps = (way[live] << DRAWS | low).tolist()
+            after = list(map(self.next.get, steps))
+            for k, found in enumerate(after):
+                if found is None:
+                    found = self.next.get(steps[k])
+                    if found is None:
+                        i = int(live[k])
+                        found = self.next[steps[k]] = self._remember(words[i], int(drawn[i]) & (int(low[k]) * 2 - 1))
+                    after[k] = found
+            way[live] = after
+            rest = rest ^ low
+            live, rest = live[rest > 0], rest[rest > 0]
+
+        codes = list(map(self.codes.__getitem__, way.tolist())) if self.codes else [b""] * len(words)
+        for i, code in alone.items():
+            codes[i] = code
+        return [b"".join(codes[lo:hi]) for lo, hi in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 def encode_with_dropout(documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``documents`` with ``ids``, the pieces of each text as an array, replacing a column of that name.
 
-    Each possible merge is left out with chance ``dropout``, by a hash of the seed, the word and the place, so
-    one word is cut in several ways over the corpus and a rerun cuts it alike. ``Pieces.decode`` gives back
-    every text exactly. Null texts have null ids, empty texts none. ``model`` is a path on every executor.
+    Each possible merge is left out with chance ``dropout``, by a hash of the seed, the document (``doc_id``
+    and text), its copy and the place, so every occurrence of a word is cut on its own, also in repeated rows, and a
+    rerun cuts it alike. ``Pieces.decode`` gives back every text exactly. Null texts have null ids, empty
+    texts none. ``model`` is a path on every executor.
     """
     rows = documents.drop("ids")
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + ["ids array<int>"])
+    # rows that share an id and text are numbered in the order of their other columns; maps have no order
+    others = [F.col(f"`{f.name}`") for f in rows.schema.fields if f.name != "text" and "map<" not in f.dataType.simpleString()]
+    document = F.xxhash64(F.lit(seed), "doc_id", "text")
+    copy = F.row_number().over(Window.partitionBy("_document").orderBy(F.xxhash64(*others)))
+    keyed = rows.withColumn("_document", document).withColumn("_key", F.xxhash64("_document", copy)).drop("_document")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_dropout_encoder(model, dropout, seed)
+        encoder = load_dropout_encoder(model, dropout)
         for batch in text_slices(batches, size=1 << 20):
-            codes = [None if t is None else encoder.encode(t, zlib.crc32(t[:64].encode()) + len(t)) for t in batch.column("text").to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(c or b"") // 4 for c in codes])]).astype(np.int32)
-            values = pa.array(np.frombuffer(b"".join(c or b"" for c in codes), np.int32))
-            ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([c is None for c in codes]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
-
-    return rows.mapInArrow(encode, schema)
+            texts = batch.column("text").to_pylist()
+            codes = encoder.encode(texts, batch.column("_key").to_numpy().view(np.uint64))
+            offsets = np.concatenate([[0], np.cumsum([len(c) // 4 for c in codes])]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(codes), np.int32))
+            ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=pa.array([t is None for t in texts]))
+            kept = batch.drop_columns(["_key"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, ids], names=[*kept.schema.names, "ids"])
+
+    return keyed.mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model: str, column: str = "decoded") -> DataFrame:

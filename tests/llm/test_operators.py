@@ -186,6 +186,26 @@ def test_piece_counts_and_dropout_agree_with_the_library(docs, rows, tokenizers)
     assert all(r.decoded == r.text for r in varied) and sum(len(r.ids or []) for r in varied) > sum(len(r.ids or []) for r in plain)
 
 
+def test_every_occurrence_of_a_word_is_cut_on_its_own(spark, tokenizers):
+    model = f"{tokenizers}/piece_bpe_32k.model"
+    text = " ".join(["international"] * 2000)
+    df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    got = sorted(r.ids for r in pieces.encode_with_dropout(df, model).collect())
+    assert got[0] != got[1] != got[2]
+    assert got == sorted(r.ids for r in pieces.encode_with_dropout(df.repartition(3), model).collect())
+    known, cuts = pieces.load_pieces(model), Counter()
+    for ids in got:
+        starts = [i for i, x in enumerate(ids) if known.texts[x].startswith(pieces.MARK)] + [len(ids)]
+        cuts.update(tuple(ids[a:b]) for a, b in zip(starts, starts[1:]))
+    assert sum(cuts.values()) == 6000 and len(cuts) > 20
+    # what was remembered from other texts has no part in a result
+    keys = np.arange(40, dtype=np.uint64)
+    texts = [f"{'international ' * (i % 7)}nation {'long' * 30} ▁ {i}" for i in range(40)]
+    used, fresh = pieces.DropoutEncoder(known, 0.2), pieces.DropoutEncoder(known, 0.2)
+    used.encode(texts[::-1], keys)
+    assert used.encode(texts, keys) == [fresh.encode([t], keys[i:i + 1])[0] for i, t in enumerate(texts)]
+
+
 def test_quality_is_learnt_from_the_text(spark):
     rng = random.Random(1)
     rows = []
