@@ -8,12 +8,13 @@ sharing a minimiser form one stretch of text, so they need one row instead of on
 2. Stretches repeated whole are settled by the smallest document id per content.
 3. Where one minimiser has several contents, one copy of each content is packed as text and
    sent to the minimiser's bucket, whose sorted windows show which ones an earlier document has.
+   A large bucket is dealt out in blocks. Each block settles all but the first document of a window,
+   and the first ones of all blocks are then compared by a digest of the window.
 """
 
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from playlog.llm.words import find_words, hash_words, mix, run_hashes, text_slic
 
 SEED_WORDS = 8
 LONGEST = 256
-BUCKET = 512
-SPAN = "array<struct<start:int,n:int,bucket:long,parts:long>>"
+BLOCK = 512
+SPAN = "array<struct<start:int,n:int,bucket:long,blocks:long,block:long>>"
 
 
 def _lowest(values: np.ndarray, n: int) -> np.ndarray:
@@ -84,12 +85,10 @@ def _pack(width: int):
             for doc, version, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version", "text", "spans"))):
                 words = text.encode().split()
                 for s in spans:
-                    piece = words[s["start"]:s["start"] + s["n"] + width - 1]
-                    parts = {0} if s["parts"] == 1 else {
-                        zlib.crc32(b" ".join(piece[i:i + width])) % s["parts"] for i in range(s["n"])}
-                    rows += [(s["bucket"], p, s["parts"], b" ".join(piece), doc, version, s["start"]) for p in parts]
+                    piece = b" ".join(words[s["start"]:s["start"] + s["n"] + width - 1])
+                    rows.append((s["bucket"], s["block"], s["blocks"], piece, doc, version, s["start"]))
             if rows:
-                names = ["bucket", "part", "parts", "packed", "doc_id", "version", "start"]
+                names = ["bucket", "block", "blocks", "packed", "doc_id", "version", "start"]
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
@@ -97,42 +96,52 @@ def _pack(width: int):
 
 
 def _compare(width: int):
-    """Sort a bucket's windows; all but those of the smallest document id are repeats."""
+    """Sort a block's windows; all but those of the smallest document id are repeats.
+
+    Those of the smallest id come with a digest of the window if the bucket has other blocks.
+    """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in whole_groups(batches, ["bucket", "part"]):
-            columns = {c: table.column(c).to_pylist() for c in table.column_names}
-            out: list[tuple] = []
+        for table, cuts in whole_groups(batches, ["bucket", "block"]):
             for lo, hi in zip(cuts[:-1], cuts[1:]):
-                windows = []
-                for r in range(lo, hi):
-                    text, parts, part = columns["packed"][r], columns["parts"][r], columns["part"][r]
+                columns = {c: table.column(c).slice(lo, hi - lo).to_pylist() for c in table.column_names}
+                windows, out = [], []
+                for r, text in enumerate(columns["packed"]):
                     ends = [i for i, b in enumerate(text) if b == 32] + [len(text)]
                     begins = [0] + [e + 1 for e in ends[:-1]]
-                    for i in range(len(ends) - width + 1):
-                        window = text[begins[i]:ends[i + width - 1]]
-                        if parts == 1 or zlib.crc32(window) % parts == part:
-                            windows.append((window, columns["doc_id"][r], r, i))
+                    windows += [(text[begins[i]:ends[i + width - 1]], columns["doc_id"][r], r, i) for i in range(len(ends) - width + 1)]
                 windows.sort()
-                first = (None, None)
+                first, digest, alone = (None, None), None, columns["blocks"][0] == 1
                 for window, doc, r, i in windows:
                     if window != first[0]:
                         first = (window, doc)
-                    elif doc > first[1]:
-                        out.append((doc, columns["version"][r], columns["start"][r] + i, 1))
-            if out:
-                types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                                 names=["doc_id", "version", "start", "n"])
+                        digest = None if alone else hashlib.blake2b(window, digest_size=16).digest()
+                    if doc > first[1] or not alone:
+                        out.append((doc, columns["version"][r], columns["start"][r] + i, 1, None if doc > first[1] else digest))
+                if out:
+                    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
+                                                     names=["doc_id", "version", "start", "n", "window"])
 
     return compare
 
 
-def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
+def pack_stretches(known: DataFrame, met: DataFrame, width: int, size: int) -> DataFrame:
+    """The text of one copy of each content in ``met``, dealt to blocks of about ``size`` rows of a ``bucket``."""
+    blocks = F.ceil(F.col("contents") / size)
+    spans = (met.where("doc_id = first_doc and contents > 1")
+             .groupBy("doc_id", "version")
+             .agg(F.collect_set(F.struct("start", "n", "bucket", blocks.alias("blocks"), F.pmod(F.xxhash64("content"), blocks).alias("block")))
+                  .cast(SPAN).alias("spans")))
+    return known.join(spans, ["doc_id", "version"]).select("doc_id", "version", "text", "spans").mapInArrow(
+        _pack(width), "bucket long, block long, blocks long, packed binary, doc_id long, version long, start int")
+
+
+def repeated_windows(docs: DataFrame, width: int = 50, size: int = BLOCK) -> DataFrame:
     """Stretches of ``n`` windows from word ``start`` that also start in a document with a smaller id.
 
     ``docs`` has ``doc_id`` (long), ``version`` (a hash that tells different texts of one id apart)
-    and ``text``. Rows without id or text take no part.
+    and ``text``. Rows without id or text take no part. Text is compared in blocks of about ``size`` stretches.
     """
     known = docs.where("doc_id is not null and text is not null")
     stretches = stage(known.mapInArrow(
@@ -143,16 +152,12 @@ def repeated_windows(docs: DataFrame, width: int = 50) -> DataFrame:
     shared = contents.drop("last_doc").join(buckets.select("bucket", "contents"), "bucket")
     met = stage(stretches.join(shared, ["bucket", "content"]), "shared-stretches")
     whole = met.where("doc_id > first_doc").select("doc_id", "version", "start", "n")
-    spans = (met.where("doc_id = first_doc and contents > 1")
-             .groupBy("doc_id", "version")
-             .agg(F.collect_set(F.struct("start", "n", "bucket", F.ceil(F.col("contents") / BUCKET).alias("parts")))
-                  .cast(SPAN).alias("spans")))
-    packed = known.join(spans, ["doc_id", "version"]).select(
-        "doc_id", "version", "text", "spans").mapInArrow(
-        _pack(width), "bucket long, part long, parts long, packed binary, doc_id long, version long, start int")
-    single = (packed.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-              .mapInArrow(_compare(width), "doc_id long, version long, start int, n int"))
-    return whole.unionByName(single)
+    compared = stage(pack_stretches(known, met, width, size).repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+                     .mapInArrow(_compare(width), "doc_id long, version long, start int, n int, window binary"), "compared-windows")
+    settled, open_ = compared.where("window is null").drop("window"), compared.where("window is not null")
+    earliest = open_.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    later = open_.join(earliest, "window").where("doc_id > first_doc").select("doc_id", "version", "start", "n")
+    return whole.unionByName(settled).unionByName(later)
 
 
 def _cut(width: int, names: list[str]):

@@ -69,6 +69,19 @@ def test_repeats_match_a_window_by_window_search(docs, rows):
     assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_sha256, words(r.text)) for r in got), key=repr) == sorted(want, key=repr)
 
 
+def test_a_frequent_passage_is_compared_in_bounded_blocks(spark, monkeypatch):
+    rng, width, count = random.Random(3), 10, 400
+    passage = [f"p{i}" for i in range(14)]
+    texts = [[f"w{rng.randrange(10**6)}" for _ in range(20)] + passage + [f"w{rng.randrange(10**6)}" for _ in range(20)] for _ in range(count)]
+    df = spark.createDataFrame([(i, 0, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, version long, text string")
+    packed, pack = [], substrings.pack_stretches
+    monkeypatch.setattr(substrings, "pack_stretches", lambda *a: packed.append(pack(*a)) or packed[0])
+    got = {(r.doc_id, r.start + i) for r in substrings.repeated_windows(df, width, size=20).collect() for i in range(r.n)}
+    assert got == {(d, 20 + i) for d in range(1, count) for i in range(len(passage) - width + 1)}
+    blocks = [r["count"] for r in packed[0].groupBy("bucket", "block").count().collect()]
+    assert sum(blocks) >= count and max(blocks) <= 50
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = []
     for _, t in rows:
