@@ -244,6 +244,14 @@ def test_language_model_beats_word_counts(spark, tokenizers):
     assert sorted((r.n_tokens, r.n_known) for r in got if r.doc_id >= 900) == [(1, 1), (1, 1), (3, 1)]
 
 
+def test_language_model_learns_from_more_than_its_first_texts(spark, tokenizers):
+    rng = random.Random(4)
+    kinds = (["der", "und", "haus", "ein", "gut"], ["the", "and", "house", "a", "good"])
+    df = spark.createDataFrame([(i, " ".join(rng.choices(kinds[i % 2], k=80))) for i in range(3000)], "doc_id long, text string")
+    got = score_texts(df.where("doc_id >= 2900"), df.where("doc_id < 2900"), f"{tokenizers}/byte_bpe_50k.json", sample=1).collect()
+    assert sum(r.score for r in got) > 0.8 * sum(r.base_score for r in got)
+
+
 def test_empty_tables(spark, tokenizers):
     none = spark.createDataFrame([], DDL)
     model = f"{tokenizers}/piece_bpe_32k.model"
