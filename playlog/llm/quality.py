@@ -22,6 +22,7 @@ WORDS = 2048
 BINS = 12
 RANK = 8
 SAMPLE = 4000
+ROWS = 500  # texts featurised at once: each takes an array of all hashed words
 
 
 def _per_text(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -115,7 +116,7 @@ def fit_machine(counts: np.ndarray, statistics: np.ndarray, labels: np.ndarray,
 
 
 def _featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, rows=ROWS):
         counts, statistics = features(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("label"), pa.array([c.tobytes() for c in np.minimum(counts, 65535).astype(np.uint16)], pa.binary()),
@@ -151,7 +152,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + ["score double"])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, rows=ROWS):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column("text")))],
                                              names=[*batch.schema.names, "score"])
 

@@ -50,13 +50,14 @@ def find_words(column: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, whatever the length of the texts."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20,
+                rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows`` rows and about ``size`` bytes of text, whatever the length of the texts."""
     for batch in batches:
         offsets = text_bytes(batch.column(column))[1]
         lo = 0
         while lo < batch.num_rows:
-            hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
+            hi = min(lo + rows, max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1))
             yield batch.slice(lo, hi - lo)
             lo = hi
 
