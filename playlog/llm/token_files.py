@@ -35,7 +35,8 @@ FRAME = 1 << 18
 SKIPPABLE = 0x184D2A5E
 CLOSING = 0x544F4B31
 INDEX = np.dtype([("doc_id", "<i8"), ("known", "<i8"), ("tokens", "<i8")])
-REMEMBERED = 1_500_000
+REMEMBERED = 120 << 20  # bytes that the words remembered by a worker may take
+ENTRY = 250  # bytes of a remembered word beside its characters and ids
 #: A space between two characters that are not white space: no token reaches over it.
 SAFE = re.compile(r"(?<=\S)(?= \S)")
 #: A space at either end of a text or beside other white space.
@@ -67,6 +68,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.spaced: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn(self, units: set[str], table: dict[str, bytes], before: str = "") -> None:
         new = list(units)
@@ -74,6 +76,7 @@ class Encoder:
             part = new[lo:lo + 10_000]
             codes = [c.ids for c in self.tokenizer.encode_batch_fast([before + u for u in part], add_special_tokens=False)]
             table.update(zip(part, [struct.pack(f"<{len(c)}I", *c) for c in codes]))
+            self.held += sum(map(len, part)) + 4 * sum(map(len, codes)) + ENTRY * len(part)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers, as if it were encoded whole.
@@ -83,19 +86,23 @@ class Encoder:
         words = [t.split(" ") for t in texts]
         plain = [_splits_at_spaces(t) for t in texts]
         units = [ws[:1] if p else SAFE.split(t) for t, ws, p in zip(texts, words, plain)]
-        if len(self.spaced) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.spaced.clear()
+            self.known.clear()
+            self.held = 0
         self._learn({w for ws, p in zip(words, plain) if p for w in ws[1:] if w not in self.spaced}, self.spaced, " ")
-        self.known.clear()
-        self._learn(set().union(*units), self.known)
+        self._learn({u for us in units for u in us if u not in self.known}, self.known)
         get = self.spaced.__getitem__
         return [b"".join([self.known[u] for u in us] + ([get(w) for w in ws[1:]] if p else []))
                 for us, ws, p in zip(units, words, plain)]
 
+
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and plain path of a folder given as a path or URI."""
     if path.startswith("file:") and not path.startswith("file://"):
         path = "file://" + path[len("file:"):]
+    if path.startswith(("s3a://", "s3n://")):  # names that only Hadoop has for S3
+        path = "s3" + path[3:]
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
