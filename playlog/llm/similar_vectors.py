@@ -3,7 +3,8 @@
 Vectors at a cosine of ``least`` or more lie within sqrt(2 - 2 * least) of each other on the unit
 sphere. If they belong to two cells, one of them is no further than half of that from the
 plane between the two centres. So each vector also visits the cells whose plane is that close,
-and every linked pair meets in a cell: the search is exact whatever the centres are.
+and every linked pair meets in the cell of one of the two: the search is exact whatever the centres are. Visitors are
+compared with the vectors that belong to a cell, never with each other.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm.components import local_labels, smallest_members
-from playlog.llm.tables import split_groups, stage, whole_groups
+from playlog.llm.tables import stage, whole_groups
 from playlog.llm.vectors import matrices, sample_vectors, unpack
 
 SAMPLE = 20_000
 CELL = 1000
-BLOCK = 2000
+BLOCK, VISITORS = 2000, 6000
 MOST_CELLS = 500
 
 
@@ -75,6 +76,21 @@ def _assign(centres: dict[int, np.ndarray], reach: float):
     return assign
 
 
+def _units_of_work(filed: DataFrame) -> DataFrame:
+    """Deal each cell's own vectors and its visitors into blocks and pair every own block with all blocks.
+
+    A pair of blocks is a unit (``cell``, ``lo``, ``hi``), whose size is bounded; a visitor is copied once for each block
+    of the cell's own vectors, of which there are few.
+    """
+    sizes = filed.groupBy("cell").agg(F.count_if("own").alias("_own"), F.count_if(~F.col("own")).alias("_visitors")).where("_own > 0 and _own + _visitors > 1")
+    own, visiting = F.ceil(F.col("_own") / BLOCK), F.ceil(F.col("_visitors") / VISITORS)
+    dealt = filed.join(sizes, "cell").withColumn(
+        "block", F.when(F.col("own"), F.pmod(F.xxhash64("node"), own)).otherwise(own + F.pmod(F.xxhash64("node"), F.greatest(visiting, F.lit(1)))))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("own"), own + visiting).otherwise(own) - 1)
+    return dealt.withColumn("_other", F.explode(others)).select(
+        "cell", "node", "block", F.least("block", "_other").alias("lo"), F.greatest("block", "_other").alias("hi"))
+
+
 def _compare(least: float):
     """Links of a unit: per vector the copies it links with, and a star per local component."""
 
@@ -127,8 +143,8 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
 
     homes = stage(vectors.select("node", "unit").mapInArrow(_assign(centres, reach), "node long, dim long, cells array<int>"), "cells")
     cell = F.shiftleft("dim", 32).bitwiseOR(F.col("cell").cast("long"))
-    filed = homes.select("node", "dim", F.explode("cells").alias("cell")).select("node", cell.alias("cell"))
-    units_of = split_groups(filed, "cell", "node", BLOCK).join(homes.drop("dim"), "node").join(vectors.drop("first"), "node")
+    filed = homes.select("node", "dim", F.posexplode("cells").alias("place", "cell")).select("node", cell.alias("cell"), (F.col("place") == 0).alias("own"))
+    units_of = _units_of_work(filed).join(homes.drop("dim"), "node").join(vectors.drop("first"), "node")
     links = stage(units_of.repartition("cell", "lo", "hi").sortWithinPartitions("cell", "lo", "hi")
                   .mapInArrow(_compare(least), "a long, b long, links long"), "vector-links")
 
