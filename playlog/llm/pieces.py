@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from playlog.llm.words import mix, text_bytes, text_slices
 
 MARK = "▁"
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
+WORD = 200  # longer words are not remembered
 DRAWS = 32
 STEP = 0x9E3779B97F4A7C15
 NEW, MET, LONG = -1, -2, -3
@@ -46,6 +47,7 @@ class Pieces:
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i) for i in range(size)]
         self.texts = [model.id_to_piece(i) for i in range(size)]
         self.ids = {t: i for i, t in enumerate(self.texts) if not special[i]}
+        self.letters = set("".join(self.texts))
         self.score = {t: model.get_score(i) for t, i in self.ids.items()}
         places = {score: i for i, score in enumerate(sorted(set(self.score.values()), reverse=True))}
         self.rank = {text: places[score] for text, score in self.score.items()}
@@ -166,12 +168,17 @@ class DropoutEncoder:
                 more.extend(self._draws(key, (asked - 1) // DRAWS)[0].tolist())
             return more[asked - DRAWS - 1]
 
-        # a mark that stands in the text itself is spelt in bytes, so that it is not read back as a space
-        parts = MARK + word.replace(MARK, "\0").replace(" ", MARK)
-        found = self.pieces.encode_pieces(self.pieces.merge(parts, skip if self.limit else None))
+        held = None
         if MARK in word:
-            found = [j for i in found for j in ([self.pieces.bytes[b] for b in MARK.encode()] if i == self.pieces.bytes[0] else [i])]
-        return array("I", found).tobytes(), asked
+            # a mark that stands in the text itself is spelt in bytes, so that it is not read back as a space;
+            # a character that neither the word nor any piece holds keeps its place
+            held = next(c for c in map(chr, range(0xF0000, 0x110000)) if c not in word and c not in self.pieces.letters)
+            word = word.replace(MARK, held)
+        parts = self.pieces.merge(MARK + word.replace(" ", MARK), skip if self.limit else None)
+        if held:
+            spelt = [self.pieces.bytes[b] for b in MARK.encode()]
+            return array("I", [i for p in parts for i in (spelt if p == held else self.pieces.encode_pieces([p]))]).tobytes(), asked
+        return array("I", self.pieces.encode_pieces(parts)).tobytes(), asked
 
     def _remember(self, word: str, drawn: int) -> int:
         code, asked = self._cut(word, drawn)
@@ -202,7 +209,7 @@ class DropoutEncoder:
             if found < 0:
                 # a word met for the first time may be the last of its kind, and a long one has too many ways
                 alone[i] = self._cut(word, int(drawn[i]), each[i:i + 1])[0]
-                if found == NEW:
+                if found == NEW and len(word) <= WORD:
                     self.known[word] = MET if len(word) < DRAWS else LONG
             way[i] = max(found, 0)
 
@@ -358,13 +365,18 @@ def count_pieces(documents: DataFrame, model: str) -> DataFrame:
                 known.clear()
             if len(transducer.content) > REMEMBERED // 5:
                 transducer.reset()
-            words = [split_words(t) if t else [] for t in batch.column("text").to_pylist()]
-            for word in {w for ws in words for w in ws if w not in known}:
+            # the model reads a mark that stands in the text as a space
+            words = [split_words(t.replace(MARK, " ")) if t else [] for t in batch.column("text").to_pylist()]
+            new = {w for ws in words for w in ws if w not in known}
+            for word in new:
                 known[word] = transducer.count(MARK + word.replace(" ", MARK))
             # each word's map is its count, so the running sum over all words is the scan of the maps
             each = np.fromiter((known[w] for ws in words for w in ws), np.int64)
             scan = np.concatenate([[0], np.cumsum(each)])
             ends = np.concatenate([[0], np.cumsum([len(ws) for ws in words])]).astype(np.int64)
+            for word in new:
+                if len(word) > WORD:
+                    del known[word]
             sizes = np.diff(text_bytes(batch.column("text"))[1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), pa.array(np.diff(scan[ends]))],
                                              names=[*batch.schema.names, "n_bytes", "n_tokens"])

@@ -144,6 +144,12 @@ def test_similar_vectors_match_all_pairs(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == sorted(want)
 
 
+def test_similar_vectors_meet_across_many_cells(spark, monkeypatch):
+    for name, value in (("CELL", 8), ("BLOCK", 3), ("VISITORS", 5)):
+        monkeypatch.setattr(similar_vectors, name, value)
+    test_similar_vectors_match_all_pairs(spark)
+
+
 def test_top_products_match_a_full_scan(spark):
     rows = vectors(spark)
     good = [(i, np.floor(256 * v.astype(np.float32).astype(float))) for i, v in usable(rows, zero=True)]
@@ -199,6 +205,16 @@ def test_piece_counts_and_dropout_agree_with_the_library(docs, rows, tokenizers)
     assert all(r.decoded == r.text for r in varied) and sum(len(r.ids or []) for r in varied) > sum(len(r.ids or []) for r in plain)
 
 
+def test_marks_nulls_and_spaces_in_any_order(spark, tokenizers):
+    model, rng = f"{tokenizers}/piece_bpe_32k.model", random.Random(11)
+    texts = ["".join(rng.choices(("▁", " ", "\0", "the", "a", "\U000f0000", "é"), k=rng.randint(1, 12))) for _ in range(600)] + ["▁ ", " ▁", "▁"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    assert all(r.n_tokens == len(library.encode(r.text)) for r in pieces.count_pieces(df, model).collect())
+    for dropout in (0.0, 0.4):
+        assert all(r.decoded == r.text for r in pieces.decode_ids(pieces.encode_with_dropout(df, model, dropout=dropout), model).collect())
+
+
 def test_every_occurrence_of_a_word_is_cut_on_its_own(spark, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     text = " ".join(["international"] * 2000)
