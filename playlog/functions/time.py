@@ -15,6 +15,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playlog.functions.zones import convertible
+
 MODES = ("week", "month", "year")
 BASELINE_PERIODS = 6
 
@@ -146,7 +148,7 @@ def epoch_seconds(instant: _dt.datetime) -> int:
 
 def local_wall_time(ts: Column, tz) -> Column:
     """The wall-clock time of an instant in ``tz`` (a zone name or a column)."""
-    return F.from_utc_timestamp(ts, tz if isinstance(tz, Column) else F.lit(tz))
+    return F.from_utc_timestamp(ts, convertible(tz))
 
 
 def local_hour_of_utc_hour(ts: Column, tz) -> Column:
@@ -195,7 +197,7 @@ def day_label(local_ts: Column, local_now: Column) -> Column:
 
 def local_midnight_column(day: _dt.date, tz: Column) -> Column:
     """UTC instant of local midnight of a fixed date in a per-row zone."""
-    return F.to_utc_timestamp(F.lit(day.isoformat() + " 00:00:00").cast("timestamp"), tz)
+    return F.to_utc_timestamp(F.lit(day.isoformat() + " 00:00:00").cast("timestamp"), convertible(tz))
 
 
 def month_period_columns(as_of, offset: int, tz: Column) -> tuple[Column, Column, Column]:

@@ -3,7 +3,8 @@
 Spark throws on an unknown zone, so a name is checked before it is used: it must
 be a case-exact zone id of the IANA time zone database ('UTC' is valid, 'utc',
 'GMT+25' and 'America/New York' are not). The set of ids is read from the tz
-database installed with Python, and kept to ids that Spark can convert with.
+database installed with Python, and kept to ids that Spark can convert with, by themselves or through
+another name of the same zone.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "UTC"
 
+# Ids of the database that Spark refuses, with the zone that keeps the same time.
+SAME_TIME = {"ROC": "Asia/Taipei", "Factory": "UTC"}
+
 
 @functools.lru_cache(maxsize=1)
 def _python_zone_ids() -> frozenset[str]:
@@ -32,7 +36,7 @@ def zone_ids(spark: SparkSession | None = None) -> list[str]:
     if spark is not None:
         jvm = spark.sparkContext._jvm
         known = set(jvm.java.time.ZoneId.getAvailableZoneIds())
-        ids = {z for z in ids if z in known or _spark_reads(jvm, z)}
+        ids = {z for z in ids if z in known or z in SAME_TIME or _spark_reads(jvm, z)}
     return sorted(ids)
 
 
@@ -54,6 +58,15 @@ def zone_or_default(tz: Column, spark: SparkSession | None = None) -> Column:
     return F.when(is_valid_zone(tz, spark), tz).otherwise(F.lit(DEFAULT_ZONE))
 
 
+def convertible(tz: Column | str) -> Column:
+    """The name under which Spark converts times of a valid zone."""
+    zone = tz if isinstance(tz, Column) else F.lit(tz)
+    out = zone
+    for name, same in SAME_TIME.items():
+        out = F.when(zone == name, F.lit(same)).otherwise(out)
+    return out
+
+
 def checked_zone(tz: str) -> str:
     """A single zone argument: itself when valid, else UTC (with a warning)."""
     if tz in _python_zone_ids():

@@ -32,37 +32,41 @@ REJECT_NO_UTS = "missing uts"
 REJECT_BAD_UTS = "uts not an integer"
 REJECT_FAR_UTS = "uts out of range"
 
-# The parser drops text of white space alone where an element has attributes, so such text
-# (plain or as character references) is given a private-use character in front until it is parsed.
-BLANK_TEXT = r">((?:\s|&#(?:x[0-9A-Fa-f]+|[0-9]+);)+)</(artist|album|image)>"
-HELD = "\ue000"
-# One root element, followed by nothing but white space, comments and processing instructions.
-ROOT_END = r"(?s)(?:</page\s*>|\A\s*(?:<\?.*?\?>\s*)?<page\b[^<>]*/>)(?:\s|<!--.*?-->|<\?.*?\?>)*\z"
+# The parser drops text of white space alone where an element has attributes, so a marker is put before such
+# text (plain, as character references or in CDATA) until it is parsed. Groups repeat possessively: anything
+# else makes Java's matcher call itself once per blank, and a long run of blanks would end the executor.
+BLANK_TEXT = r"(?s)>((?:\s|&#(?:x[0-9A-Fa-f]+|[0-9]+);|<!\[CDATA\[\s*+\]\]>|<!--.*?-->)++)</(artist|album|image)(\s*+)>"
+# Parts of a file in which tags mean nothing.
+NOT_MARKUP = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+CLOSED_PAGE = r"</page\s*+>"
+EMPTY_PAGE = r"""\A\s*+<page\b(?:[^<>"'/]|/(?!>)|"[^"]*+"|'[^']*+')*+/>\s*+\z"""
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each landed file; adds ``page`` (nested) and ``well_formed``.
+    """Parse each landed file; adds ``page`` (nested), ``well_formed`` and ``marker``.
 
     ``pages`` needs at least ``page_id`` and ``xml``. A file is well formed when
-    the XML parser reads it without error and nothing follows its one root element.
-    Files are parsed where they are read: the text itself is never shuffled.
+    the XML parser reads it without error and nothing but white space, comments and processing
+    instructions follows its one root element. Files are parsed where they are read: the text itself is
+    never shuffled. ``marker`` stands before blank texts in ``page``; it holds a hash of the whole file, so no
+    text of the file contains it.
     """
-    held = F.regexp_replace("xml", BLANK_TEXT, f">{HELD}$1</$2>")
-    parsed = pages.withColumn("page", F.from_xml(held, PAGE_DDL, XML_OPTIONS))
-    return parsed.withColumn(
-        "well_formed",
-        F.col("xml").isNotNull() & F.col("xml").rlike(ROOT_END) & (F.regexp_count("xml", F.lit(r"</page\s*>")) <= 1)
-        & F.col(f"page.{CORRUPT_COLUMN}").isNull(),
-    )
+    marker = F.concat(F.lit("\ue000"), F.hex(F.xxhash64("xml")), F.lit("\ue000"))
+    marked = pages.withColumn("marker", marker)
+    held = F.regexp_replace("xml", F.lit(BLANK_TEXT), F.concat(F.lit(">"), F.col("marker"), F.lit("$1</$2$3>")))
+    parsed = marked.withColumn("page", F.from_xml(held, PAGE_DDL, XML_OPTIONS))
+    markup = F.regexp_replace("xml", NOT_MARKUP, "")
+    one_root = markup.rlike(CLOSED_PAGE + r"\s*+\z") & (F.regexp_count(markup, F.lit(CLOSED_PAGE)) == 1) | markup.rlike(EMPTY_PAGE)
+    return parsed.withColumn("well_formed", F.col("xml").isNotNull() & one_root & F.col(f"page.{CORRUPT_COLUMN}").isNull())
 
 
 def _text(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
-def _element_text(c: Column) -> Column:
+def _element_text(c: Column, marker: Column) -> Column:
     """Text of an element with attributes, white space alone included."""
-    return F.regexp_replace(_text(c), f"\\A{HELD}", "")
+    return F.replace(_text(c), marker, F.lit(""))
 
 
 def _uts_value(t: Column) -> Column:
@@ -90,7 +94,8 @@ def _reject_reason(t: Column) -> Column:
 
 
 def _record_columns(t: Column, position: Column, kind: Column | None = None) -> list[Column]:
-    """Columns of one exploded record at 1-based document ``position``."""
+    """Columns of one exploded record at 1-based document ``position``; its file's ``marker`` lies beside it."""
+    marker = F.col("marker")
     uts_text = t["date"]["_uts"]
     kind = record_kind(t) if kind is None else kind
     return [
@@ -102,15 +107,15 @@ def _record_columns(t: Column, position: Column, kind: Column | None = None) ->
         _text(t["name"]).alias("title"),
         _text(t["mbid"]).alias("mbid"),
         _text(t["url"]).alias("url"),
-        _element_text(t["artist"]["_VALUE"]).alias("artist"),
+        _element_text(t["artist"]["_VALUE"], marker).alias("artist"),
         F.nullif(_text(t["artist"]["_mbid"]), F.lit("")).alias("artist_mbid"),
-        _element_text(t["album"]["_VALUE"]).alias("album"),
+        _element_text(t["album"]["_VALUE"], marker).alias("album"),
         F.nullif(_text(t["album"]["_mbid"]), F.lit("")).alias("album_mbid"),
-        best_image_url(t["image"]).alias("image_url"),
+        _element_text(best_image_url(t["image"]), marker).alias("image_url"),
     ]
 
 
-def _occurrences(tracks: Column) -> Column:
+def _occurrences(tracks: Column, marker: Column) -> Column:
     """Per track of a file: its number among identical good records (same uts, artist, title, album).
 
     Only a small key per track is built inside the array, and each key is compared
@@ -119,8 +124,8 @@ def _occurrences(tracks: Column) -> Column:
     """
     keys = F.transform(tracks, lambda t: F.named_struct(
         F.lit("g"), record_kind(t) == F.lit(KIND_GOOD), F.lit("u"), _uts_value(t),
-        F.lit("a"), _element_text(t["artist"]["_VALUE"]), F.lit("n"), _text(t["name"]),
-        F.lit("b"), _element_text(t["album"]["_VALUE"])))
+        F.lit("a"), _element_text(t["artist"]["_VALUE"], marker), F.lit("n"), _text(t["name"]),
+        F.lit("b"), _element_text(t["album"]["_VALUE"], marker)))
 
     def same(e: Column, k: Column) -> Column:
         return e["g"] & (e["u"] == k["u"]) & (e["a"] == k["a"]) & (e["n"] == k["n"]) & (e["b"] == k["b"])
@@ -146,12 +151,12 @@ def page_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     files = parsed
     if parsed.isStreaming:
         # numbered once per file, below the explode (beside a generator it would run once per record)
-        per_file = files.select(*keep, tracks.alias("_tracks"), _occurrences(tracks).alias("_occ"))
-        exploded = per_file.select(*keep, "_occ", F.posexplode("_tracks").alias("pos", "t"))
+        per_file = files.select(*keep, "marker", tracks.alias("_tracks"), _occurrences(tracks, F.col("marker")).alias("_occ"))
+        exploded = per_file.select(*keep, "marker", "_occ", F.posexplode("_tracks").alias("pos", "t"))
         return exploded.select(
             *keep, *_record_columns(F.col("t"), F.col("pos") + 1),
             F.element_at(F.col("_occ"), F.col("pos") + 1).cast("int").alias("occurrence"))
-    exploded = files.select(*keep, F.posexplode(tracks).alias("pos", "t"))
+    exploded = files.select(*keep, "marker", F.posexplode(tracks).alias("pos", "t"))
     return _numbered(exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos") + 1)))
 
 
@@ -174,7 +179,7 @@ def file_and_record_rows(parsed: DataFrame, keep: list[str]) -> DataFrame:
     track_type = parsed.schema["page"].dataType["track"].dataType.elementType
     tracks = F.when(F.col("well_formed"), F.coalesce(F.col("page.track"), F.array())).otherwise(F.array())
     elements = F.concat(F.array(F.lit(None).cast(track_type)), tracks)
-    exploded = parsed.select(*keep, F.posexplode(elements).alias("pos", "t"))
+    exploded = parsed.select(*keep, "marker", F.posexplode(elements).alias("pos", "t"))
     kind = F.when(F.col("pos") == 0, F.lit(KIND_FILE)).otherwise(record_kind(F.col("t")))
     return _numbered(exploded.select(*keep, *_record_columns(F.col("t"), F.col("pos"), kind)))
 

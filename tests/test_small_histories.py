@@ -1,10 +1,12 @@
 """Reports and loads on small histories made up for these tests."""
 
 import json
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from playlog.functions.time import local_midnight_column, local_wall_time
 from playlog.functions.zones import zone_ids
 from playlog.operators import charts, reports
 from playlog.operators.recent import recent_tracks
@@ -87,6 +89,35 @@ def test_blank_text_is_kept_and_odd_times_are_rejected(spark, image):
     assert [r.reason for r in got[1:]] == [feed.REJECT_BAD_UTS, feed.REJECT_FAR_UTS]
 
 
+def test_long_runs_of_blanks_do_not_end_the_parser(spark, image):
+    blanks = " \n" * 50_000
+    got = records(page(spark, track("1557000000", blanks), blanks))
+    assert [(r.kind, r.artist) for r in got] == [("good", blanks)]
+    assert not feed.parse_pages(page(spark, track("1557000000"), blanks + "<")).first().well_formed
+
+
+def test_text_comes_back_as_it_was_written(spark, image):
+    private = "\ue000"
+    album = f'<album mbid=""><![CDATA[ ]]></album><image size="small">  </image><image size="large"> {private} </image>'
+    one = f'<track><artist mbid=""><![CDATA[  ]]></artist><name> </name>{album}<date uts="5">d</date></track>'
+    two = f'<track><artist mbid="">{private}Band</artist><name>{private}</name><image size="small">  </image><date uts="6">d</date></track>'
+    got = records(page(spark, one + two))
+    assert [(r.artist, r.album, r.image_url) for r in got] == [("  ", " ", f" {private} "), (f"{private}Band", "", "  ")]
+    assert got[1].title == private
+
+
+@pytest.mark.parametrize("inside", ["<!-- </page> -->", "<track><name><![CDATA[</page>]]></name></track>", "<?note </page> ?>"])
+def test_a_closing_tag_that_is_no_markup_changes_nothing(spark, image, inside):
+    rows = page(spark, inside + track("1557000000"))
+    assert feed.parse_pages(rows).first().well_formed and records(rows)[-1].uts == 1557000000
+
+
+@pytest.mark.parametrize("xml, fine", [("<page/>", True), ('<page user="a>b/" />\n', True), ("<page/><page/>", False), ("", False)])
+def test_pages_without_records(spark, image, xml, fine):
+    rows = page(spark, "").withColumn("xml", F.lit(xml))
+    assert feed.parse_pages(rows).first().well_formed is fine and records(rows) == []
+
+
 @pytest.mark.parametrize("tail, fine", [("", True), ("\n<!-- end -->", True), ("<junk/>", False), ("<page", False), ("<page></page>", False)])
 def test_nothing_may_follow_the_root(spark, image, tail, fine):
     assert feed.parse_pages(page(spark, track("1557000000"), tail)).first().well_formed is fine
@@ -136,7 +167,11 @@ def test_stream_reads_listener_names_and_flags_after_a_stop(spark, image):
 
 
 def test_all_zones_that_spark_converts_are_valid(spark):
-    assert {"EST", "HST", "MST", "UTC", "Europe/Berlin"} <= set(zone_ids(spark))
+    assert {"EST", "HST", "MST", "UTC", "Europe/Berlin", "ROC", "Factory"} <= set(zone_ids(spark))
+    rows = spark.createDataFrame([("ROC",), ("Factory",), ("Asia/Tokyo",)], "zone string")
+    noon = F.lit("2019-01-01 12:00:00").cast("timestamp")
+    got = rows.select(F.hour(local_wall_time(noon, F.col("zone"))), F.hour(local_midnight_column(date(2019, 1, 2), F.col("zone")))).collect()
+    assert [tuple(r) for r in got] == [(20, 16), (12, 0), (21, 15)]
 
 
 def test_export_writes_five_plain_documents_per_listener(spark, image):
