@@ -11,6 +11,7 @@ from playlog.functions.time import day_range, period, year_range
 from playlog.operators import reports
 from playlog.operators.plays import distinct_plays, in_period, in_range, not_flagged
 from playlog.operators.ranking import top_n
+from playlog.operators.sessions import PAUSE, listening_sessions
 from playlog.plans.common import MARCH_2019, REPORT_DAY, table
 
 
@@ -240,6 +241,21 @@ def run_listening_streaks(spark: SparkSession, tables: str) -> DataFrame:
     return reports.listening_streaks(table(spark, tables, "activity").select("listener", "dt"))
 
 
+def run_listening_sessions(spark: SparkSession, tables: str, pause: int = PAUSE) -> DataFrame:
+    """Each listener's sittings: runs of plays without a pause of more than ``pause`` seconds."""
+    return listening_sessions(table(spark, tables, "activity"), pause)
+
+
+# Runs of plays with at most 1,800 seconds between neighbours.
+LISTENING_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT id, listener, uts, artist FROM activity),
+s AS (SELECT *, CASE WHEN uts - lag(uts) OVER o <= 1800 THEN 0 ELSE 1 END AS starts
+      FROM p WINDOW o AS (PARTITION BY listener ORDER BY uts, id)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY listener ORDER BY uts, id) AS session FROM s)
+SELECT listener, to_timestamp(min(uts)) AS start_dt, to_timestamp(max(uts)) AS end_dt, count(*) AS plays, count(DISTINCT artist) AS artists
+FROM r GROUP BY listener, session
+"""
+
 # Each listener's longest run of consecutive UTC days with plays (earliest run on ties).
 LISTENING_STREAKS_SQL = """
 WITH d AS (SELECT DISTINCT listener, CAST(timezone('UTC', dt) AS DATE) AS day FROM activity),

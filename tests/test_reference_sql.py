@@ -9,9 +9,9 @@ import os
 import pytest
 
 from support import data_dir, duck, rows_of
-from playlog.plans import charts, clock, duplicates, recent, reports, store
+from playlog.plans import artists, charts, clock, duplicates, recent, repair, reports, store
 
-MODULES = [charts, clock, duplicates, recent, reports, store]
+MODULES = [artists, charts, clock, duplicates, recent, repair, reports, store]
 
 
 def pairs():
