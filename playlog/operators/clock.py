@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.time import BASELINE_PERIODS, Period, local_hour_of_utc_hour, ts_literal
+from playlog.operators.zones import with_zone_at_play
 
 HOURS = 24
 
@@ -134,22 +135,11 @@ def listening_clock_by_zone(plays: DataFrame, zones: DataFrame, as_of, offset: i
                          F.floor(F.col("base") / BASELINE_PERIODS).cast("long").alias("avg_plays"))
 
 
-def hour_of_day_by_zone_history(plays: DataFrame, intervals: DataFrame,
+def hour_of_day_by_zone_history(plays: DataFrame, choices: DataFrame,
                                 groups: DataFrame | None = None) -> DataFrame:
-    """24 rows per listener: plays by local hour in the zone in force at each play.
-
-    An as-of join: each play meets the one validity range of its listener that holds
-    its instant (``operators.zones.zone_intervals``). The ranges are an equi-join
-    on listener plus a range condition; the planner broadcasts them when small, and
-    adaptive execution splits a heavy listener's partition when it does not.
-    """
-    ranges = intervals.select("listener", "zone", "valid_from", "valid_to")
-    joined = plays.join(
-        ranges,
-        (plays["listener"] == ranges["listener"]) & (plays["dt"] >= ranges["valid_from"])
-        & (ranges["valid_to"].isNull() | (plays["dt"] < ranges["valid_to"])),
-    ).select(plays["listener"], "dt", "zone")
-    buckets = joined.groupBy("listener", "zone", F.date_trunc("hour", "dt").alias("bucket")).agg(
+    """24 rows per listener: plays by local hour in the zone in force at each play (``operators.zones.zone_choices``)."""
+    placed = with_zone_at_play(plays, choices)
+    buckets = placed.groupBy("listener", "zone", F.date_trunc("hour", "dt").alias("bucket")).agg(
         F.count(F.lit(1)).alias("n"))
     local = buckets.groupBy("listener", local_hour_of_utc_hour(F.col("bucket"), F.col("zone")).alias("hour")).agg(
         F.sum("n").cast("long").alias("plays"))

@@ -4,8 +4,9 @@ Natural keys compare exactly (case, spaces and Unicode form count) and a NULL
 mbid equals a NULL mbid; every lookup is a null-safe equi-join, so Spark plans
 it as a hash or sort-merge join on (value, is-null) keys.
 
-New dimension rows get ``xxhash64`` ids of their natural key, so a batch needs
-no id sequence and a rerun assigns the same ids; existing rows keep theirs.
+New rows get ids hashed from their natural key, so a batch needs no id sequence and a
+rerun assigns the same ids; existing rows keep theirs. A hash that another row has already is
+noticed and replaced (``operators.ids``).
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.ids import natural_hash, with_unused_ids
 from playlog.operators.ranking import null_safe_join
 from playlog.schema import PLAY_IDENTITY
 
@@ -21,13 +23,6 @@ ALBUM_SEED_TAG = "album"
 IMAGE_SEED_TAG = "image"
 
 
-def _hash_id(tag: str, *cols) -> F.Column:
-    parts = [F.lit(tag)]
-    for c in cols:
-        parts += [F.coalesce(c, F.lit("")), c.isNull()]
-    return F.xxhash64(*parts)
-
-
 def new_artist_rows(records: DataFrame, artist: DataFrame) -> DataFrame:
     """Distinct (artist, artist_mbid) pairs of ``records`` missing from ``artist``."""
     pairs = records.select(F.col("artist").alias("name"), F.col("artist_mbid").alias("mbid")).distinct()
@@ -46,11 +41,10 @@ def new_image_rows(records: DataFrame, image: DataFrame) -> DataFrame:
     return urls.join(image.select("url"), "url", "left_anti")
 
 
-def with_new_ids(rows: DataFrame, tag: str) -> DataFrame:
-    """Give new dimension rows ids hashed from their natural key."""
-    if tag == IMAGE_SEED_TAG:
-        return rows.select(_hash_id(tag, F.col("url")).alias("id"), "url")
-    return rows.select(_hash_id(tag, F.col("name"), F.col("mbid")).alias("id"), "name", "mbid")
+def with_new_ids(rows: DataFrame, tag: str, stored: DataFrame) -> DataFrame:
+    """Give new dimension rows ids hashed from their natural key, none of which a row of ``stored`` has."""
+    keys = ["url"] if tag == IMAGE_SEED_TAG else ["name", "mbid"]
+    return with_unused_ids(rows, keys, stored, natural_hash(keys, tag)).select("id", *keys)
 
 
 def build_activity_rows(good: DataFrame) -> DataFrame:
@@ -91,10 +85,19 @@ def _one_per_key(dim: DataFrame, keys: list[str], id_col: str) -> DataFrame:
     return dim.groupBy(*keys).agg(F.min(id_col).alias(id_col))
 
 
-def play_ids(rows: DataFrame) -> DataFrame:
-    """A play id hashed from the play identity."""
-    return rows.withColumn("id", F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PLAY_IDENTITY],
-                                            *[F.col(c).isNull() for c in ("artist", "title", "album")]))
+MONTH_BITS = 12
+
+
+def play_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give new plays ids, none of which a play of ``stored`` has; ``stored`` needs the months of ``rows`` only.
+
+    The upper bits of an id are the play's month and the lower ones a hash of its identity, so ids made here
+    for different months never clash, and a load needn't read the ids of the whole history.
+    """
+    month = F.year("dt") * 12 + F.month("dt")
+    hashed = natural_hash(PLAY_IDENTITY)
+    return with_unused_ids(rows, PLAY_IDENTITY, stored, lambda attempt: F.shiftleft(month.cast("long"), 64 - MONTH_BITS).bitwiseOR(
+        F.shiftrightunsigned(hashed(attempt), MONTH_BITS)))
 
 
 def missing_from_store(rows: DataFrame, activity: DataFrame) -> DataFrame:

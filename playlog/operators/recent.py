@@ -3,7 +3,8 @@
 Stored copies of a row share (dt, id), so ``dense_rank`` over (dt, id) gives
 copies one shared number; filtering on it is planned as a window group limit,
 which keeps each task's first rows per listener before the shuffle. Only the
-kept rows are then de-duplicated, so the whole table is never shuffled by id.
+kept rows are then de-duplicated, so the whole table is never shuffled by id. A page far
+from the newest play is found by counting plays per hour first; only the hours that hold it are then ordered.
 """
 
 from __future__ import annotations
@@ -32,6 +33,25 @@ def newest_plays(plays: DataFrame, first: int, last: int, by: Sequence[str] = ()
             .drop("_pos"))
 
 
+def plays_by_hour(plays: DataFrame, first: int, last: int, by: Sequence[str] = ()) -> DataFrame:
+    """The same rows as ``newest_plays``; only the hours that hold the positions are put in order.
+
+    ``plays`` has the month ``ym``, so that months without a wanted hour need not be read again.
+    """
+    hour = F.date_trunc("hour", "dt")
+    counts = plays.select(*by, "ym", "id", hour.alias("_hour")).distinct().groupBy(*by, "ym", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(*by, F.lit(0)).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    held = counts.withColumn("_newer", F.coalesce(F.sum("_n").over(newer), F.lit(0))).where(
+        (F.col("_newer") < last) & (F.col("_newer") + F.col("_n") >= first)).drop("_n")
+    rows = plays.withColumn("_hour", hour).join(held, [*by, "ym", "_hour"])
+    place = F.dense_rank().over(Window.partitionBy(*by, "_hour").orderBy(F.desc("dt"), F.desc("id"))) + F.col("_newer")
+    return (rows.withColumn("_pos", place).where(F.col("_pos").between(first, last)).dropDuplicates([*by, "id"])
+            .withColumn("position", (F.col("_pos") - first + 1).cast("long")).drop("_pos", "_hour", "_newer"))
+
+
+NEAR = 10_000  # positions up to which ordering beats counting
+
+
 def recent_tracks(plays: DataFrame, image: DataFrame, page: int = 0, count: int = 20,
                   by: Sequence[str] = ()) -> DataFrame:
     """Newest plays first: page ``page`` of ``count`` rows (skips page x count plays).
@@ -41,7 +61,11 @@ def recent_tracks(plays: DataFrame, image: DataFrame, page: int = 0, count: int
     if page < 0 or count < 0:
         raise ValueError("page and count must not be negative")
     cols = [*by, "id", "title", "artist", "album", "dt", "image_id"]
-    picked = newest_plays(plays.select(*cols), page * count + 1, page * count + count, by)
+    first, last = page * count + 1, page * count + count
+    if last > NEAR and "ym" in plays.columns:
+        picked = plays_by_hour(plays.select(*cols, "ym"), first, last, by)
+    else:
+        picked = newest_plays(plays.select(*cols), first, last, by)
     out = _cover_urls(picked, image)
     return out.select(*by, "position", "id", "title", "artist", "album", "dt",
                       F.array_compact(F.array("cover")).alias("urls"))

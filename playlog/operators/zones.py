@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.zones import zone_or_default
@@ -21,28 +21,35 @@ def latest_listener_zone(listener_zone: DataFrame) -> DataFrame:
     return latest.select("listener", "tz", zone_or_default(F.col("tz"), spark).alias("zone"))
 
 
-FAR_PAST = "0001-01-01 00:00:00"
+def zone_choices(listener_zone: DataFrame) -> DataFrame:
+    """``listener``, ``set_at`` and the usable ``zone`` of every choice.
 
-
-def zone_intervals(listener_zone: DataFrame, listeners: DataFrame) -> DataFrame:
-    """Half-open validity ranges [valid_from, valid_to) of each listener's zone choices.
-
-    Rows repeated whole count once; choices sharing a ``set_at`` resolve to the
-    greatest non-NULL tz; an invalid or missing tz means UTC. Before a listener's
-    first choice, and for ``listeners`` without any, the zone is UTC. The window
-    runs over login rows only, a table that grows with logins, not with plays.
+    Rows repeated whole count once; choices sharing a ``set_at`` resolve to the greatest non-NULL tz; an invalid or missing
+    tz means UTC.
     """
-    from pyspark.sql import Window
-
-    spark = listener_zone.sparkSession
     per_instant = listener_zone.groupBy("listener", "set_at").agg(
         F.max_by(F.col("tz"), F.struct(F.col("tz").isNotNull(), F.col("tz"))).alias("tz"))
-    w = Window.partitionBy("listener").orderBy("set_at")
-    chosen = per_instant.select(
-        "listener", zone_or_default(F.col("tz"), spark).alias("zone"),
-        F.col("set_at").alias("valid_from"), F.lead("set_at").over(w).alias("valid_to"))
-    firsts = per_instant.groupBy("listener").agg(F.min("set_at").alias("valid_to"))
-    before = (listeners.select("listener").distinct().join(firsts, "listener", "left")
-              .select("listener", F.lit("UTC").alias("zone"),
-                      F.lit(FAR_PAST).cast("timestamp").alias("valid_from"), "valid_to"))
-    return chosen.unionByName(before)
+    return per_instant.select("listener", "set_at", zone_or_default(F.col("tz"), listener_zone.sparkSession).alias("zone"))
+
+
+def with_zone_at_play(plays: DataFrame, choices: DataFrame, bucket: int = 86_400) -> DataFrame:
+    """``plays`` (with ``listener`` and ``dt``) and the ``zone`` in force at each: chosen at or before it, else UTC.
+
+    Plays and choices are merged in time order per listener and bucket of ``bucket`` seconds, so a heavy listener is
+    spread over tasks. The zone with which a bucket begins is looked up among one row per listener and bucket.
+    """
+    def place(at: str) -> Column:
+        return F.floor(F.unix_seconds(F.col(at)) / bucket)
+
+    chosen = choices.select("listener", F.col("set_at").alias("_at"), place("set_at").alias("_bucket"), "zone")
+    played = plays.withColumns({"_at": F.col("dt"), "_bucket": place("dt"), "_play": F.lit(1)})
+    merged = played.unionByName(chosen, allowMissingColumns=True)
+    so_far = Window.partitionBy("listener", "_bucket").orderBy("_at", F.col("_play").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    known = merged.withColumn("zone", F.last("zone", ignorenulls=True).over(so_far)).where(F.col("_play") == 1)
+
+    latest = chosen.groupBy("listener", "_bucket").agg(F.max_by("zone", "_at").alias("zone"))
+    steps = latest.unionByName(plays.select("listener", place("dt").alias("_bucket")).distinct(), allowMissingColumns=True)
+    earlier = Window.partitionBy("listener").orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    begins = steps.select("listener", "_bucket", F.last("zone", ignorenulls=True).over(earlier).alias("_begins")).distinct()
+    return known.join(begins, ["listener", "_bucket"]).select(
+        *plays.columns, F.coalesce("zone", "_begins", F.lit("UTC")).alias("zone"))

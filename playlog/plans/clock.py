@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.functions.time import month_period_bounds_range, period
 from playlog.operators import clock
 from playlog.operators.plays import distinct_plays, in_range, not_flagged
-from playlog.operators.zones import latest_listener_zone
+from playlog.operators.zones import latest_listener_zone, zone_choices
 from playlog.plans.common import APRIL_2019, AS_OF, MAY_2019, table
 
 
@@ -61,13 +61,11 @@ def run_listening_clock_per_listener(spark: SparkSession, tables: str, as_of=AS_
 def run_listening_clock_zone_at_play(spark: SparkSession, tables: str, start=MAY_2019[0],
                                      end=MAY_2019[1]) -> DataFrame:
     """Each listener's hour-of-day plays over a range, each play in the zone chosen at its time."""
-    from playlog.operators.zones import zone_intervals
-
     activity = table(spark, tables, "activity")
     listeners = activity.select("listener").distinct()
-    intervals = zone_intervals(table(spark, tables, "listener_zone"), listeners)
+    choices = zone_choices(table(spark, tables, "listener_zone"))
     plays = distinct_plays(in_range(activity, start, end).select("id", "listener", "dt"))
-    return clock.hour_of_day_by_zone_history(plays, intervals, groups=listeners)
+    return clock.hour_of_day_by_zone_history(plays, choices, groups=listeners)
 
 
 def _clock_sql(cur_start: str, end: str, base_start: str, tz: str) -> str:

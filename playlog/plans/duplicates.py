@@ -26,49 +26,79 @@ def run_duplicate_rate_per_listener(spark: SparkSession, tables: str, since: int
     return duplicates.duplicate_rate_per_listener(table(spark, tables, "activity"), since, threshold)
 
 
-def flag_duplicates(spark: SparkSession, root: str, since: int, threshold: int = 5,
-                    bucket: int = duplicates.DEFAULT_BUCKET, base: str | None = None) -> int:
-    """Persist repeat flags for plays since ``since`` in the store at ``root``.
+def _set_flags(spark: SparkSession, root: str, activity: DataFrame, found: DataFrame) -> None:
+    """Flag the plays of ``activity`` (whole months of the store at ``root``) whose id is in ``found``.
 
-    A play's new flag is its stored flag OR found; flags are never cleared and no
-    play is removed. Only month partitions holding a play whose flag changes are
-    rewritten: their rows are staged below the checkpoint folder, then written
-    back with dynamic partition overwrite, so a failure before the overwrite
-    leaves the store untouched. Returns the number of plays since ``since``
-    (distinct ids) whose flag is now true. Months before ``since`` are not read. With ``base``, a store
-    that is only read, its plays count as context and ``root`` alone is flagged.
+    A play's new flag is its stored flag OR found; flags are never cleared and no play is removed. Only month partitions
+    holding a play whose flag changes are rewritten: their rows are staged below the checkpoint folder, then written
+    back with dynamic partition overwrite, so a failure before the overwrite leaves the store untouched.
     """
-    month = F.date_format(F.timestamp_seconds(F.lit(since)), "yyyyMM").cast("int")
-
-    def current(folder: str) -> DataFrame:
-        return load_store(spark, folder).activity.where(F.col("ym") >= month)
-
-    activity = current(root)
-    context = activity if base is None else activity.unionByName(current(base))
-    found = duplicates.duplicate_marks(context, since, threshold, bucket).select("id", F.lit(True).alias("found"))
     staging = scratch_path(spark, "flags")
-    found.write.mode("overwrite").parquet(f"{staging}/found")
-    found = spark.read.parquet(f"{staging}/found")
-
-    marked = activity.join(found, "id", "left")
+    found.select("id", F.lit(True).alias("found")).write.parquet(f"{staging}/found")
+    marked = activity.join(spark.read.parquet(f"{staging}/found"), "id", "left")
     changed = marked.where(F.col("found") & ~F.coalesce(F.col("duplicate"), F.lit(False)))
     months = sorted(r[0] for r in changed.select("ym").distinct().collect())
     if months:
         rewritten = (marked.where(F.col("ym").isin(months))
                      .withColumn("duplicate", F.coalesce(F.col("duplicate"), F.lit(False))
                                  | F.coalesce(F.col("found"), F.lit(False)))
-                     .drop("found")
                      .select(*activity.columns))
-        rewritten.write.mode("overwrite").parquet(f"{staging}/months")
+        rewritten.write.parquet(f"{staging}/months")
         staged = spark.read.parquet(f"{staging}/months").select(*activity.columns)
         (staged.repartitionByRange("ym", "uts").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("ym").parquet(table_path(root, "activity")))
-    after = current(root)
-    flagged = (after.where((F.col("uts") >= F.lit(since)) & F.coalesce(F.col("duplicate"), F.lit(False)))
-               .select("id").distinct().count())
     remove_path(spark, staging)
-    return int(flagged)
+
+
+def flag_duplicates(spark: SparkSession, root: str, since: int, threshold: int = 5,
+                    bucket: int = duplicates.DEFAULT_BUCKET) -> int:
+    """Persist repeat flags for plays since ``since`` in the store at ``root``.
+
+    Returns the number of plays since ``since`` (distinct ids) whose flag is now true. Months before ``since`` are not read.
+    """
+    month = F.date_format(F.timestamp_seconds(F.lit(since)), "yyyyMM").cast("int")
+
+    def current() -> DataFrame:
+        return load_store(spark, root).activity.where(F.col("ym") >= month)
+
+    activity = current()
+    _set_flags(spark, root, activity, duplicates.duplicate_marks(activity, since, threshold, bucket))
+    return (current().where((F.col("uts") >= F.lit(since)) & F.coalesce(F.col("duplicate"), F.lit(False)))
+            .select("id").distinct().count())
+
+
+def plays_near(activity: DataFrame, times: DataFrame, threshold: int, bucket: int = duplicates.DEFAULT_BUCKET) -> DataFrame:
+    """The plays of the listeners and time buckets within ``threshold`` seconds of ``times`` (``listener``, ``uts``).
+
+    A play decides only about itself and the play after it, so repeats that new plays bring lie among these rows. At the
+    scan, months without such a bucket are skipped, and in the others the time before the first and after the last one.
+    """
+    bucket = max(int(bucket), int(threshold) + 1)
+    spread = F.array_distinct(F.array(*[F.floor((F.col("uts") + step) / bucket) for step in (-threshold, threshold)]))
+    near = times.select("listener", F.explode(spread).alias("_bucket")).distinct()
+    edges = near.select(F.explode(F.array(F.col("_bucket") * bucket, F.col("_bucket") * bucket + bucket - 1)).alias("edge"))
+    month = F.date_format(F.timestamp_seconds("edge"), "yyyyMM").cast("int")
+    # a row per calendar month; a bucket over the end of a month counts in both
+    spans = edges.groupBy(month.alias("ym")).agg(F.min("edge").alias("lo"), F.max("edge").alias("hi")).collect()
+    within = F.lit(False)
+    for ym, lo, hi in spans:
+        within = within | (F.col("ym") == ym) & F.col("uts").between(lo // bucket * bucket, hi // bucket * bucket + bucket - 1)
+    placed = activity.where(within).withColumn("_bucket", F.floor(F.col("uts") / bucket))
+    return placed.join(near, ["listener", "_bucket"], "left_semi").drop("_bucket")
+
+
+def flag_near(spark: SparkSession, root: str, times: DataFrame, threshold: int, base: str | None = None) -> None:
+    """Persist repeat flags in the store at ``root`` among the plays at or right beside ``times`` (``listener``, ``uts``).
+
+    With ``base``, a store that is only read, its plays count as context and ``root`` alone is flagged.
+    """
+    activity = load_store(spark, root).activity
+    context = activity if base is None else activity.unionByName(load_store(spark, base).activity)
+    found = duplicates.duplicate_marks(plays_near(context, times, threshold), -2**62, threshold).select("id", "uts").checkpoint()
+    months = [r[0] for r in found.select(F.date_format(F.timestamp_seconds("uts"), "yyyyMM").cast("int")).distinct().collect()]
+    if months:
+        _set_flags(spark, root, activity.where(F.col("ym").isin(months)), found)
 
 
 def run_flag_duplicates_store(spark: SparkSession, tables: str, since: int = FLAG_SINCE,

@@ -13,7 +13,8 @@ Steps of one load (``load_pages``):
    listener's high-water mark are skipped, like a fetcher that asks only for newer plays.
 4. Append unseen artist, album and image rows, then the new plays partitioned by
    month. Every step is repeatable, so a failed run can simply be run again.
-5. Report per listener: plays added, records rejected (identical files counted
+5. With ``threshold``, flag repeats among the landed plays and those right beside them.
+6. Report per listener: plays added, records rejected (identical files counted
    once) and the highest uts added.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators import dimensions as dims
 from playlog.operators.ranking import null_safe_join
+from playlog.plans.duplicates import flag_near
 from playlog.schema import ACTIVITY_COLUMNS, PLAY_IDENTITY
 from playlog.session import prepare, scratch_path
 from playlog.sources import feed
@@ -98,17 +100,17 @@ def stored_rows(spark: SparkSession, root: str, base: str | None) -> Store:
     return Store(*(getattr(given, t).unionByName(getattr(own, t)) for t in ("activity", "artist", "album", "image")))
 
 
-def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: bool = False,
-               staging: str | None = None, base: str | None = None) -> DataFrame:
+def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: bool = False, base: str | None = None,
+               threshold: int | None = None) -> DataFrame:
     """Load landed pages (feed_pages layout) into the store at ``root``; returns the summary.
 
-    The store is created when ``root`` holds none. Existing rows are never changed. With ``base``, a
-    store that is only read, ``root`` gets just the rows that neither has.
+    The store is created when ``root`` holds none. Existing rows are never changed, but for the repeat flags that
+    ``threshold`` (seconds) asks for. With ``base``, a store that is only read, ``root`` gets just the rows that neither has.
     """
     prepare(spark)
     if not path_exists(spark, table_path(root, "activity")):
         initialise_store(spark, root)
-    staging = staging or scratch_path(spark, "load")
+    staging = scratch_path(spark, "load")
     store = stored_rows(spark, root, base)
     batch = stage_pages(spark, pages, staging)
 
@@ -140,17 +142,19 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
                               ("album", dims.new_album_rows, dims.ALBUM_SEED_TAG),
                               ("image", dims.new_image_rows, dims.IMAGE_SEED_TAG)):
         current = stored_rows(spark, root, base)
-        missing = dims.with_new_ids(finder(good, getattr(current, name)), tag)
-        missing.write.mode("overwrite").parquet(f"{staging}/new_{name}")
-        write_dimension(spark.read.parquet(f"{staging}/new_{name}"), root, name)
+        known = getattr(current, name)
+        write_dimension(dims.with_new_ids(finder(good, known), tag, known), root, name)
 
     current = stored_rows(spark, root, base)
-    keyed = dims.play_ids(dims.resolve_keys(new, current.artist, current.album, current.image))
-    keyed.select(*ACTIVITY_COLUMNS).write.mode("overwrite").parquet(f"{staging}/plays")
-    staged_plays = spark.read.parquet(f"{staging}/plays")
-    write_activity(staged_plays, root)
+    added = dims.play_ids(dims.resolve_keys(new, current.artist, current.album, current.image), stored).select(*ACTIVITY_COLUMNS)
+    write_activity(added, root)
 
-    summary = load_summary(batch, staged_plays)
+    if threshold is not None:
+        # plays that the batch brings, stored already or not: a load that runs again after a crash adds
+        # no plays but may still have flags to set
+        flag_near(spark, root, feed.good_records(batch.records).select("listener", "uts"), threshold, base=base)
+
+    summary = load_summary(batch, added)
     summary.write.mode("overwrite").parquet(f"{staging}/summary")
     for part in STAGED_PARTS:
         remove_path(spark, f"{staging}/{part}")
@@ -158,11 +162,11 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
 
 
 # staged intermediates of one load, removed once the summary is written
-STAGED_PARTS = ["records", "marks", "new", "new_artist", "new_album", "new_image", "plays"]
+STAGED_PARTS = ["records", "marks", "new"]
 
 
 def load_summary(batch: StagedBatch, added: DataFrame) -> DataFrame:
-    """Per listener with at least one good or rejected record: added, rejected, highest uts added, lowest uts landed.
+    """Per listener with at least one good or rejected record: added, rejected and highest uts added.
 
     Now-playing records count nowhere and malformed files add nothing, so a listener
     whose files hold neither good nor rejected records gets no row.
@@ -172,10 +176,8 @@ def load_summary(batch: StagedBatch, added: DataFrame) -> DataFrame:
     rej = (feed.rejected_records(distinct_file_records(batch))
            .groupBy("listener").agg(F.count(F.lit(1)).alias("rejected")))
     add = added.groupBy("listener").agg(F.count(F.lit(1)).alias("added"), F.max("uts").alias("max_uts"))
-    first = feed.good_records(batch.records).groupBy("listener").agg(F.min("uts").alias("min_uts"))
-    return (listeners.join(add, "listener", "left").join(rej, "listener", "left").join(first, "listener", "left")
+    return (listeners.join(add, "listener", "left").join(rej, "listener", "left")
             .select("listener",
                     F.coalesce("added", F.lit(0)).cast("long").alias("added"),
                     F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-                    F.col("max_uts").cast("long").alias("max_uts"),
-                    F.col("min_uts").cast("long").alias("min_uts")))
+                    F.col("max_uts").cast("long").alias("max_uts")))

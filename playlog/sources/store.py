@@ -63,10 +63,10 @@ def write_dimension(df: DataFrame, root: str, name: str, mode: str = "append") -
 
 
 def initialise_store(spark: SparkSession, root: str) -> None:
-    """Create an empty store (four empty tables) at ``root``."""
+    """Create an empty store (four empty tables) at ``root``; rows that are there stay."""
     for name in ("artist", "album", "image"):
-        write_dimension(empty_table(spark, name), root, name, mode="overwrite")
-    (empty_table(spark, "activity").write.mode("overwrite")
+        write_dimension(empty_table(spark, name), root, name)
+    (empty_table(spark, "activity").write.mode("append")
         .partitionBy("ym").parquet(table_path(root, "activity")))
 
 
@@ -87,12 +87,12 @@ def remove_path(spark: SparkSession, path: str) -> None:
 
 
 def import_store(spark: SparkSession, source_root: str, root: str) -> Store:
-    """Copy a store into ``root`` in this library's layout (activity partitioned by ym).
+    """Copy a store into the new folder ``root`` in this library's layout (activity partitioned by ym).
 
     Used to take a snapshot of an existing store before loading into it, or to
     convert a flat activity file into month partitions.
     """
     for name in ("artist", "album", "image"):
-        write_dimension(read_table(spark, source_root, name), root, name, mode="overwrite")
-    write_activity(read_table(spark, source_root, "activity"), root, mode="overwrite")
+        write_dimension(read_table(spark, source_root, name), root, name, mode="error")
+    write_activity(read_table(spark, source_root, "activity"), root, mode="error")
     return load_store(spark, root)

@@ -9,13 +9,12 @@ resumes with the next unread file.
   micro-batch against the current store. Its anti-join on the play identity makes
   a replayed micro-batch add nothing, so the store ends up as a batch
   incremental load of the same files would leave it. With ``threshold`` it also
-  flags repeats after each micro-batch, starting ``threshold`` seconds before the
-  batch's earliest new play so the first new play sees its predecessor.
+  flags repeats among the plays of each micro-batch and those right beside them, however old they are.
 * ``stream_high_water_marks`` keeps each listener's latest landed play time as a
   streaming aggregate (state in the checkpoint), written out in full each batch.
-* ``stream_hourly_plays`` counts distinct plays per listener and UTC hour; a play
-  landing in several files is de-duplicated on its identity in streaming state,
-  with no watermark, so no late record is dropped.
+* ``stream_hourly_plays`` counts distinct plays per listener and UTC hour. Plays counted
+  before are looked up in a stored table, of which each micro-batch reads only the days it brings plays for, so
+  the query keeps no state that grows with the history, and no late record is dropped.
 """
 
 from __future__ import annotations
@@ -24,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlog.operators.ranking import null_safe_join
 from playlog.schema import PLAY_IDENTITY
-from playlog.session import prepare, scratch_path
+from playlog.session import checkpoint_dir, prepare
 from playlog.sources import feed
-from playlog.sources.store import remove_path
+from playlog.sources.store import path_exists
 
 
 def landed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
@@ -58,22 +58,12 @@ def ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
     ``every`` is a processing-time trigger such as "1 minute"; without it the query
     reads what has landed and stops (available-now). Returns the started query.
     """
-    from playlog.plans.duplicates import flag_duplicates
     from playlog.plans.ingest import load_pages
 
     pages = landed_page_stream(spark, landing, max_files_per_trigger, pattern)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        staging = scratch_path(session, f"stream-batch-{batch_id}")
-        summary = load_pages(session, batch, root, staging=staging, base=base)
-        # the earliest play the batch brings, stored already or not: a batch that runs again after
-        # a crash adds no plays but may still have flags to set
-        first = summary.agg(F.min("min_uts")).first()[0]
-        # the batch's staging folder was made by this call; nothing in it outlives the batch
-        remove_path(session, staging)
-        if threshold is not None and first is not None:
-            flag_duplicates(session, root, since=int(first) - int(threshold), threshold=int(threshold), base=base)
+        load_pages(batch.sparkSession, batch, root, base=base, threshold=threshold)
 
     return _start(pages.writeStream.foreachBatch(load_batch), checkpoint, every)
 
@@ -100,12 +90,46 @@ def stream_high_water_marks(spark: SparkSession, landing: str, marks_path: str,
     return _start(writer, checkpoint, every)
 
 
-def stream_hourly_plays(spark: SparkSession, landing: str, counts_path: str, checkpoint: str,
+HOURLY_DDL = "listener string, hour timestamp, plays long, day int"
+COUNTED_DDL = "listener string, uts long, artist string, title string, album string, occurrence int, day int"
+
+
+def read_hourly_plays(spark: SparkSession, counts_path: str) -> DataFrame:
+    """The counts that ``stream_hourly_plays`` keeps at ``counts_path``."""
+    return spark.read.schema(HOURLY_DDL).parquet(counts_path).select("listener", "hour", "plays")
+
+
+def stream_hourly_plays(spark: SparkSession, landing: str, counts_path: str, checkpoint: str, plays_path: str | None = None,
                         every: str | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml") -> StreamingQuery:
-    """Maintain distinct plays per (listener, UTC hour) of landed good records at ``counts_path``."""
-    good = _good_stream(spark, landing, max_files_per_trigger, pattern)
-    plays = good.select(*PLAY_IDENTITY, F.date_trunc("hour", F.timestamp_seconds("uts")).alias("hour"))
-    counts = (plays.dropDuplicates(PLAY_IDENTITY)
-              .groupBy("listener", "hour").agg(F.count(F.lit(1)).cast("long").alias("plays")))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(counts_path))
-    return _start(writer, checkpoint, every)
+    """Maintain distinct plays per (listener, UTC hour) of landed good records at ``counts_path``.
+
+    The plays counted so far lie at ``plays_path`` (by default beside the counts). Both tables are partitioned by UTC day, and
+    a micro-batch rewrites the counts of its own days alone, from the stored plays: one that runs again after a crash
+    changes nothing.
+    """
+    plays_path = plays_path or f"{counts_path.rstrip('/')}-counted"
+    pages = landed_page_stream(spark, landing, max_files_per_trigger, pattern)
+    for path, ddl in ((counts_path, HOURLY_DDL), (plays_path, COUNTED_DDL)):
+        if not path_exists(spark, path):
+            spark.createDataFrame([], ddl).write.partitionBy("day").parquet(path)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        checkpoint_dir(session)
+        good = feed.good_records(feed.page_records(feed.parse_pages(batch), keep=["page_id", "listener"]))
+        day = F.date_format("dt", "yyyyMMdd").cast("int")
+        landed = good.select(*PLAY_IDENTITY, day.alias("day")).distinct().checkpoint()
+        days = [r[0] for r in landed.select("day").distinct().collect()]  # calendar days
+
+        def counted() -> DataFrame:
+            return session.read.schema(COUNTED_DDL).parquet(plays_path).where(F.col("day").isin(days))
+
+        if days:
+            keys = [*PLAY_IDENTITY, "day"]
+            null_safe_join(landed, counted(), keys, "left_anti").repartition("day").write.mode("append").partitionBy("day").parquet(plays_path)
+            hours = counted().groupBy("listener", F.date_trunc("hour", F.timestamp_seconds("uts")).alias("hour"), "day").agg(
+                F.count(F.lit(1)).alias("plays"))
+            (hours.select("listener", "hour", "plays", "day").repartition("day").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path))
+
+    return _start(pages.writeStream.foreachBatch(count_batch), checkpoint, every)

@@ -1,7 +1,8 @@
 """Reports and loads on small histories made up for these tests."""
 
 import json
-from datetime import date, datetime, timezone
+import random
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from playlog.functions.time import local_midnight_column, local_wall_time
 from playlog.functions.zones import zone_ids
 from playlog.operators import charts, reports
-from playlog.operators.recent import recent_tracks
-from playlog.plans.duplicates import flag_duplicates
+from playlog.operators.dimensions import play_ids
+from playlog.operators.recent import newest_plays, plays_by_hour, recent_tracks
+from playlog.operators.zones import with_zone_at_play
+from playlog.plans.duplicates import flag_duplicates, flag_near, plays_near
 from playlog.plans.export import export_period_reports
 from playlog.plans.ingest import load_pages
 from playlog.schema import ACTIVITY_DDL, FEED_PAGES_DDL, IMAGE_DDL
@@ -69,6 +72,48 @@ def test_long_lists_agree_with_short_ones(spark, image):
     assert "WindowGroupLimit" in deep._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_deep_page_equals_a_plain_ordering(spark):
+    rng = random.Random(3)
+    rows = [(i, name, datetime(2019, 1, 30) + timedelta(minutes=rng.randrange(6000))) for i, name in enumerate(rng.choices("aaab", k=500))]
+    df = spark.createDataFrame(rows + rows[::9], "id long, listener string, dt timestamp").withColumn("ym", F.year("dt") * 100 + F.month("dt"))
+    for by, first, last in ((["listener"], 95, 130), ([], 1, 7), ([], 200, 460), ([], 495, 520)):
+        deep, plain = plays_by_hour(df, first, last, by), newest_plays(df, first, last, by)
+        key = [*by, "position", "id"]
+        assert sorted(map(tuple, deep.select(*key).collect())) == sorted(map(tuple, plain.select(*key).collect()))
+
+
+@pytest.mark.parametrize("bucket", [60, 3600, 10**8])
+def test_each_play_takes_the_zone_of_its_time(spark, bucket):
+    rng, start = random.Random(4), datetime(2019, 1, 1)
+    plays = [(i, rng.choice("ab"), start + timedelta(seconds=rng.randrange(20_000))) for i in range(200)]
+    choices = [("a", start + timedelta(seconds=rng.randrange(20_000)), f"z{i}") for i in range(12)] + [("a", plays[0][2], "same")]
+    got = with_zone_at_play(spark.createDataFrame(plays, "id long, listener string, dt timestamp"),
+                            spark.createDataFrame(choices, "listener string, set_at timestamp, zone string"), bucket)
+    want = {i: max(((at, z) for who, at, z in choices if who == name and at <= dt), default=(0, "UTC"))[1] for i, name, dt in plays}
+    assert {r.id: r.zone for r in got.collect()} == want and got.count() == len(plays)
+
+
+def test_only_the_surroundings_of_new_plays_are_checked_again(spark):
+    rows = plays(spark, [("ann", "2018-03-05 10:00:00", "A", "t"), ("ann", "2018-03-05 10:00:03", "A", "t"), ("ann", "2018-03-05 23:00:00", "A", "t"),
+                         ("bob", "2018-03-05 10:00:04", "A", "t"), ("ann", "2018-07-01 00:00:00", "A", "t"), ("ann", "2019-02-05 10:00:00", "A", "t")])
+    late = spark.createDataFrame([("ann", seconds("2018-03-05 10:00:01")), ("ann", seconds("2018-06-30 23:59:58"))], "listener string, uts long")
+    assert sorted(r.id for r in plays_near(rows, late, 5).collect()) == [1, 2, 5]
+    root = scratch_path(spark, "near")
+    initialise_store(spark, root)
+    write_activity(rows, root)
+    flag_near(spark, root, late, 5)
+    assert [r.id for r in load_store(spark, root).activity.where("duplicate").collect()] == [2]
+
+
+def test_new_ids_avoid_those_of_the_month(spark):
+    new = plays(spark, [("ann", "2018-03-05", "A", "t"), ("ann", "2018-04-05", "A", "t")]).drop("id")
+    first = {r.uts: r.id for r in play_ids(new, new.limit(0).withColumn("id", F.lit(0).cast("long"))).collect()}
+    taken = spark.createDataFrame([(first[seconds("2018-03-05")],)], "id long")
+    again = {r.uts: r.id for r in play_ids(new, taken).collect()}
+    assert [again[u] == first[u] for u in sorted(first)] == [False, True]
+    assert all((i >> 52) % 4096 == (2018 * 12 + m) % 4096 for i, m in zip([again[u] for u in sorted(again)], (3, 4)))
+
+
 def page(spark, tracks: str, tail: str = "", page_id: int = 1):
     xml = f'<page user="u" number="1" pages="1" total="1">{tracks}</page>{tail}'
     return spark.createDataFrame([(page_id, "ann", "p", datetime(2020, 1, 1), 1, 1, xml)], FEED_PAGES_DDL)
