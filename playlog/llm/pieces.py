@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playlog.llm.words import mix, text_bytes, text_slices
 
 MARK = "▁"
-REMEMBERED = 800_000
+REMEMBERED = 500_000  # words and ways to cut them that a worker remembers
 WORD = 200  # longer words are not remembered
 DRAWS = 32
 STEP = 0x9E3779B97F4A7C15
@@ -188,7 +188,7 @@ class DropoutEncoder:
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[bytes]:
         """Ids of each text as 32-bit integers; equal texts with different ``keys`` are cut independently."""
-        if len(self.known) + len(self.codes) > REMEMBERED:
+        if len(self.known) + len(self.codes) + len(self.next) > REMEMBERED:
             self.forget()
         cut = [split_words(t) if t else [] for t in texts]
         words, sizes = [w for ws in cut for w in ws], np.array([len(ws) for ws in cut], np.int64)

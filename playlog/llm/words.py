@@ -50,7 +50,7 @@ def find_words(column: pa.Array) -> Words:
     return Words(data, start, end, np.searchsorted(start, offsets))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20,
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2 << 20,
                 rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows`` rows and about ``size`` bytes of text, whatever the length of the texts."""
     for batch in batches:
