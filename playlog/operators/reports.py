@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.time import as_utc, ts_literal, week_label
@@ -95,7 +95,6 @@ def listening_streaks(plays: DataFrame) -> DataFrame:
     at most one row per calendar day per listener however many plays a day holds.
     Consecutive days share ``day - row_number``; ties go to the earliest run.
     """
-    from pyspark.sql import Window
 
     days = plays.select("listener", F.to_date("dt").alias("day")).distinct()
     w = Window.partitionBy("listener").orderBy("day")
@@ -105,3 +104,21 @@ def listening_streaks(plays: DataFrame) -> DataFrame:
                  F.max("day").alias("last_day")))
     best = top_n(runs, [F.col("days").desc(), F.col("first_day").asc()], 1, by=["listener"])
     return best.select("listener", "days", "first_day", "last_day")
+
+
+def artist_retention(plays: DataFrame) -> DataFrame:
+    """Per month of discovery and months since: the artists discovered then, and those still played.
+
+    A discovery is a listener's first play of an artist name. Every month up to the latest one in ``plays`` has a row. Plays
+    are cut to one row per listener, artist and month first, and all later steps see a few rows per pair of months.
+    """
+    month = F.year("dt") * 12 + F.month("dt") - 1
+    played = plays.select("listener", "artist", month.alias("month")).distinct()
+    first = F.when(F.col("artist").isNotNull(), F.min("month").over(Window.partitionBy("listener", "artist")))
+    counts = played.withColumn("first", first).groupBy("first", "month").agg(F.count(F.lit(1)).alias("kept"))
+    every = Window.partitionBy(F.lit(0))
+    cohorts = (counts.withColumn("latest", F.max("month").over(every)).where("first = month")
+               .select("first", F.col("kept").alias("discovered"), F.explode(F.sequence("first", "latest")).alias("month")))
+    return cohorts.join(counts, ["first", "month"], "left").select(
+        (F.floor(F.col("first") / 12) * 100 + F.col("first") % 12 + 1).cast("int").alias("cohort"),
+        (F.col("month") - F.col("first")).alias("months_after"), "discovered", F.coalesce("kept", F.lit(0)).alias("kept"))

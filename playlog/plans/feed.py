@@ -62,6 +62,39 @@ def run_feed_page_audit(spark: SparkSession, tables: str) -> DataFrame:
     return feed_page_audit(table(spark, tables, "feed_pages"))
 
 
+def fetch_gaps(pages: DataFrame) -> DataFrame:
+    """Runs of pages that a fetch never landed whole, and the times between which its plays must be fetched again.
+
+    A fetch is the files of one listener in one folder; it should hold pages 1 to its greatest ``total_pages``, newest plays
+    first. Plays with ``from_uts`` <= uts < ``to_uts`` are missing; a bound is NULL where no landed page sets it. Fetches that
+    only repeat earlier files have no rows. Files are parsed once, and each fetch is put in order by itself.
+    """
+    keep = ["page_id", "listener", "fetch", "landed_at", "page_number", "total_pages", "digest", "well_formed"]
+    named = pages.withColumns({"digest": F.sha2("xml", 256), "fetch": F.regexp_extract("path", r"(?s)\A(.*)/", 1)})
+    rows = feed.file_and_record_rows(feed.parse_pages(named), keep)
+    files = rows.groupBy(*keep).agg(F.min("uts").alias("lo"), F.max("uts").alias("hi"))
+    same = Window.partitionBy("listener", "digest").orderBy("landed_at", "page_id")
+    marked = files.withColumn("repeat", F.row_number().over(same) > 1)
+    whole = marked.where("well_formed").groupBy("listener", "fetch", F.col("page_number").alias("page")).agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.lit(True).alias("landed"))
+    due = (marked.groupBy("listener", "fetch").agg(F.max("total_pages").alias("total"), F.bool_and("repeat").alias("copy"))
+           .where("not copy and total >= 1").select("listener", "fetch", F.explode(F.sequence(F.lit(1), "total")).alias("page")))
+    order = Window.partitionBy("listener", "fetch").orderBy("page")
+    # a lost page has no plays of its own, so these look past the whole run it is in
+    near = due.join(whole, ["listener", "fetch", "page"], "left").select(
+        "listener", "fetch", "page", "landed",
+        F.last("lo", ignorenulls=True).over(order).alias("newer"),
+        F.first("hi", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("older"))
+    run = F.col("page") - F.row_number().over(order)
+    return near.where("landed is null").withColumn("run", run).groupBy("listener", "fetch", "run").agg(
+        F.min("page").alias("first_page"), F.max("page").alias("last_page"), F.max("older").alias("from_uts"),
+        (F.max("newer") + 1).alias("to_uts")).drop("run")
+
+
+def run_fetch_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return fetch_gaps(table(spark, tables, "feed_pages"))
+
+
 def _good(spark: SparkSession, tables: str) -> DataFrame:
     return feed.good_records(_records(spark, tables))
 

@@ -241,6 +241,22 @@ def run_listening_streaks(spark: SparkSession, tables: str) -> DataFrame:
     return reports.listening_streaks(table(spark, tables, "activity").select("listener", "dt"))
 
 
+def run_artist_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each month's discovered artists are still played in the months after."""
+    return reports.artist_retention(table(spark, tables, "activity"))
+
+
+# Discoveries per month and how many are played again each month after.
+ARTIST_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT listener, artist, CAST(date_trunc('month', timezone('UTC', dt)) AS DATE) AS month FROM activity),
+f AS (SELECT *, min(month) OVER (PARTITION BY listener, artist) AS first FROM m WHERE artist IS NOT NULL),
+c AS (SELECT first, date_diff('month', first, month) AS after, count(*) AS n FROM f GROUP BY 1, 2),
+d AS (SELECT first, n AS discovered, unnest(range(date_diff('month', first, (SELECT max(month) FROM m)) + 1)) AS after FROM c WHERE after = 0)
+SELECT year(d.first) * 100 + month(d.first) AS cohort, d.after AS months_after, discovered, coalesce(c.n, 0) AS kept
+FROM d LEFT JOIN c ON d.first = c.first AND d.after = c.after
+"""
+
+
 def run_listening_sessions(spark: SparkSession, tables: str, pause: int = PAUSE) -> DataFrame:
     """Each listener's sittings: runs of plays without a pause of more than ``pause`` seconds."""
     return listening_sessions(table(spark, tables, "activity"), pause)

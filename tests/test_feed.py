@@ -170,3 +170,21 @@ def test_page_audit_matches_brute_force(spark, folder):
                      for q in pages)
         expected.append((p.page_id, p.listener, ok, *counts, repeat))
     assert rows_of(feed_jobs.run_feed_page_audit(spark, folder).collect()) == rows_of(expected)
+
+
+def test_lost_pages_and_the_times_to_fetch_again(spark):
+    def rows(fetch, total, pages, day):
+        out = []
+        for n, times in pages.items():
+            tracks = "".join(f'<track><artist mbid="">A</artist><name>{fetch}</name><date uts="{u}">d</date></track>' for u in times or ())
+            xml = f"<page>{tracks}</page>" if times is not None else "<page><track>"
+            out.append((f"landing/listener=u/{fetch}/page-{n}.xml", n, total, datetime.datetime(2020, 1, day), xml))
+        return out
+
+    files = rows("f1", 7, {1: (90, 80), 2: None, 4: (), 5: (40, 30), 7: (10,)}, 1) + rows("f2", 3, {2: (5,)}, 2) + rows("f3", 1, {1: (7,)}, 3)
+    again = [(path.replace("f1", "copy"), n, total, datetime.datetime(2020, 2, 1), xml) for path, n, total, _, xml in files[:5]]
+    df = spark.createDataFrame([(i, "u", *f) for i, f in enumerate(files + again)],
+                               "page_id long, listener string, path string, page_number int, total_pages int, landed_at timestamp, xml string")
+    got = sorted(tuple(r) for r in feed_jobs.fetch_gaps(df).collect())
+    base = "landing/listener=u/"
+    assert got == [("u", f"{base}f1", 2, 3, 40, 81), ("u", f"{base}f1", 6, 6, 10, 31), ("u", f"{base}f2", 1, 1, 5, None), ("u", f"{base}f2", 3, 3, None, 6)]
