@@ -1,11 +1,14 @@
-"""Jobs about artists as such: which are alike, and which rows mean the same one."""
+"""Jobs about artists as such: which are alike, which a listener may like next, and which rows mean the same one."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playlog.operators import similar, unify
-from playlog.plans.common import table
+from playlog.operators import recommend, similar, unify
+from playlog.operators.plays import in_range
+from playlog.plans.common import NEW_YEAR_2020, table
 
 
 def run_similar_artists(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
@@ -13,6 +16,11 @@ def run_similar_artists(spark: SparkSession, tables: str, n: int = 10) -> DataFr
     return similar.similar_artists(table(spark, tables, "activity"), n)
 
 
+def run_recommend_artists(spark: SparkSession, tables: str, before: datetime = NEW_YEAR_2020, n: int = 10) -> DataFrame:
+    """For every listener, artists to take up next, learnt from all plays before ``before`` (UTC)."""
+    return recommend.recommend_artists(in_range(table(spark, tables, "activity"), end=before), n)
+
+
 def run_unify_artists(spark: SparkSession, tables: str) -> DataFrame:
     """For every artist row, the main row of the artist that it stands for."""
     return unify.unify_artists(table(spark, tables, "artist"), table(spark, tables, "activity"))

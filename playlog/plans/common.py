@@ -16,6 +16,7 @@ MAY_2019 = (_dt.datetime(2019, 5, 1), _dt.datetime(2019, 6, 1))
 JUNE_2019 = (_dt.datetime(2019, 6, 1), _dt.datetime(2019, 7, 1))
 MARCH_2019 = (_dt.datetime(2019, 3, 1), _dt.datetime(2019, 4, 1))
 APRIL_2019 = (_dt.datetime(2019, 4, 1), _dt.datetime(2019, 5, 1))
+NEW_YEAR_2020 = _dt.datetime(2020, 1, 1)
 REPORT_DAY = _dt.date(2019, 5, 28)
 FEED_NOW = _dt.datetime(2020, 6, 21)
 

@@ -14,7 +14,8 @@ Steps of one load (``load_pages``):
 4. Append unseen artist, album and image rows, then the new plays partitioned by
    month. Every step is repeatable, so a failed run can simply be run again.
 5. With ``threshold``, flag repeats among the landed plays and those right beside them.
-6. Report per listener: plays added, records rejected (identical files counted
+6. With ``monthly_counts``, bring that summary up to date in the months of the landed plays.
+7. Report per listener: plays added, records rejected (identical files counted
    once) and the highest uts added.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from playlog.operators import dimensions as dims
 from playlog.operators.ranking import null_safe_join
 from playlog.plans.duplicates import flag_near
+from playlog.plans.monthly import refresh_monthly_counts
 from playlog.schema import ACTIVITY_COLUMNS, PLAY_IDENTITY
 from playlog.session import prepare, scratch_path
 from playlog.sources import feed
@@ -101,11 +103,12 @@ def stored_rows(spark: SparkSession, root: str, base: str | None) -> Store:
 
 
 def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: bool = False, base: str | None = None,
-               threshold: int | None = None) -> DataFrame:
+               threshold: int | None = None, monthly_counts: str | None = None) -> DataFrame:
     """Load landed pages (feed_pages layout) into the store at ``root``; returns the summary.
 
     The store is created when ``root`` holds none. Existing rows are never changed, but for the repeat flags that
     ``threshold`` (seconds) asks for. With ``base``, a store that is only read, ``root`` gets just the rows that neither has.
+    ``monthly_counts`` is the path of a summary (``plans.monthly``) to keep up to date.
     """
     prepare(spark)
     if not path_exists(spark, table_path(root, "activity")):
@@ -154,6 +157,12 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
         # no plays but may still have flags to set
         flag_near(spark, root, feed.good_records(batch.records).select("listener", "uts"), threshold, base=base)
 
+    if monthly_counts is not None:
+        # as above: the months of all landed plays, and of the plays beside them that may have been flagged
+        near = feed.good_records(batch.records).select(F.explode(F.array(*[F.col("uts") + step for step in (0, threshold or 0)])).alias("uts"))
+        touched = _months(near.select(F.date_format(F.timestamp_seconds("uts"), "yyyyMM").cast("int").alias("ym")))
+        refresh_monthly_counts(spark, stored_rows(spark, root, base).activity, monthly_counts, touched)
+
     summary = load_summary(batch, added)
     summary.write.mode("overwrite").parquet(f"{staging}/summary")
     for part in STAGED_PARTS:

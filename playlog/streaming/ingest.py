@@ -52,18 +52,19 @@ def _start(writer, checkpoint: str, every: str | None):
 
 def ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, every: str | None = None,
                   threshold: int | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml",
-                  base: str | None = None) -> StreamingQuery:
+                  base: str | None = None, monthly_counts: str | None = None) -> StreamingQuery:
     """Load landed pages into the store at ``root`` as they arrive.
 
     ``every`` is a processing-time trigger such as "1 minute"; without it the query
-    reads what has landed and stops (available-now). Returns the started query.
+    reads what has landed and stops (available-now). ``monthly_counts`` is the path of a
+    summary (``plans.monthly``) to keep up to date. Returns the started query.
     """
     from playlog.plans.ingest import load_pages
 
     pages = landed_page_stream(spark, landing, max_files_per_trigger, pattern)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_pages(batch.sparkSession, batch, root, base=base, threshold=threshold)
+        load_pages(batch.sparkSession, batch, root, base=base, threshold=threshold, monthly_counts=monthly_counts)
 
     return _start(pages.writeStream.foreachBatch(load_batch), checkpoint, every)
 
