@@ -69,14 +69,36 @@ class Encoder:
         self.spaced: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
         self.held = 0
+        alone = self._ids(["\n"])[0]
+        self.line_break = alone[0] if len(alone) == 1 else None
 
     def _learn(self, units: set[str], table: dict[str, bytes], before: str = "") -> None:
-        new = list(units)
-        for lo in range(0, len(new), 10_000):
-            part = new[lo:lo + 10_000]
-            codes = [c.ids for c in self.tokenizer.encode_batch_fast([before + u for u in part], add_special_tokens=False)]
-            table.update(zip(part, [struct.pack(f"<{len(c)}I", *c) for c in codes]))
-            self.held += sum(map(len, part)) + 4 * sum(map(len, codes)) + ENTRY * len(part)
+        """Remember the ids of ``units``, each read after ``before``.
+
+        Units without inner white space are encoded as the lines of one text, which is far quicker than one by one:
+        a line break between them is a token of its own.
+        """
+        new = [(u, before + u) for u in units]
+        lines = [(u, t) for u, t in new if self.line_break is not None and t.split() == [t.removeprefix(" ")]]
+        for lo in range(0, len(lines), 1000):
+            part = lines[lo:lo + 1000]
+            ids = np.array(self._ids(["\n".join([t for _, t in part])])[0], "<u4")
+            ends = [*np.flatnonzero(ids == self.line_break).tolist(), len(ids)]
+            data, begin = ids.tobytes(), 0
+            for (u, _), end in zip(part, ends, strict=True):
+                table[u] = data[4 * begin:4 * end]
+                begin = end + 1
+            self.held += 4 * len(ids)
+        others = [(u, t) for u, t in new if u not in table]
+        for lo in range(0, len(others), 10_000):
+            part = others[lo:lo + 10_000]
+            codes = self._ids([t for _, t in part])
+            table.update(zip([u for u, _ in part], [struct.pack(f"<{len(c)}I", *c) for c in codes]))
+            self.held += 4 * sum(map(len, codes))
+        self.held += sum(map(len, units)) + ENTRY * len(units)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [c.ids for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers, as if it were encoded whole.
@@ -90,11 +112,11 @@ class Encoder:
             self.spaced.clear()
             self.known.clear()
             self.held = 0
-        self._learn({w for ws, p in zip(words, plain) if p for w in ws[1:] if w not in self.spaced}, self.spaced, " ")
-        self._learn({u for us in units for u in us if u not in self.known}, self.known)
-        get = self.spaced.__getitem__
-        return [b"".join([self.known[u] for u in us] + ([get(w) for w in ws[1:]] if p else []))
-                for us, ws, p in zip(units, words, plain)]
+        after = [ws[1:] if p else [] for ws, p in zip(words, plain)]
+        self._learn(set().union(*after).difference(self.spaced), self.spaced, " ")
+        self._learn(set().union(*units).difference(self.known), self.known)
+        first, later = self.known.__getitem__, self.spaced.__getitem__
+        return [b"".join([*map(first, us), *map(later, ws)]) for us, ws in zip(units, after)]
 
 
 def open_folder(path: str) -> tuple[fs.FileSystem, str]:

@@ -194,6 +194,16 @@ def test_damaged_frames_are_noticed(tmp_path):
         list(token_files.TokenFile(stream).documents())
 
 
+def test_words_are_encoded_as_in_whole_texts(tokenizers):
+    encoder, rng = token_files.Encoder(f"{tokenizers}/byte_bpe_50k.json"), random.Random(5)
+    parts = [" "] * 4 + ["\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "a", "it's", "'s", "Word", "12", "...", "!", "é", "漢字", "😀", "\x00",
+                         "<|endoftext|>", "<|endof"]
+    for _ in range(10):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(200)]
+        want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert encoder.encode(texts) == want
+
+
 def test_piece_counts_and_dropout_agree_with_the_library(docs, rows, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=model)
