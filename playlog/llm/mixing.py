@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.tables import stage
+from playlog.llm.tables import hide_names, stage
 from playlog.llm.words import WORD
 
 SLICES = 4096
@@ -72,7 +72,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, mo
         return df.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
 
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = named(documents.drop(*ADDED)).withColumn("_order", order).withColumn(
+    hidden, restored = hide_names(documents.drop(*ADDED), ["doc_id", "source", "text"])
+    rows = named(hidden).withColumn("_order", order).withColumn(
         "_slice", F.pmod(F.shiftright("_order", 40), F.lit(SLICES))).withColumn(
         "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     slim = stage(rows.select("_source", "_slice", "_order", "doc_id", "size"), "mix-sizes")
@@ -101,8 +102,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.5, mo
             .where(F.col("total") <= budget + 0.5).agg(F.max("finish")).first()[0])
     taken = sum((F.when(_finish(k) <= F.lit(last), 1).otherwise(0) for k in rounds), F.lit(0))
     mixed = queued(rows).withColumn("copies", F.when(F.col("size") > 0, taken).otherwise(0))
-    kept = [c for c in documents.columns if c not in ADDED]
-    return mixed.withColumn("taken", F.col("size") * F.col("copies")).select(*kept, *ADDED)
+    return mixed.withColumn("taken", F.col("size") * F.col("copies")).select(*restored, *ADDED)
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

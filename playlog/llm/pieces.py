@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlog.llm.tables import hide_names
 from playlog.llm.words import mix, text_bytes, text_slices
 
 MARK = "▁"
@@ -249,7 +250,7 @@ def encode_with_dropout(documents: DataFrame, model: str, dropout: float = 0.1,
     rerun cuts it alike. ``Pieces.decode`` gives back every text exactly. Null texts have null ids, empty
     texts none. ``model`` is a path on every executor.
     """
-    rows = documents.drop("ids")
+    rows, restored = hide_names(documents.drop("ids"), ["doc_id", "text"])
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields] + ["ids array<int>"])
     # rows that share an id and text are numbered in the order of their other columns; maps have no order
     others = [F.col(f"`{f.name}`") for f in rows.schema.fields if f.name != "text" and "map<" not in f.dataType.simpleString()]
@@ -268,7 +269,7 @@ def encode_with_dropout(documents: DataFrame, model: str, dropout: float = 0.1,
             kept = batch.drop_columns(["_key"])
             yield pa.RecordBatch.from_arrays([*kept.columns, ids], names=[*kept.schema.names, "ids"])
 
-    return keyed.mapInArrow(encode, schema)
+    return keyed.mapInArrow(encode, schema).select(*restored, "ids")
 
 
 def decode_ids(encoded: DataFrame, model: str, column: str = "decoded") -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.tables import stage, whole_groups
+from playlog.llm.tables import hide_names, stage, whole_groups
 from playlog.llm.words import find_words, hash_words, mix, run_hashes, text_slices, within
 
 SEED_WORDS = 8
@@ -203,7 +203,8 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     never count as earlier than one another, and repeated rows each get the same result.
     """
     added = ["n_words", "n_removed", "kept_sha256"]
-    base = documents.drop(*added).withColumn("_version", F.xxhash64("text"))
+    hidden, restored = hide_names(documents.drop(*added), ["doc_id", "text"])
+    base = hidden.withColumn("_version", F.xxhash64("text"))
     slim = base.select("doc_id", F.col("_version").alias("version"), "text")
     spans = (repeated_windows(slim, width).distinct().groupBy("doc_id", F.col("version").alias("_version"))
              .agg(F.collect_list(F.struct("start", "n")).alias("_spans")))
@@ -211,7 +212,7 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     fields = {f.name: f for f in base.schema.fields if f.name != "_version"}
     schema = ", ".join([f"`{n}` {f.dataType.simpleString()}" for n, f in fields.items()]
                        + ["n_words long", "n_removed long", "kept_sha256 string"])
-    return joined.mapInArrow(_cut(width, [*fields, *added]), schema)
+    return joined.mapInArrow(_cut(width, [*fields, *added]), schema).select(*restored, *added)
 
 
 def run_substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.session import scratch_path
@@ -70,3 +70,9 @@ def split_groups(df: DataFrame, key: str, row: str, size: int) -> DataFrame:
     return (dealt.withColumn("_other", other)
             .withColumn("lo", F.least("block", "_other")).withColumn("hi", F.greatest("block", "_other"))
             .drop("_rows", "_blocks", "_other"))
+
+
+def hide_names(df: DataFrame, used: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all columns but ``used`` under names that no operator uses, and the columns that turn them back."""
+    names = [c if c in used else f"_column_{i}" for i, c in enumerate(df.columns)]
+    return df.toDF(*names), [F.col(n).alias(c) for n, c in zip(names, df.columns)]

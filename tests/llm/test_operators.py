@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlog.llm import mixing, near_duplicates, pieces, quality, similar_vectors, substrings, token_files, top_products
@@ -297,3 +298,15 @@ def test_pipeline_stages_keep_the_columns(docs, spark):
         df = apply(spark, df, folder)
         assert df.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert df.count() > 0
+
+
+def test_columns_named_like_those_of_a_step_survive(docs, spark, tokenizers):
+    names = ["_key", "_earlier", "_source", "_version", "_spans", "_document", "finish", "weight", "a.b"]
+    rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    more = rows.select("doc_id", "text", "source", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    results = [mixing.mix_sources(more, mixing.weights_in_turn(more, (5, 2, 1))), substrings.remove_repeats(more),
+               pieces.encode_with_dropout(more, f"{tokenizers}/piece_bpe_32k.model")]
+    for df in results:
+        assert df.columns[:len(more.columns)] == more.columns
+        got = df.select("doc_id", *[f"`{n}`" for n in names]).collect()
+        assert len(got) == rows.count() and all(r[n] == f"{n}{r.doc_id}" for r in got for n in names)
