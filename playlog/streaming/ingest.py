@@ -2,8 +2,9 @@
 
 Landed files are read as a whole-text file stream (one row per file, oldest
 modification time first), so every file is parsed by the same code as a batch
-load. Progress lives in the query's checkpoint: a stopped and restarted query
-resumes with the next unread file.
+load. Where pages land faster than one by one, a landed file may also be a Parquet bundle of
+many (``*.parquet``, laid out like feed_pages): a micro-batch costs much the same for one page as for thousands.
+Progress lives in the query's checkpoint: a stopped and restarted query resumes with the next unread file.
 
 * ``ingest_stream`` runs the batch load (``plans.ingest.load_pages``) on every
   micro-batch against the current store. Its anti-join on the play identity makes
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.operators.ranking import null_safe_join
-from playlog.schema import PLAY_IDENTITY
+from playlog.schema import PLAY_IDENTITY, TABLE_DDL
 from playlog.session import checkpoint_dir, prepare
 from playlog.sources import feed
 from playlog.sources.store import path_exists
@@ -32,16 +33,20 @@ from playlog.sources.store import path_exists
 
 def landed_page_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
                        pattern: str = "*.xml") -> DataFrame:
-    """Landed XML files as a stream in the feed_pages layout (page_id, listener, path, landed_at, xml)."""
+    """Landed files as a stream in the feed_pages layout (page_id, listener, path, landed_at, xml).
+
+    Files are XML, one page each; with a ``pattern`` that ends in ``.parquet`` they are bundles of many pages in that layout.
+    """
     prepare(spark)
-    reader = (spark.readStream.format("text")
-              .option("wholetext", "true")
+    reader = (spark.readStream
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", pattern)
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return feed.files_as_pages(reader.load(landing))
+    if pattern.endswith(".parquet"):
+        return reader.schema(TABLE_DDL["feed_pages"]).parquet(landing).select("page_id", "listener", "path", "landed_at", "xml")
+    return feed.files_as_pages(reader.format("text").option("wholetext", "true").load(landing))
 
 
 def _start(writer, checkpoint: str, every: str | None):

@@ -11,7 +11,7 @@ from playlog.schema import PLAY_IDENTITY
 from playlog.session import scratch_path
 from playlog.sources.feed import read_landed_files
 from playlog.sources.store import initialise_store, load_store
-from playlog.streaming import ingest_stream, stream_high_water_marks, stream_hourly_plays
+from playlog.streaming import ingest_stream, read_hourly_plays, stream_high_water_marks, stream_hourly_plays
 
 
 # Feed pages made up for this test: two listeners, a file landed twice, a cut-off file.
@@ -67,6 +67,28 @@ def test_stream_with_restart_equals_batch_load(spark):
     assert quarantined == 1
 
 
+def test_bundles_of_pages_stream_like_single_files(spark):
+    """Pages landed many to a file need a micro-batch per file, not per page, and give the same rows."""
+    folder, bundles = tempfile.mkdtemp(prefix="playlog-landing-"), scratch_path(spark, "bundles")
+    for wave in (WAVE_ONE, WAVE_TWO):
+        _land(folder, wave)
+    pages = read_landed_files(spark, folder).withColumns({"page_number": F.lit(1), "total_pages": F.lit(1)})
+    pages.coalesce(1).write.parquet(bundles)
+    stores = {}
+    for landing, pattern in ((folder, "*.xml"), (bundles, "*.parquet")):
+        root, marks, counts = (scratch_path(spark, name) for name in ("s", "m", "h"))
+        query = ingest_stream(spark, landing, root, scratch_path(spark, "c"), threshold=5, pattern=pattern)
+        query.awaitTermination()
+        stream_high_water_marks(spark, landing, marks, scratch_path(spark, "c"), max_files_per_trigger=1, pattern=pattern).awaitTermination()
+        hourly = stream_hourly_plays(spark, landing, counts, scratch_path(spark, "c"), max_files_per_trigger=1, pattern=pattern)
+        hourly.awaitTermination()
+        stores[pattern] = [rows_of(df.collect()) for df in (
+            load_store(spark, root).activity.select(*PLAY_IDENTITY, "id", "duplicate"), spark.read.parquet(f"{root}/quarantine.parquet").select("page_id"),
+            spark.read.parquet(marks), read_hourly_plays(spark, counts))]
+    assert stores["*.xml"] == stores["*.parquet"]
+    assert hourly.lastProgress["batchId"] == 0
+
+
 def test_streamed_marks_and_hourly_counts(spark):
     landing = tempfile.mkdtemp(prefix="playlog-landing-")
     marks, counts = scratch_path(spark, "m"), scratch_path(spark, "h")
