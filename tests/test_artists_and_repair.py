@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlog.operators.ids import natural_hash, with_unused_ids
 from playlog.operators.integrity import check_integrity
 from playlog.operators.sessions import listening_sessions
-from playlog.operators.similar import shared_listeners
+from playlog.operators.similar import shared_listeners, similar_artists
 from playlog.operators.unify import connected_groups, unify_artists
 from playlog.plans.repair import described_plays, repair_store
 from playlog.schema import ACTIVITY_DDL, ALBUM_DDL, ARTIST_DDL, IMAGE_DDL
@@ -32,6 +32,25 @@ def test_a_long_list_of_artists_is_paired_in_blocks(spark):
     assert got == want
 
 
+def test_similar_artists_in_blocks_keep_every_tie(spark):
+    rng = random.Random(2)
+    fans = {f"a{i:02}": set(rng.sample(range(9), rng.randint(1, 5))) for i in range(40)}
+    plays = spark.createDataFrame([(f"l{who}", a) for a, whos in fans.items() for who in whos], "listener string, artist string")
+    want = {}
+    for a in fans:
+        near = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), -len(fans[a] & fans[b]), b) for b in fans if b != a and fans[a] & fans[b]]
+        want |= {(a, rank): (b, -shared, -s) for rank, (s, shared, b) in enumerate(sorted(near)[:4], 1)}
+    for block in (7, 4096):
+        got = similar_artists(plays, 4, block)
+        assert {(r.artist, r.rank): (r.similar_artist, r.shared, r.similarity) for r in got.collect()} == want
+
+
+def test_pairs_met_are_counted_not_listed(spark):
+    """Rows between the steps grow with what listeners know and with artists, not with pairs of artists."""
+    known = spark.range(30).selectExpr("cast(id % 3 as string) as listener").distinct().crossJoin(spark.range(500).withColumnRenamed("id", "artist"))
+    assert shared_listeners(known, nearest=3).count() < 500 * 6 < shared_listeners(known).count() == 500 * 499 // 2
+
+
 def test_sessions_do_not_depend_on_the_bucket(spark):
     rng, rows, now = random.Random(1), [], -5000
     for i in range(400):
