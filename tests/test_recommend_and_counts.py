@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import data_dir
-from playlog.operators.recommend import first_absent, recommend_artists
+from playlog.operators.recommend import best_likeness, first_absent, recommend_artists
 from playlog.plans.artists import run_recommend_artists
 from playlog.plans.ingest import load_pages, stored_rows
 from playlog.plans.monthly import COUNTS_COLUMNS, monthly_counts, read_monthly_counts, refresh_monthly_counts, run_refresh_monthly_counts
@@ -58,6 +58,26 @@ def test_recommendations_rank_every_artist(spark, neighbours):
     assert got == plain_recommendations(knows, 6, neighbours)
 
 
+@pytest.mark.parametrize("listeners, artists", [(4, 7), (1000, 1000)])
+def test_likeness_adds_up_in_blocks(spark, listeners, artists):
+    """Blocks lose none of a listener's best artists, and the others don't become rows."""
+    rng = random.Random(5)
+    knows = {f"l{i}": rng.sample(range(1, 41), rng.randint(1, 39)) for i in range(15)}
+    alike = {(own, place): rng.random() for own in range(1, 41) for place in rng.sample(range(1, 41), 20) if place != own}
+    share = {place: rng.random() for place in range(1, 41)}
+    got = {}
+    for r in best_likeness(spark.createDataFrame([(who, p) for who, places in knows.items() for p in places], "listener string, place long"),
+                           spark.createDataFrame([(*k, v) for k, v in alike.items()], "own long, place long, similarity double"),
+                           spark.createDataFrame(list(share.items()), "place long, share double"), 3, listeners, artists).collect():
+        got.setdefault(r.listener, {})[r.place] = r.likeness
+    for who, places in knows.items():
+        want = {p: sum(alike.get((own, p), 0) for own in places) for p in share if p not in places}
+        best = sorted((p for p in want if want[p]), key=lambda p: -want[p] / len(places) - share[p])[:3]
+        found = got.get(who, {})
+        assert set(best) <= set(found) and len(found) <= 3 * (40 // artists + 1)
+        assert found == {p: pytest.approx(want[p]) for p in found}
+
+
 def test_no_plays_no_recommendations(spark):
     assert recommend_artists(spark.createDataFrame([], "listener string, artist string")).collect() == []
 
