@@ -10,14 +10,18 @@ from playlog.operators.ranking import null_safe_join
 from playlog.plans.common import table
 from playlog.schema import ACTIVITY_COLUMNS, PLAY_IDENTITY
 from playlog.session import scratch_path
-from playlog.sources.store import Store, load_store, write_activity, write_dimension
+from playlog.sources.store import Store, load_store, table_path, write_dimension
 
 
 def merge_replays(activity: DataFrame) -> DataFrame:
-    """One row per play identity: the one with the smallest id, flagged if any of them was."""
+    """One row per play identity: the one with the smallest id, flagged if any of them was.
+
+    Replays meet in ranges of time, so that the rows needn't be moved again to be written by month.
+    """
     rest = [c for c in ACTIVITY_COLUMNS if c not in (*PLAY_IDENTITY, "id", "duplicate")]
     known = activity.withColumn("uts", F.coalesce("uts", F.unix_seconds("dt")))
-    return known.groupBy(*PLAY_IDENTITY).agg(
+    ranged = known.repartitionByRange("uts", *(c for c in PLAY_IDENTITY if c != "uts"))
+    return ranged.groupBy(*PLAY_IDENTITY).agg(
         F.min_by(F.struct("id", *rest), "id").alias("kept"), F.coalesce(F.bool_or("duplicate"), F.lit(False)).alias("duplicate")).select(
         *PLAY_IDENTITY, "kept.*", "duplicate").select(*ACTIVITY_COLUMNS)
 
@@ -53,7 +57,7 @@ def resolve_names(plays: DataFrame, kind: str, rows: DataFrame) -> tuple[DataFra
                             natural_hash(["name", "mbid"], kind)).select("id", "name", "mbid")
     dimension = kept.unionByName(added)
     by_name = dimension.groupBy("name").agg(F.min_by("id", F.struct(F.col("mbid").isNotNull(), F.col("mbid"))).alias("id"))
-    found = used.where("id is not null").unionByName(lost.join(by_name, "name").select("old", "name", "id"))
+    found = used.where("id is not null or name is null").unionByName(lost.join(by_name, "name").select("old", "name", "id"))
     return dimension, found.select(F.col("old").alias(f"{kind}_id"), F.col("name").alias(kind), F.col("id").alias("_new"))
 
 
@@ -62,21 +66,32 @@ def repair_store(spark: SparkSession, store: Store, root: str) -> Store:
 
     Replays of a play become one, as do dimension rows with the same natural key, and plays follow them. Keys that match no
     dimension row are led back by name (see ``resolve_names``); unmatched covers become NULL. No play is lost, and
-    repairing the result again changes nothing. Only distinct pairs of key and name are looked up, never every play.
+    repairing the result again changes nothing. Only distinct pairs of key and name are looked up, and plays are joined only with
+    the keys that change.
     """
     staging = scratch_path(spark, "repair")
-    merge_replays(store.activity).write.parquet(staging)
-    plays = spark.read.parquet(staging)
+    merge_replays(store.activity).write.parquet(f"{staging}/plays")
+    plays = spark.read.parquet(f"{staging}/plays")
+
+    def follow(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+        """``rows`` with the first of ``keys`` led to ``_new`` where ``found`` changes it."""
+        # written first: Spark sees how few they are and leaves the plays where they lie
+        found.where(~F.col(keys[0]).eqNullSafe(F.col("_new"))).withColumn("_changed", F.lit(True)).write.parquet(f"{staging}/{keys[0]}")
+        changed = spark.read.parquet(f"{staging}/{keys[0]}")
+        return null_safe_join(rows, changed, keys, "left").withColumn(
+            keys[0], F.when(F.col("_changed"), F.col("_new")).otherwise(F.col(keys[0]))).drop("_new", "_changed")
+
     image, moved = merge_rows(store.image, ["url"], "image")
-    covers = moved.select(F.col("old").alias("image_id"), F.col("id").alias("_new"))
+    covers = plays.select("image_id").where("image_id is not null").distinct().join(
+        moved.select(F.col("old").alias("image_id"), F.col("id").alias("_new")), "image_id", "left")
     dimensions = {"image": image}
-    repaired = plays.join(covers, "image_id", "left").withColumn("image_id", F.col("_new")).drop("_new")
+    repaired = follow(plays, covers, ["image_id"])
     for kind in ("artist", "album"):
         dimensions[kind], found = resolve_names(plays, kind, getattr(store, kind))
-        repaired = null_safe_join(repaired, found, [f"{kind}_id", kind], "left").withColumn(f"{kind}_id", F.col("_new")).drop("_new")
+        repaired = follow(repaired, found, [f"{kind}_id", kind])
     for name, rows in dimensions.items():
         write_dimension(rows, root, name, mode="error")
-    write_activity(repaired.select(*ACTIVITY_COLUMNS), root, mode="error")
+    repaired.select(*ACTIVITY_COLUMNS).write.mode("error").partitionBy("ym").parquet(table_path(root, "activity"))
     return load_store(spark, root)
 
 

@@ -12,7 +12,7 @@ from playlog.operators.integrity import check_integrity
 from playlog.operators.sessions import listening_sessions
 from playlog.operators.similar import shared_listeners, similar_artists
 from playlog.operators.unify import connected_groups, unify_artists
-from playlog.plans.repair import described_plays, repair_store
+from playlog.plans.repair import described_plays, merge_replays, repair_store
 from playlog.schema import ACTIVITY_DDL, ALBUM_DDL, ARTIST_DDL, IMAGE_DDL
 from playlog.session import prepare, scratch_path
 from playlog.sources.store import Store
@@ -124,3 +124,11 @@ def test_a_repaired_store_keeps_every_rule_and_stays_as_it_is(spark):
     twice = repair_store(spark, once, scratch_path(spark, "twice"))
     for name in ("activity", "artist", "album", "image"):
         assert sorted(map(repr, getattr(once, name).collect())) == sorted(map(repr, getattr(twice, name).collect()))
+
+
+def test_replays_merge_where_plays_lie_by_time(spark):
+    """Plays move once, to a range of time: the repaired months are written from there."""
+    merged = merge_replays(damaged(spark).activity)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange rangepartitioning(uts") == 1
+    assert sorted(r.id for r in merged.collect()) == [4, 6, 7, 8, 9, 12, 13]
