@@ -11,8 +11,8 @@ Progress lives in the query's checkpoint: a stopped and restarted query resumes
   a replayed micro-batch add nothing, so the store ends up as a batch
   incremental load of the same files would leave it. With ``threshold`` it also
   flags repeats among the plays of each micro-batch and those right beside them, however old they are.
-* ``stream_high_water_marks`` keeps each listener's latest landed play time as a
-  streaming aggregate (state in the checkpoint), written out in full each batch.
+* ``stream_high_water_marks`` keeps each listener's latest landed play time in a table that every micro-batch merges
+  its own into and writes out in full. Spark's state store would cost each of them several files for every shuffle partition.
 * ``stream_hourly_plays`` counts distinct plays per listener and UTC hour. Plays counted
   before are looked up in a stored table, of which each micro-batch reads only the days it brings plays for, so
   the query keeps no state that grows with the history, and no late record is dropped.
@@ -80,20 +80,31 @@ def _good_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return feed.good_records(records)
 
 
-def _overwrite_to(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
+MARKS_DDL = "listener string, mark long"
 
 
 def stream_high_water_marks(spark: SparkSession, landing: str, marks_path: str, checkpoint: str,
                             every: str | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml") -> StreamingQuery:
-    """Maintain per-listener max uts of landed good records in the table at ``marks_path``."""
-    good = _good_stream(spark, landing, max_files_per_trigger, pattern)
-    marks = good.groupBy("listener").agg(F.max("uts").alias("mark"))
-    writer = marks.writeStream.outputMode("complete").foreachBatch(_overwrite_to(marks_path))
-    return _start(writer, checkpoint, every)
+    """Maintain per-listener max uts of landed good records in the table at ``marks_path``.
+
+    Each micro-batch raises the marks that the one before it left. Two copies beside the table take turns, so one that
+    runs again after a crash finds its starting point unharmed.
+    """
+    times = _good_stream(spark, landing, max_files_per_trigger, pattern).select("listener", F.col("uts").alias("mark"))
+
+    def kept(batch_id: int) -> str:
+        return f"{marks_path.rstrip('/')}-kept/{batch_id % 2}"
+
+    def raise_marks(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id:
+            # marks written by a query that kept no copies are in the table alone
+            before = kept(batch_id - 1) if path_exists(session, kept(batch_id - 1)) else marks_path
+            batch = batch.unionByName(session.read.schema(MARKS_DDL).parquet(before))
+        batch.groupBy("listener").agg(F.max("mark").alias("mark")).write.mode("overwrite").parquet(kept(batch_id))
+        session.read.schema(MARKS_DDL).parquet(kept(batch_id)).write.mode("overwrite").parquet(marks_path)
+
+    return _start(times.writeStream.foreachBatch(raise_marks), checkpoint, every)
 
 
 HOURLY_DDL = "listener string, hour timestamp, plays long, day int"

@@ -101,3 +101,14 @@ def test_streamed_marks_and_hourly_counts(spark):
     assert got == {"ann": 1556800000, "bob": 1556700000}
     hourly = [(r.listener, r.plays) for r in spark.read.parquet(counts).collect()]
     assert sum(p for _, p in hourly) == 5
+
+
+def test_marks_survive_restarts_without_a_state_store(spark):
+    landing, marks, checkpoint = tempfile.mkdtemp(prefix="playlog-landing-"), scratch_path(spark, "m"), scratch_path(spark, "c")
+    late = {"listener=ann/t4/page-0001.xml": (_page(_track("Old", 1500000000)), 1_600_000_500)}
+    for wave in (WAVE_ONE, WAVE_TWO, late):
+        _land(landing, wave)
+        query = stream_high_water_marks(spark, landing, marks, checkpoint, max_files_per_trigger=2)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert rows_of(spark.read.parquet(marks).collect()) == rows_of([("ann", 1556800000), ("bob", 1556700000)])
