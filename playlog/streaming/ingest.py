@@ -14,7 +14,7 @@ Progress lives in the query's checkpoint: a stopped and restarted query resumes
 * ``stream_high_water_marks`` keeps each listener's latest landed play time in a table that every micro-batch merges
   its own into and writes out in full. Spark's state store would cost each of them several files for every shuffle partition.
 * ``stream_hourly_plays`` counts distinct plays per listener and UTC hour. Plays counted
-  before are looked up in a stored table, of which each micro-batch reads only the days it brings plays for, so
+  before are looked up in a stored table, of which each micro-batch reads only the months it brings plays for, so
   the query keeps no state that grows with the history, and no late record is dropped.
 """
 
@@ -107,8 +107,8 @@ def stream_high_water_marks(spark: SparkSession, landing: str, marks_path: str,
     return _start(times.writeStream.foreachBatch(raise_marks), checkpoint, every)
 
 
-HOURLY_DDL = "listener string, hour timestamp, plays long, day int"
-COUNTED_DDL = "listener string, uts long, artist string, title string, album string, occurrence int, day int"
+HOURLY_DDL = "listener string, hour timestamp, plays long, ym int"
+COUNTED_DDL = "listener string, uts long, artist string, title string, album string, occurrence int, ym int"
 
 
 def read_hourly_plays(spark: SparkSession, counts_path: str) -> DataFrame:
@@ -120,33 +120,33 @@ def stream_hourly_plays(spark: SparkSession, landing: str, counts_path: str, che
                         every: str | None = None, max_files_per_trigger: int | None = None, pattern: str = "*.xml") -> StreamingQuery:
     """Maintain distinct plays per (listener, UTC hour) of landed good records at ``counts_path``.
 
-    The plays counted so far lie at ``plays_path`` (by default beside the counts). Both tables are partitioned by UTC day, and
-    a micro-batch rewrites the counts of its own days alone, from the stored plays: one that runs again after a crash
-    changes nothing.
+    The plays counted so far lie at ``plays_path`` (by default beside the counts). Both tables are partitioned by UTC month, like
+    the play store, and a micro-batch rewrites the counts of its own months alone, from the stored plays: one that runs
+    again after a crash changes nothing.
     """
     plays_path = plays_path or f"{counts_path.rstrip('/')}-counted"
     pages = landed_page_stream(spark, landing, max_files_per_trigger, pattern)
     for path, ddl in ((counts_path, HOURLY_DDL), (plays_path, COUNTED_DDL)):
         if not path_exists(spark, path):
-            spark.createDataFrame([], ddl).write.partitionBy("day").parquet(path)
+            spark.createDataFrame([], ddl).write.partitionBy("ym").parquet(path)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         checkpoint_dir(session)
         good = feed.good_records(feed.page_records(feed.parse_pages(batch), keep=["page_id", "listener"]))
-        day = F.date_format("dt", "yyyyMMdd").cast("int")
-        landed = good.select(*PLAY_IDENTITY, day.alias("day")).distinct().checkpoint()
-        days = [r[0] for r in landed.select("day").distinct().collect()]  # calendar days
+        month = (F.year("dt") * 100 + F.month("dt")).cast("int")
+        landed = good.select(*PLAY_IDENTITY, month.alias("ym")).distinct().checkpoint()
+        months = [r[0] for r in landed.select("ym").distinct().collect()]  # calendar months
 
         def counted() -> DataFrame:
-            return session.read.schema(COUNTED_DDL).parquet(plays_path).where(F.col("day").isin(days))
+            return session.read.schema(COUNTED_DDL).parquet(plays_path).where(F.col("ym").isin(months))
 
-        if days:
-            keys = [*PLAY_IDENTITY, "day"]
-            null_safe_join(landed, counted(), keys, "left_anti").repartition("day").write.mode("append").partitionBy("day").parquet(plays_path)
-            hours = counted().groupBy("listener", F.date_trunc("hour", F.timestamp_seconds("uts")).alias("hour"), "day").agg(
+        if months:
+            new = null_safe_join(landed, counted(), [*PLAY_IDENTITY, "ym"], "left_anti")
+            new.repartitionByRange("ym", "uts").write.mode("append").partitionBy("ym").parquet(plays_path)
+            hours = counted().groupBy("listener", F.date_trunc("hour", F.timestamp_seconds("uts")).alias("hour"), "ym").agg(
                 F.count(F.lit(1)).alias("plays"))
-            (hours.select("listener", "hour", "plays", "day").repartition("day").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(counts_path))
+            (hours.select("listener", "hour", "plays", "ym").repartitionByRange("ym", "hour").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("ym").parquet(counts_path))
 
     return _start(pages.writeStream.foreachBatch(count_batch), checkpoint, every)

@@ -112,3 +112,13 @@ def test_marks_survive_restarts_without_a_state_store(spark):
         query.awaitTermination()
         assert not query.lastProgress["stateOperators"]
     assert rows_of(spark.read.parquet(marks).collect()) == rows_of([("ann", 1556800000), ("bob", 1556700000)])
+
+
+def test_hourly_counts_of_a_month_lie_in_one_folder(spark):
+    """A folder for each day would cost a micro-batch thousands of small files when fetches bring years of plays."""
+    landing, counts = tempfile.mkdtemp(prefix="playlog-landing-"), scratch_path(spark, "h")
+    _land(landing, WAVE_ONE)
+    stream_hourly_plays(spark, landing, counts, scratch_path(spark, "c")).awaitTermination()
+    hours = read_hourly_plays(spark, counts)
+    assert hours.select(F.to_date("hour")).distinct().count() == 2
+    assert len({os.path.dirname(f) for f in hours.inputFiles()}) == 1
