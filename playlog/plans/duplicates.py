@@ -88,17 +88,21 @@ def plays_near(activity: DataFrame, times: DataFrame, threshold: int, bucket: in
     return placed.join(near, ["listener", "_bucket"], "left_semi").drop("_bucket")
 
 
-def flag_near(spark: SparkSession, root: str, times: DataFrame, threshold: int, base: str | None = None) -> None:
-    """Persist repeat flags in the store at ``root`` among the plays at or right beside ``times`` (``listener``, ``uts``).
+def repeats_near(context: DataFrame, times: DataFrame, threshold: int) -> DataFrame:
+    """``id`` and ``uts`` of the repeats in ``context`` at or right beside ``times`` (``listener``, ``uts``), worked out once."""
+    return duplicates.duplicate_marks(plays_near(context, times, threshold), -2**62, threshold).select("id", "uts").checkpoint()
 
-    With ``base``, a store that is only read, its plays count as context and ``root`` alone is flagged.
-    """
-    activity = load_store(spark, root).activity
-    context = activity if base is None else activity.unionByName(load_store(spark, base).activity)
-    found = duplicates.duplicate_marks(plays_near(context, times, threshold), -2**62, threshold).select("id", "uts").checkpoint()
+
+def flag_stored(spark: SparkSession, root: str, found: DataFrame) -> None:
+    """Persist repeat flags in the store at ``root`` for the plays of ``found`` (``id``, ``uts``) that it holds."""
     months = [r[0] for r in found.select(F.date_format(F.timestamp_seconds("uts"), "yyyyMM").cast("int")).distinct().collect()]
     if months:
-        _set_flags(spark, root, activity.where(F.col("ym").isin(months)), found)
+        _set_flags(spark, root, load_store(spark, root).activity.where(F.col("ym").isin(months)), found)
+
+
+def flag_near(spark: SparkSession, root: str, times: DataFrame, threshold: int) -> None:
+    """Persist repeat flags in the store at ``root`` among the plays at or right beside ``times`` (``listener``, ``uts``)."""
+    flag_stored(spark, root, repeats_near(load_store(spark, root).activity, times, threshold))
 
 
 def run_flag_duplicates_store(spark: SparkSession, tables: str, since: int = FLAG_SINCE,

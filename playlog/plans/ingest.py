@@ -13,7 +13,8 @@ Steps of one load (``load_pages``):
    listener's high-water mark are skipped, like a fetcher that asks only for newer plays.
 4. Append unseen artist, album and image rows, then the new plays partitioned by
    month. Every step is repeatable, so a failed run can simply be run again.
-5. With ``threshold``, flag repeats among the landed plays and those right beside them.
+5. With ``threshold``, flag repeats among the landed plays and those right beside them: new plays as they are written,
+   stored ones in their months.
 6. With ``monthly_counts``, bring that summary up to date in the months of the landed plays.
 7. Report per listener: plays added, records rejected (identical files counted
    once) and the highest uts added.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators import dimensions as dims
 from playlog.operators.ranking import null_safe_join
-from playlog.plans.duplicates import flag_near
+from playlog.plans.duplicates import flag_stored, repeats_near
 from playlog.plans.monthly import refresh_monthly_counts
 from playlog.schema import ACTIVITY_COLUMNS, PLAY_IDENTITY
 from playlog.session import prepare, scratch_path
@@ -150,12 +151,17 @@ def load_pages(spark: SparkSession, pages: DataFrame, root: str, only_newer: boo
 
     current = stored_rows(spark, root, base)
     added = dims.play_ids(dims.resolve_keys(new, current.artist, current.album, current.image), stored).select(*ACTIVITY_COLUMNS)
-    write_activity(added, root)
-
-    if threshold is not None:
-        # plays that the batch brings, stored already or not: a load that runs again after a crash adds
-        # no plays but may still have flags to set
-        flag_near(spark, root, feed.good_records(batch.records).select("listener", "uts"), threshold, base=base)
+    if threshold is None:
+        write_activity(added, root)
+    else:
+        # new plays are written with their flags, so that no month is rewritten for them. Stored plays may become
+        # repeats of new ones; a load that runs again after a crash adds no plays but may still have such flags to set
+        context = current.activity.unionByName(added)
+        found = repeats_near(context, feed.good_records(batch.records).select("listener", "uts"), threshold)
+        repeats = found.withColumn("_found", F.lit(True))
+        flagged = added.join(repeats, ["id", "uts"], "left").withColumn("duplicate", F.col("_found").isNotNull())
+        write_activity(flagged.select(*ACTIVITY_COLUMNS), root)
+        flag_stored(spark, root, found.join(added, ["id", "uts"], "left_anti"))
 
     if monthly_counts is not None:
         # as above: the months of all landed plays, and of the plays beside them that may have been flagged

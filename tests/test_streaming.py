@@ -122,3 +122,21 @@ def test_hourly_counts_of_a_month_lie_in_one_folder(spark):
     hours = read_hourly_plays(spark, counts)
     assert hours.select(F.to_date("hour")).distinct().count() == 2
     assert len({os.path.dirname(f) for f in hours.inputFiles()}) == 1
+
+
+def test_new_repeats_leave_stored_plays_in_their_files(spark):
+    """Only a stored play that becomes a repeat has its month written again."""
+    folder, root = tempfile.mkdtemp(prefix="playlog-landing-"), scratch_path(spark, "s")
+
+    def load(name, *tracks):
+        _land(folder, {f"listener=ann/{name}/page-0001.xml": (_page(*tracks), 1_600_000_000)})
+        load_pages(spark, read_landed_files(spark, folder), root, threshold=5)
+        activity = load_store(spark, root).activity
+        return set(activity.inputFiles()), sorted(r.uts for r in activity.where("duplicate").collect())
+
+    first, flagged = load("t1", _track("A", 1556793900))
+    assert flagged == []
+    second, flagged = load("t2", _track("A", 1556793903), _track("B", 1556790000), _track("B", 1556790002))
+    assert flagged == [1556790002, 1556793903] and first < second
+    third, flagged = load("t3", _track("A", 1556793897))
+    assert flagged == [1556790002, 1556793900, 1556793903] and not second & third
