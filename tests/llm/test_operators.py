@@ -5,16 +5,18 @@ The tables hold null, empty and blank texts, repeated rows, null ids and an extr
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlog.llm import mixing, near_duplicates, pieces, quality, similar_vectors, substrings, token_files, top_products
-from playlog.llm.language_model import score_texts
+from playlog.llm.language_model import Lexicon, score_texts
 from playlog.session import scratch_path
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -271,6 +273,22 @@ def test_language_model_beats_word_counts(spark, tokenizers):
     assert sorted((r.n_tokens, r.n_known) for r in got if r.doc_id >= 900) == [(1, 1), (1, 1), (3, 1)]
 
 
+def test_words_remembered_by_the_language_model_take_little_memory(tokenizers):
+    lexicon, rng = Lexicon(f"{tokenizers}/byte_bpe_50k.json"), random.Random(8)
+    words = sorted({"".join(rng.choices("etaoinshrdluéя", k=12)) for _ in range(30_000)})
+    lexicon.words(pa.array(["warm up"]))
+    tracemalloc.start()
+    hashes, lead, places, begin = lexicon.words(pa.array([" ".join(words), None]))
+    first = lead[places[:200]].tolist()
+    assert len(hashes) == len(words) + 1 and begin.tolist() == [0, len(words) + 1, len(words) + 2]
+    del hashes, lead, places, begin
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 40 * len(words)
+    codes = [lexicon.tokenizer.encode(" " + w, add_special_tokens=False).ids for w in words[:200]]
+    assert first == [c[1] if c[0] == lexicon.space else c[0] for c in codes]
+
+
 def test_language_model_learns_from_more_than_its_first_texts(spark, tokenizers):
     rng = random.Random(4)
     kinds = (["der", "und", "haus", "ein", "gut"], ["the", "and", "house", "a", "good"])
