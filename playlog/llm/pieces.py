@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import heapq
 import os
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +21,11 @@ from playlog.llm.tables import hide_names
 from playlog.llm.words import mix, text_bytes, text_slices
 
 MARK = "▁"
-REMEMBERED = 500_000  # words and ways to cut them that a worker remembers
+REMEMBERED = 500_000  # words that a worker remembers
 WORD = 200  # longer words are not remembered
-DRAWS = 32
+DRAWS = 64
 STEP = 0x9E3779B97F4A7C15
-NEW, MET, LONG = -1, -2, -3
+TOGETHER = 22  # characters of the longest words that are merged together; none asks for more than DRAWS draws
 SHORT = 100
 CLOSED = 1 << 30
 
@@ -131,43 +129,73 @@ def load_transducer(model: str) -> "CountingTransducer":
     return CountingTransducer(load_pieces(model))
 
 
+class PairTable:
+    """Which pairs of pieces can be joined, for whole arrays of pairs: a hash table with open addresses."""
+
+    def __init__(self, pieces: Pieces):
+        ids, self.size = pieces.ids, len(pieces.texts)
+        pairs = [(ids[t[:i]] * self.size + ids[t[i:]], pieces.rank[t], joined) for t, joined in ids.items()
+                 for i in range(1, len(t)) if t[:i] in ids and t[i:] in ids]
+        key, rank, joined = np.array(pairs, np.int64).reshape(-1, 3).T
+        self.bits = max(4, (8 * len(key)).bit_length())
+        self.key, self.rank, self.joined = np.full(1 << self.bits, -1), np.full(1 << self.bits, CLOSED, np.int32), np.zeros(1 << self.bits, np.int32)
+        at, left = self._slot(key), np.arange(len(key))
+        while len(left):
+            free = left[self.key[at[left]] < 0]
+            self.key[at[free]] = key[free]
+            left = left[self.key[at[left]] != key[left]]
+            at[left] = (at[left] + 1) % len(self.key)
+        self.rank[at], self.joined[at] = rank, joined
+
+    def _slot(self, key: np.ndarray) -> np.ndarray:
+        return (key.view(np.uint64) * np.uint64(STEP) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The places of pairs in ``rank`` and ``joined``; a pair that cannot be joined gets a place of rank ``CLOSED``."""
+        key = (a.astype(np.int64) * self.size + b).ravel()
+        at = self._slot(key)
+        found = self.key[at]
+        left = np.flatnonzero((found != key) & (found >= 0))
+        while len(left):
+            at[left] = (at[left] + 1) % len(self.key)
+            found = self.key[at[left]]
+            left = left[(found != key[left]) & (found >= 0)]
+        return at.reshape(a.shape)
+
+
 class DropoutEncoder:
     """Encodes texts with some merges left out, drawn anew for every word of every text.
 
     The draws of a word are hashes of its text's key and its place, read in the order in which merging asks
-    for them. Ways to cut a word are remembered by the draws that led to them: a way is followed
-    by others, one for each later merge that may be left out. What is remembered never changes a result.
+    for them. All words of a batch are merged together: from the longest down, words of n parts take one merge each
+    and join those of n - 1 parts.
     """
 
     def __init__(self, pieces: Pieces, dropout: float):
-        self.pieces, self.limit = pieces, round(dropout * 2**16)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.next: dict[int, int] = {}
-        self.codes: list[bytes] = []
-        self.asked = array("q")
-
-    def _draws(self, keys: np.ndarray, block: int) -> np.ndarray:
-        """Whether each of the ``DRAWS`` merges of a block is left out, a row for each key."""
-        steps = np.arange(block * DRAWS // 4 + 1, (block + 1) * DRAWS // 4 + 1, dtype=np.uint64) * np.uint64(STEP)
+        self.pieces, self.limit, self.pairs = pieces, round(dropout * 2**16), PairTable(pieces)
+        self.letter = np.full(0x110000, -1, np.int32)
+        for text, i in pieces.ids.items():
+            if len(text) == 1:
+                self.letter[ord(text)] = i
+        # a space is read as a mark; a mark that stands in the text itself is not a piece
+        self.letter[ord(" ")], self.letter[ord(MARK)] = self.letter[ord(MARK)], -1
+
+    def _draws(self, keys: np.ndarray, begin: int, end: int) -> np.ndarray:
+        """Whether each of the merges asked for from ``begin`` to ``end``, multiples of 4, is left out; a row for each key."""
+        steps = np.arange(begin // 4 + 1, end // 4 + 1, dtype=np.uint64) * np.uint64(STEP)
         return mix(keys[:, None] + steps).view(np.uint16) < self.limit
 
-    def _cut(self, word: str, drawn: int, key: np.ndarray | None = None) -> tuple[bytes, int]:
-        """The ids of a word and how many draws it took: the bits of ``drawn``, then those of ``key`` or none."""
-        asked, more = 0, []
+    def _cut(self, word: str, key: np.ndarray) -> list[int]:
+        """The ids of one word of any length and characters."""
+        draws: list[bool] = []
+        asked = 0
 
         def skip() -> bool:
             nonlocal asked
+            if asked == len(draws):
+                draws.extend(self._draws(key, asked, asked + DRAWS)[0].tolist())
             asked += 1
-            if asked <= DRAWS:
-                return drawn >> asked - 1 & 1 == 1
-            if key is None:
-                return False
-            if asked - DRAWS > len(more):
-                more.extend(self._draws(key, (asked - 1) // DRAWS)[0].tolist())
-            return more[asked - DRAWS - 1]
+            return draws[asked - 1]
 
         held = None
         if MARK in word:
@@ -175,71 +203,79 @@ class DropoutEncoder:
             # a character that neither the word nor any piece holds keeps its place
             held = next(c for c in map(chr, range(0xF0000, 0x110000)) if c not in word and c not in self.pieces.letters)
             word = word.replace(MARK, held)
-        parts = self.pieces.merge(MARK + word.replace(" ", MARK), skip if self.limit else None)
-        if held:
-            spelt = [self.pieces.bytes[b] for b in MARK.encode()]
-            return array("I", [i for p in parts for i in (spelt if p == held else self.pieces.encode_pieces([p]))]).tobytes(), asked
-        return array("I", self.pieces.encode_pieces(parts)).tobytes(), asked
-
-    def _remember(self, word: str, drawn: int) -> int:
-        code, asked = self._cut(word, drawn)
-        self.codes.append(code)
-        self.asked.append(asked)
-        return len(self.codes) - 1
+        parts = self.pieces.merge(word.replace(" ", MARK), skip if self.limit else None)
+        spelt = [self.pieces.bytes[b] for b in MARK.encode()]
+        return [i for p in parts for i in (spelt if p == held else self.pieces.encode_pieces([p]))]
+
+    def _merge_together(self, letters: np.ndarray, begin: np.ndarray, size: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge the words at ``begin``; yields words that are done, by their places in ``begin``, and their pieces, a row for each."""
+        pairs, order = self.pairs, np.argsort(size, kind="stable")
+        bounds = np.searchsorted(size[order], np.arange(TOGETHER + 2))
+        word, drawn, asked = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        parts, agenda = np.zeros((0, TOGETHER), np.int32), np.zeros((0, TOGETHER - 1), np.int32)
+
+        def offer(rank: np.ndarray, drawn: np.ndarray, place: np.ndarray) -> np.ndarray:
+            return np.where(drawn >> place & np.uint64(1), np.int32(CLOSED), rank)
+
+        for n in range(TOGETHER, 0, -1):
+            new = order[bounds[n]:bounds[n + 1]]
+            own = letters[begin[new][:, None] + np.arange(n)]
+            rank = pairs.rank[pairs.find(own[:, :-1], own[:, 1:])]
+            draws = np.zeros((len(new), 8), np.uint8)
+            if self.limit and n > 1:
+                bits = np.packbits(self._draws(keys[new], 0, min(DRAWS, -(-3 * (n - 1) // 4) * 4)), axis=1, bitorder="little")
+                draws[:, :bits.shape[1]] = bits
+            draws = draws.view(np.uint64)[:, 0]
+            can = np.cumsum(rank < CLOSED, axis=1, dtype=np.uint64)
+            rank = offer(rank, draws[:, None], np.maximum(can, 1) - np.uint64(1))
+            word, drawn = np.concatenate([word, new]), np.concatenate([drawn, draws])
+            asked = np.concatenate([asked, can[:, -1] if n > 1 else np.zeros(len(new), np.uint64)])
+            parts, agenda = np.concatenate([parts, own]), np.concatenate([agenda, rank])
+            if n == 1:
+                yield word, parts
+                return
+            best = agenda.argmin(axis=1)
+            go = agenda[np.arange(len(word)), best] < CLOSED
+            yield word[~go], parts[~go]
+            word, drawn, asked, parts, agenda, best = word[go], drawn[go], asked[go], parts[go], agenda[go], best[go]
+            row = np.arange(len(word))
+            parts[row, best] = pairs.joined[pairs.find(parts[row, best], parts[row, best + 1])]
+            parts = np.delete(parts.ravel(), row * n + best + 1).reshape(len(word), n - 1)
+            agenda = np.delete(agenda.ravel(), row * (n - 1) + best).reshape(len(word), n - 2)
+            for at, there in ((best - 1, best > 0), (best, best < n - 2)):
+                r, c = row[there], at[there]
+                rank = pairs.rank[pairs.find(parts[r, c], parts[r, c + 1])]
+                agenda[r, c] = offer(rank, drawn[r], asked[r])
+                asked[r] += (rank < CLOSED).astype(np.uint64)
 
     def encode(self, texts: list[str | None], keys: np.ndarray) -> list[bytes]:
         """Ids of each text as 32-bit integers; equal texts with different ``keys`` are cut independently."""
-        if len(self.known) + len(self.codes) + len(self.next) > REMEMBERED:
-            self.forget()
-        cut = [split_words(t) if t else [] for t in texts]
-        words, sizes = [w for ws in cut for w in ws], np.array([len(ws) for ws in cut], np.int64)
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        place = np.arange(len(words)) - np.repeat(ends[:-1], sizes)
-        each = mix(np.repeat(keys, sizes) + mix(place.astype(np.uint64)))
-        drawn = np.packbits(self._draws(each, 0), axis=1, bitorder="little").view(np.uint32)[:, 0].astype(np.int64)
-
-        way = np.fromiter(map(self.known.get, words, repeat(NEW)), np.int64, len(words))
-        alone: dict[int, bytes] = {}
-        for i in np.flatnonzero(way < 0).tolist():
-            word = words[i]
-            found = self.known.get(word, NEW)
-            if found == MET:
-                found = self.known[word] = self._remember(word, 0)
-                if self.asked[found] > DRAWS // 2:
-                    found = self.known[word] = LONG
-            if found < 0:
-                # a word met for the first time may be the last of its kind, and a long one has too many ways
-                alone[i] = self._cut(word, int(drawn[i]), each[i:i + 1])[0]
-                if found == NEW and len(word) <= WORD:
-                    self.known[word] = MET if len(word) < DRAWS else LONG
-            way[i] = max(found, 0)
-
-        live = np.flatnonzero(drawn)
-        if alone:
-            live = live[~np.isin(live, np.fromiter(alone, np.int64))]
-        rest = drawn[live]
-        while len(live):
-            low = rest & -rest
-            # a draw counts only if merging, as it went up to there, asks for it
-            on = low < 1 << np.minimum(np.array(self.asked, np.int64)[way[live]], DRAWS)
-            live, rest, low = live[on], rest[on], low[on]
-            steps = (way[live] << DRAWS | low).tolist()
-            after = list(map(self.next.get, steps))
-            for k, found in enumerate(after):
-                if found is None:
-                    found = self.next.get(steps[k])
-                    if found is None:
-                        i = int(live[k])
-                        found = self.next[steps[k]] = self._remember(words[i], int(drawn[i]) & (int(low[k]) * 2 - 1))
-                    after[k] = found
-            way[live] = after
-            rest = rest ^ low
-            live, rest = live[rest > 0], rest[rest > 0]
-
-        codes = list(map(self.codes.__getitem__, way.tolist())) if self.codes else [b""] * len(words)
-        for i, code in alone.items():
-            codes[i] = code
-        return [b"".join(codes[lo:hi]) for lo, hi in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        whole = "".join([" " + t for t in texts if t])
+        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        bounds = np.concatenate([[0], np.cumsum([len(t) + 1 if t else 0 for t in texts])]).astype(np.int64)
+        # a word is a run of spaces and the characters up to the next one
+        starts = codes == 32
+        starts[1:] &= codes[:-1] != 32
+        starts[bounds[:-1][np.diff(bounds) > 0]] = True
+        begin = np.flatnonzero(starts)
+        size, first = np.diff(begin, append=len(codes)), np.searchsorted(begin, bounds)
+        place = np.arange(len(begin)) - np.repeat(first[:-1], np.diff(first))
+        each = mix(np.repeat(keys, np.diff(first)) + mix(place.astype(np.uint64)))
+
+        letters = self.letter[codes]
+        alike = (np.minimum.reduceat(letters, begin) >= 0 if len(begin) else np.zeros(0, bool)) & (size <= TOGETHER)
+        together, alone = np.flatnonzero(alike), np.flatnonzero(~alike)
+        done = [(together[w], p) for w, p in self._merge_together(letters, begin[together], size[together], each[together])]
+        done += [(np.array([i]), np.array([self._cut(whole[begin[i]:begin[i] + size[i]], each[i:i + 1])], np.int32)) for i in alone.tolist()]
+        count = np.zeros(len(begin), np.int64)
+        for w, p in done:
+            count[w] = p.shape[1]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        ids = np.zeros(ends[-1], np.int32)
+        for w, p in done:
+            ids[ends[w][:, None] + np.arange(p.shape[1])] = p
+        data, cuts = ids.tobytes(), (4 * ends[first]).tolist()
+        return [data[lo:hi] for lo, hi in zip(cuts, cuts[1:])]
 
 
 def encode_with_dropout(documents: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from playlog.llm import mixing, near_duplicates, pieces, quality, similar_vectors, substrings, token_files, top_products
 from playlog.llm.language_model import Lexicon, score_texts
+from playlog.llm.words import mix
 from playlog.session import scratch_path
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -228,6 +229,18 @@ def test_marks_nulls_and_spaces_in_any_order(spark, tokenizers):
         assert all(r.decoded == r.text for r in pieces.decode_ids(pieces.encode_with_dropout(df, model, dropout=dropout), model).collect())
 
 
+def test_words_merged_together_are_cut_as_one_by_one(tokenizers, monkeypatch):
+    known, rng = pieces.load_pieces(f"{tokenizers}/piece_bpe_32k.model"), random.Random(6)
+    words, keys = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 21))) for _ in range(2000)], np.arange(2000, dtype=np.uint64)
+    for dropout in (0.0, 0.3):
+        encoder = pieces.DropoutEncoder(known, dropout)
+        each = mix(keys + mix(np.zeros(1, np.uint64)))
+        want = [np.array(encoder._cut(" " + w, each[i:i + 1]), np.int32).tobytes() for i, w in enumerate(words)]
+        with monkeypatch.context() as only:
+            only.setattr(known, "merge", lambda *_: pytest.fail("a plain word was merged by itself"))
+            assert encoder.encode(words, keys) == want
+
+
 def test_every_occurrence_of_a_word_is_cut_on_its_own(spark, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     text = " ".join(["international"] * 2000)
