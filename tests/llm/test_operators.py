@@ -208,6 +208,14 @@ def test_words_are_encoded_as_in_whole_texts(tokenizers):
         assert encoder.encode(texts) == want
 
 
+def test_plain_words_go_straight_to_the_model(tokenizers, monkeypatch):
+    encoder = token_files.Encoder(f"{tokenizers}/byte_bpe_50k.json")
+    texts = ["Many words, größer and smaller... no!)", "слово за словом?\nNext line; it ends", "one"]
+    want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    monkeypatch.setattr(encoder, "_ids", lambda texts: pytest.fail(f"cut by the whole tokenizer: {texts}"))
+    assert encoder.encode(texts) == want
+
+
 def test_piece_counts_and_dropout_agree_with_the_library(docs, rows, tokenizers):
     model = f"{tokenizers}/piece_bpe_32k.model"
     library = sentencepiece.SentencePieceProcessor(model_file=model)
